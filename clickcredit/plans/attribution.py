@@ -95,12 +95,15 @@ def _probe_kinds(is_purchase: Column, has_user: Column, lookbacks: Sequence[int]
     return F.when(is_purchase, purchase).otherwise(touch)
 
 
-def _credit(x: DataFrame, lookbacks: Sequence[int], shuffle: bool) -> DataFrame:
+def _credit(x: DataFrame, lookbacks: Sequence[int], shuffle: bool, count_pairs: bool = False) -> DataFrame:
     """Pick first and last click for every purchase row of a prepared timeline.
 
     `x` holds rows of kind touch (with `_tp`/`_nd` structs), purchase (with payload) and
     window start, keyed by `_uk` and bucketed by `_b` over time `_t`, plus `_p`, the
-    purchase time of marker rows. Returns the purchase rows with `_first_i`/`_last_i`.
+    purchase time of marker rows. Returns the purchase rows with `_first_i`/`_last_i`,
+    plus `_la`/`_ln`, the latest touch and latest non-direct touch before the purchase at
+    any distance. With `count_pairs`, `_pairs_i` is the number of eligible touches,
+    counted from running touch counts without forming pairs.
     """
     picked = timeline.asof_extremes(
         x,
@@ -110,6 +113,7 @@ def _credit(x: DataFrame, lookbacks: Sequence[int], shuffle: bool) -> DataFrame:
         latest_before={"_la": "_tp", "_ln": "_nd"},
         earliest_from={"_ef": "_tp"},
         shuffle=shuffle,
+        count_before={"_cb": "_tp"} if count_pairs else None,
     )
     markers = picked.where(F.col("_kind") >= F.lit(_KIND_PURCHASE))
     cols = []
@@ -118,17 +122,31 @@ def _credit(x: DataFrame, lookbacks: Sequence[int], shuffle: bool) -> DataFrame:
         last = F.when(F.col("_ln.t") >= start, F.col("_ln")).when(F.col("_la.t") >= start, F.col("_la"))
         first = F.when((F.col("_kind") == F.lit(_KIND_START + i)) & (F.col("_ef.t") < F.col("_p")), F.col("_ef"))
         cols += [last.alias(f"_last_{i}"), first.alias(f"_first_{i}")]
-    markers = markers.select("_uk", "_p", "_kind", "_pay", *cols)
+        if count_pairs:
+            before_start = F.when(F.col("_kind") == F.lit(_KIND_START + i), F.col("_cb"))
+            cols += [before_start.alias(f"_cs_{i}")]
+    if count_pairs:
+        cols += [F.when(F.col("_kind") == F.lit(_KIND_PURCHASE), F.col("_cb")).alias("_cp")]
+    markers = markers.select("_uk", "_p", "_kind", "_pay", "_la", "_ln", *cols)
     # Bring each window-start result to its purchase rows: one exchange of marker rows by
     # (user, purchase time), no join and no second pass over the timeline.
     same_purchase = Window.partitionBy("_uk", "_p")
+    pair_counts = []
+    if count_pairs:
+        pair_counts = [
+            (F.col("_cp") - F.coalesce(F.max(f"_cs_{i}").over(same_purchase), F.col("_cp"))).alias(f"_pairs_{i}")
+            for i in range(len(lookbacks))
+        ]
     markers = markers.select(
         "_uk",
         "_p",
         "_kind",
         "_pay",
+        "_la",
+        "_ln",
         *[F.col(f"_last_{i}") for i in range(len(lookbacks))],
         *[F.max(f"_first_{i}").over(same_purchase).alias(f"_first_{i}") for i in range(len(lookbacks))],
+        *pair_counts,
     )
     return markers.where(F.col("_kind") == F.lit(_KIND_PURCHASE))
 
@@ -138,6 +156,7 @@ def attribute_events(
     lookback_days: Sequence[float] = (DEFAULT_LOOKBACK_DAYS,),
     bucket_seconds: int = ev.DEFAULT_BUCKET_SECONDS,
     rules=E.CHANNEL_RULES,
+    count_pairs: bool = False,
 ) -> DataFrame:
     """Purchase rows of a raw export with first/last click structs for each lookback.
 
@@ -197,7 +216,7 @@ def attribute_events(
         F.when(F.col("_kind") == F.lit(_KIND_PURCHASE), F.struct(*_payload_from_raw())).alias("_pay"),
     )
     # The collapsed timeline feeds both the in-bucket windows and the bucket summaries.
-    return _credit(share(x), lookbacks, shuffle=False)
+    return _credit(share(x), lookbacks, shuffle=False, count_pairs=count_pairs)
 
 
 def _mark_touch_runs(rows: DataFrame) -> DataFrame:

@@ -122,3 +122,8 @@ attribution AS (
 
 
 PURCHASE_ATTRIBUTION_SQL = attribution_ctes() + "\nSELECT * FROM attribution"
+
+# Reference SQL per query name, for the queries whose result it can state exactly.
+ORACLE: dict[str, str] = {
+    "purchase_attribution": PURCHASE_ATTRIBUTION_SQL,
+}
