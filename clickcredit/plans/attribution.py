@@ -440,7 +440,9 @@ def ranked_touchpoints(eligible: DataFrame, bucket_seconds: int = 86_400) -> Dat
         F.col("purchase_date").asc_nulls_first(),
     ]
     x = timeline.bucketed_row_number(x, ["_pk", "_pn"], "_b", order, "first_click_rank")
-    x = timeline.bucketed_row_number(x, ["_pk", "_pn", "_direct"], "_b", order, "_rank_in_class")
+    # Rank within the direct / non-direct class in first-click order, so identical pairs
+    # (copies of one purchase) keep the order the first numbering gave them.
+    x = timeline.bucketed_row_number(x, ["_pk", "_pn", "_direct"], "_b", [F.col("first_click_rank")], "_rank_in_class")
     totals = x.groupBy("_pk", "_pn").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("_direct")).alias("_n_nd")
     )

@@ -31,6 +31,10 @@ def _norm(v, digits: int):
         return None
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, bool):
