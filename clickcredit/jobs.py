@@ -330,3 +330,165 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 def declared_tests_report(spark: SparkSession, root: str) -> DataFrame:
     """Every declared test with its failures and status."""
     return quality.declared_tests_report(built_relations(spark, root), _tests(spark, root))
+
+
+# --- marts -------------------------------------------------------------------------
+
+
+def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    return out_dir or S.scratch_dir(spark, label)
+
+
+def build_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Full rebuild of the attribution, daily and channel marts; returns the stored
+    attribution table."""
+    from clickcredit import marts
+
+    return marts.build_marts(_raw(spark, root, schemas.ATTRIBUTION_EVENTS), _out(spark, out_dir, "marts"))
+
+
+def range_attribution(spark: SparkSession, root: str, start_date: str = "20260401", end_date: str = "20260430") -> DataFrame:
+    """Attribution of purchases dated in a range, reading a bounded range of shards."""
+    from clickcredit import marts
+
+    S.configure(spark)
+    return marts.range_attribution(spark, table_path(root, "web_events"), start_date, end_date)
+
+
+def affected_purchase_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase dates whose daily-mart row changes once the late export rows are added."""
+    from clickcredit import marts
+
+    late = export.read_events(spark, table_path(root, "web_events_late"), schemas.ATTRIBUTION_EVENTS)
+    return marts.affected_purchase_dates(spark, _raw(spark, root, schemas.ATTRIBUTION_EVENTS), late)
+
+
+def refresh_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Build the marts from the export, then refresh only the purchase dates the late rows
+    can affect; returns the refreshed attribution table."""
+    from clickcredit import marts
+
+    out = _out(spark, out_dir, "marts")
+    raw = _raw(spark, root, schemas.ATTRIBUTION_EVENTS)
+    late = export.read_events(spark, table_path(root, "web_events_late"), schemas.ATTRIBUTION_EVENTS)
+    marts.build_marts(raw, out)
+    return marts.refresh_marts(spark, raw.unionByName(late), late, out)
+
+
+def incremental_daily_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Build the marts shard by shard in date order; returns the final attribution table."""
+    from clickcredit import marts
+
+    return marts.incremental_build(spark, _raw(spark, root, schemas.ATTRIBUTION_EVENTS), _out(spark, out_dir, "marts-inc"))
+
+
+def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
+    """Export fields missing, retyped or undeclared against the declared schema."""
+    from clickcredit import marts
+
+    S.configure(spark)
+    return marts.schema_drift(spark, table_path(root, "web_events"))
+
+
+# --- ingestion ---------------------------------------------------------------------
+
+
+def _run_ingestion(spark: SparkSession, root: str, work: str, on_load=None) -> tuple[str, str]:
+    """Seed a sink with the stored stream table and drain the inbox into it."""
+    S.configure(spark)
+    sink, metrics = f"{work}/sink", f"{work}/metrics"
+    ingest.seed_sink(spark, _stream(spark, root), sink)
+    inbox = ingest.read_inbox_stream(spark, table_path(root, "stream_inbox"))
+    query = ingest.ingest_stream(spark, inbox, sink, f"{work}/checkpoint", metrics, on_load=on_load)
+    query.awaitTermination()
+    return sink, metrics
+
+
+def ingest_event_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Drain the inbox into the stream table, first delivery of an id winning; returns the
+    final stream table."""
+    sink, _ = _run_ingestion(spark, root, _out(spark, out_dir, "ingest"))
+    return ingest.read_sink(spark, sink)
+
+
+def ingest_metrics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per delivery of the first ingestion run: rows received, loaded, skipped, latency."""
+    _, metrics = _run_ingestion(spark, root, _out(spark, out_dir, "ingest"))
+    return ingest.read_metrics(spark, metrics)
+
+
+def replay_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the inbox, then replay every delivery; per delivery of the replay: rows
+    received, loaded (only NULL ids can load again) and skipped."""
+    work = _out(spark, out_dir, "replay")
+    sink, _ = _run_ingestion(spark, root, work)
+    inbox = ingest.read_inbox_stream(spark, table_path(root, "stream_inbox"))
+    replay_metrics = f"{work}/replay-metrics"
+    query = ingest.ingest_stream(spark, inbox, sink, f"{work}/replay-checkpoint", replay_metrics)
+    query.awaitTermination()
+    return ingest.read_metrics(spark, replay_metrics).select("arrived_at", "batch_rows", "loaded_rows", "skipped_rows")
+
+
+def live_recent_events(spark: SparkSession, root: str, n: int = 20, out_dir: str | None = None) -> DataFrame:
+    """The stream panel after the inbox has been ingested."""
+    sink, _ = _run_ingestion(spark, root, _out(spark, out_dir, "ingest"))
+    return ingest.recent_events(ingest.latest_events(ingest.read_sink(spark, sink)), n)
+
+
+def upsert_latest_events(spark: SparkSession, root: str, out_dir: str | None = None, id_buckets: int = 64) -> DataFrame:
+    """Keep a stored deduplicated stream table current by upserting each load's rows."""
+    from clickcredit.streaming import upsert
+
+    work = _out(spark, out_dir, "upsert")
+    table = f"{work}/latest"
+    upsert.initialize(_stream(spark, root), table, id_buckets)
+
+    def on_load(spark_: SparkSession, load_name: str) -> None:
+        upsert.upsert_load(spark_, f"{work}/sink", load_name, table, id_buckets)
+
+    _run_ingestion(spark, root, work, on_load=on_load)
+    return upsert.read_latest(spark, table)
+
+
+def merge_stream_events(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply each delivery as an insert-if-absent merge committed per delivery; returns
+    the final stream table."""
+    from clickcredit.streaming import upsert
+
+    S.configure(spark)
+    work = _out(spark, out_dir, "merge")
+    sink = f"{work}/sink"
+    ingest.seed_sink(spark, _stream(spark, root), sink)
+    upsert.merge_deliveries(spark, export.read_inbox(spark, table_path(root, "stream_inbox")), sink)
+    return upsert.read_merged(spark, sink)
+
+
+def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the attribution of streamed events current while the inbox is ingested;
+    returns the final attribution table."""
+    from clickcredit import marts
+
+    work = _out(spark, out_dir, "stream-marts")
+    out = f"{work}/marts"
+    sink = f"{work}/sink"
+    state = {}
+
+    def mapped(spark_: SparkSession, exclude: str | None = None) -> DataFrame:
+        return ingest.as_export_events(ingest.latest_events(ingest.read_sink(spark_, sink, exclude=exclude)))
+
+    def on_load(spark_: SparkSession, load_name: str) -> None:
+        before, after = mapped(spark_, exclude=load_name), mapped(spark_)
+        delta = before.exceptAll(after).unionByName(after.exceptAll(before))
+        if "built" not in state:
+            marts.build_marts(after, out)
+            state["built"] = True
+        else:
+            marts.refresh_marts(spark_, after, delta, out)
+
+    S.configure(spark)
+    ingest.seed_sink(spark, _stream(spark, root), sink)
+    marts.build_marts(mapped(spark), out)
+    state["built"] = True
+    inbox = ingest.read_inbox_stream(spark, table_path(root, "stream_inbox"))
+    ingest.ingest_stream(spark, inbox, sink, f"{work}/checkpoint", on_load=on_load).awaitTermination()
+    return marts.read_table(spark, out, marts.ATTRIBUTION_TABLE)

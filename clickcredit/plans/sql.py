@@ -545,6 +545,90 @@ STREAM_DEDUP_COUNTS_SQL = """SELECT count(*) AS raw_rows,
 FROM stream_store"""
 
 
+
+COMBINED_EVENTS = "(SELECT * FROM web_events UNION ALL SELECT * FROM web_events_late)"
+
+BUILD_MARTS_SQL = PURCHASE_ATTRIBUTION_SQL
+
+INCREMENTAL_DAILY_BUILD_SQL = PURCHASE_ATTRIBUTION_SQL
+
+RANGE_ATTRIBUTION_SQL = PURCHASE_ATTRIBUTION_SQL + "\nWHERE purchase_date BETWEEN '20260401' AND '20260430'"
+
+REFRESH_MARTS_SQL = attribution_ctes(events=COMBINED_EVENTS) + "\nSELECT * FROM attribution"
+
+
+def _daily_over(events: str) -> str:
+    return attribution_ctes(events=events) + ",\n" + DAILY_CTE.format(source="attribution") + "\nSELECT * FROM daily"
+
+
+AFFECTED_PURCHASE_DATES_SQL = f"""WITH before AS ({_daily_over("web_events")}),
+after AS ({_daily_over(COMBINED_EVENTS)})
+SELECT a.purchase_date, CASE WHEN b.purchase_date IS NULL THEN 'added' ELSE 'changed' END AS change_kind,
+  b.total_purchases AS total_purchases_before, a.total_purchases AS total_purchases_after
+FROM after a LEFT JOIN before b ON a.purchase_date = b.purchase_date
+WHERE b.purchase_date IS NULL
+   OR a.total_purchases <> b.total_purchases OR round(a.total_revenue, 2) <> round(b.total_revenue, 2)
+   OR a.first_click_purchases <> b.first_click_purchases OR round(a.first_click_revenue, 2) <> round(b.first_click_revenue, 2)
+   OR a.last_click_purchases <> b.last_click_purchases OR round(a.last_click_revenue, 2) <> round(b.last_click_revenue, 2)
+   OR a.channel_shift_purchases <> b.channel_shift_purchases
+   OR a.unattributed_purchases <> b.unattributed_purchases
+   OR round(a.unattributed_revenue, 2) <> round(b.unattributed_revenue, 2)"""
+
+SCHEMA_DRIFT_CHECK_SQL = """SELECT CAST(NULL AS VARCHAR) AS field, CAST(NULL AS VARCHAR) AS issue,
+  CAST(NULL AS VARCHAR) AS declared_type, CAST(NULL AS VARCHAR) AS actual_type WHERE false"""
+
+# The stream table after draining the inbox: stored rows plus, for each inbox row, a copy
+# when its id is NULL, or new and first delivered at this row's arrival.
+INGESTED_CTE = """ingested AS (
+  SELECT event_id, event_timestamp, user_pseudo_id, ga_session_id, event_name, source, medium, campaign, event_value,
+    ingested_at FROM stream_store
+  UNION ALL
+  SELECT event_id, event_timestamp, user_pseudo_id, ga_session_id, event_name, source, medium, campaign, event_value,
+    arrived_at AS ingested_at
+  FROM (SELECT *, min(arrived_at) OVER (PARTITION BY event_id) AS first_arrival FROM stream_inbox) i
+  WHERE i.event_id IS NULL
+     OR (i.arrived_at = i.first_arrival AND NOT EXISTS (SELECT 1 FROM stream_store s WHERE s.event_id = i.event_id))
+)"""
+
+INGEST_EVENT_STREAM_SQL = "WITH " + INGESTED_CTE + "\nSELECT * FROM ingested"
+
+MERGE_STREAM_EVENTS_SQL = INGEST_EVENT_STREAM_SQL
+
+_LATEST_INGESTED = "WITH " + INGESTED_CTE + ",\n" + _LATEST_EVENTS.replace("FROM stream_store", "FROM ingested")
+
+UPSERT_LATEST_EVENTS_SQL = _LATEST_INGESTED + """
+SELECT event_id, event_timestamp, user_pseudo_id, ga_session_id, event_name, source, medium, campaign, event_value,
+  ingested_at FROM latest"""
+
+LIVE_RECENT_EVENTS_SQL = UPSERT_LATEST_EVENTS_SQL + "\nORDER BY ingested_at DESC, event_id NULLS LAST LIMIT 20"
+
+REPLAY_INGEST_SQL = """SELECT arrived_at, count(*) AS batch_rows, count(*) FILTER (WHERE event_id IS NULL) AS loaded_rows,
+  count(*) FILTER (WHERE event_id IS NOT NULL) AS skipped_rows
+FROM stream_inbox GROUP BY arrived_at"""
+
+# Streamed events as export rows: UTC date, no sequence or transaction, event value as
+# revenue, session id and tags as parameters when present.
+STREAM_AS_EVENTS = """(SELECT strftime(event_timestamp AT TIME ZONE 'UTC', '%Y%m%d') AS event_date,
+    epoch_us(event_timestamp) AS event_timestamp, event_name, user_pseudo_id,
+    CAST(NULL AS BIGINT) AS user_first_touch_timestamp, CAST(NULL AS BIGINT) AS event_bundle_sequence_id,
+    CAST(NULL AS STRUCT(source VARCHAR, medium VARCHAR, name VARCHAR)) AS traffic_source,
+    {'transaction_id': CAST(NULL AS VARCHAR), 'purchase_revenue': event_value,
+     'total_item_quantity': CAST(NULL AS BIGINT)} AS ecommerce,
+    list_filter([
+      CASE WHEN ga_session_id IS NOT NULL THEN {'key': 'ga_session_id', 'value': {'string_value': CAST(NULL AS VARCHAR), 'int_value': ga_session_id}} END,
+      CASE WHEN source IS NOT NULL THEN {'key': 'source', 'value': {'string_value': source, 'int_value': CAST(NULL AS BIGINT)}} END,
+      CASE WHEN medium IS NOT NULL THEN {'key': 'medium', 'value': {'string_value': medium, 'int_value': CAST(NULL AS BIGINT)}} END,
+      CASE WHEN campaign IS NOT NULL THEN {'key': 'campaign', 'value': {'string_value': campaign, 'int_value': CAST(NULL AS BIGINT)}} END
+    ], lambda x: x IS NOT NULL) AS event_params
+  FROM latest)"""
+
+REFRESH_ON_INGEST_SQL = (
+    _LATEST_INGESTED
+    + ",\n"
+    + attribution_ctes(events=STREAM_AS_EVENTS)[len("WITH "):]
+    + "\nSELECT * FROM attribution"
+)
+
 # Reference SQL per query name, for the queries whose result it can state exactly.
 ORACLE: dict[str, str] = {
     "read_raw_events": READ_RAW_EVENTS_SQL,
@@ -588,4 +672,16 @@ ORACLE: dict[str, str] = {
     "latest_events": LATEST_EVENTS_SQL,
     "recent_events": RECENT_EVENTS_SQL,
     "stream_dedup_counts": STREAM_DEDUP_COUNTS_SQL,
+    "build_marts": BUILD_MARTS_SQL,
+    "incremental_daily_build": INCREMENTAL_DAILY_BUILD_SQL,
+    "range_attribution": RANGE_ATTRIBUTION_SQL,
+    "refresh_marts": REFRESH_MARTS_SQL,
+    "affected_purchase_dates": AFFECTED_PURCHASE_DATES_SQL,
+    "schema_drift_check": SCHEMA_DRIFT_CHECK_SQL,
+    "ingest_event_stream": INGEST_EVENT_STREAM_SQL,
+    "merge_stream_events": MERGE_STREAM_EVENTS_SQL,
+    "upsert_latest_events": UPSERT_LATEST_EVENTS_SQL,
+    "live_recent_events": LIVE_RECENT_EVENTS_SQL,
+    "replay_ingest": REPLAY_INGEST_SQL,
+    "refresh_on_ingest": REFRESH_ON_INGEST_SQL,
 }

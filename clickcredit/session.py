@@ -85,9 +85,14 @@ def share(df: DataFrame) -> DataFrame:
     return kept
 
 
-def release_shared() -> None:
-    """Drop every input kept by `share` in this process."""
-    while _SHARED:
+def shared_mark() -> int:
+    """A mark to pass to `release_shared` to drop only what is shared after it."""
+    return len(_SHARED)
+
+
+def release_shared(since: int = 0) -> None:
+    """Drop the inputs kept by `share` in this process (those after the mark `since`)."""
+    while len(_SHARED) > since:
         _SHARED.pop().unpersist()
 
 

@@ -1,7 +1,7 @@
 """Idempotent micro-batch ingestion of streamed events and the deduplicated stream view.
 
 The stream table is append-only: a folder holding one sub-folder per load (`base` for
-rows stored before this writer, `batch-<n>` for micro-batch n). Loading keeps the first
+rows stored before this writer, `batch-<query>-<n>` for micro-batch n of a query). Loading keeps the first
 delivery of an event id over all history; reading keeps the latest stored row per id.
 
 A micro-batch may hold several deliveries (rows sharing `arrived_at`). Instead of looping
@@ -13,6 +13,7 @@ one in `arrived_at` order.
 
 from __future__ import annotations
 
+import hashlib
 import time
 from collections.abc import Callable
 
@@ -156,10 +157,19 @@ def load_batch(
 
 
 def read_inbox_stream(spark: SparkSession, inbox_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The inbox as a streaming source with the declared schema."""
+    """The inbox as a streaming source with the declared schema.
+
+    `inbox_path` is a folder that deliveries land in, or one file; for a file the source
+    watches its folder for that file name only.
+    """
     reader = spark.readStream.schema(schemas.STREAM_INBOX)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(inbox_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return reader.option("pathGlobFilter", path.getName()).parquet(str(path.getParent().toString()))
     return reader.parquet(inbox_path)
 
 
@@ -174,7 +184,7 @@ def ingest_stream(
     on_load: Callable[[SparkSession, str], None] | None = None,
 ) -> StreamingQuery:
     """Start the ingestion query: each micro-batch of the inbox stream is loaded with
-    `load_batch` under the name `batch-<id>`.
+    `load_batch` under the name `batch-<query>-<id>`.
 
     The streaming checkpoint records finished batches, so a restart resumes after the last
     one; a batch interrupted mid-write is replayed and rewrites its own folder only.
@@ -182,8 +192,12 @@ def ingest_stream(
     `on_load(spark, load_name)` runs after each load, e.g. to refresh attribution.
     """
 
+    # Load folders are named by the query's checkpoint and batch id: a restart of the same
+    # query replaces its own folders, while a new query (a replay) never touches them.
+    query_tag = hashlib.sha1(checkpoint_path.encode("utf-8")).hexdigest()[:10]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id:012d}"
+        name = f"batch-{query_tag}-{batch_id:012d}"
         load_batch(spark, batch, sink_path, name, metrics_path, broadcast_limit)
         if on_load is not None:
             on_load(spark, name)
@@ -203,3 +217,44 @@ def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     if not loads:
         return spark.createDataFrame([], METRICS_SCHEMA)
     return spark.read.schema(METRICS_SCHEMA).parquet(*loads)
+
+
+def as_export_events(latest: DataFrame) -> DataFrame:
+    """Stream rows in the shape of raw export events, for crediting streamed purchases.
+
+    The shard date is the UTC date of the event; sequence, transaction and quantity are
+    unknown; revenue is the event value; session id and tags become parameters, left out
+    when NULL; user-level traffic is unknown.
+    """
+    def param(key: str, column: str, slot: str):
+        value = F.struct(
+            (F.col(column) if slot == "string_value" else F.lit(None).cast("string")).alias("string_value"),
+            (F.col(column) if slot == "int_value" else F.lit(None).cast("long")).alias("int_value"),
+            F.lit(None).cast("double").alias("float_value"),
+            F.lit(None).cast("double").alias("double_value"),
+        )
+        return F.when(F.col(column).isNotNull(), F.struct(F.lit(key).alias("key"), value.alias("value")))
+
+    params = F.array_compact(
+        F.array(
+            param("ga_session_id", "ga_session_id", "int_value"),
+            param("source", "source", "string_value"),
+            param("medium", "medium", "string_value"),
+            param("campaign", "campaign", "string_value"),
+        )
+    )
+    return latest.select(
+        F.date_format("event_timestamp", "yyyyMMdd").alias("event_date"),
+        F.unix_micros("event_timestamp").alias("event_timestamp"),
+        "event_name",
+        "user_pseudo_id",
+        F.lit(None).cast("long").alias("user_first_touch_timestamp"),
+        F.lit(None).cast("long").alias("event_bundle_sequence_id"),
+        F.lit(None).cast(schemas.TRAFFIC_SOURCE).alias("traffic_source"),
+        F.struct(
+            F.lit(None).cast("string").alias("transaction_id"),
+            F.col("event_value").alias("purchase_revenue"),
+            F.lit(None).cast("long").alias("total_item_quantity"),
+        ).alias("ecommerce"),
+        params.cast(schemas.EVENT_PARAMS).alias("event_params"),
+    )
