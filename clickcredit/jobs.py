@@ -492,3 +492,10 @@ def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None
     inbox = ingest.read_inbox_stream(spark, table_path(root, "stream_inbox"))
     ingest.ingest_stream(spark, inbox, sink, f"{work}/checkpoint", on_load=on_load).awaitTermination()
     return marts.read_table(spark, out, marts.ATTRIBUTION_TABLE)
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's panels (KPIs, trend, channel table, live stream) as rows."""
+    from clickcredit.plans import dashboard
+
+    return dashboard.dashboard_panels(_attribution(spark, root), _stream(spark, root))

@@ -52,6 +52,12 @@ def read_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return df.select(cols)
 
 
+def _on_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows of `df` whose purchase date is one of `dates` (a NULL date matches NULL)."""
+    d = F.broadcast(dates.select(F.col("purchase_date").alias("_d")))
+    return df.join(d, on=df["purchase_date"].eqNullSafe(d["_d"]), how="left_semi")
+
+
 def _write_dated(df: DataFrame, path: str, dates: DataFrame | None) -> None:
     """Write a purchase-date partitioned table: all of it, or only the dates in `dates`."""
     spark = df.sparkSession
@@ -61,9 +67,7 @@ def _write_dated(df: DataFrame, path: str, dates: DataFrame | None) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.join(F.broadcast(dates), on="purchase_date", how="left_semi").write.mode("overwrite").partitionBy(
-            "purchase_date"
-        ).parquet(path)
+        _on_dates(df, dates).write.mode("overwrite").partitionBy("purchase_date").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -78,7 +82,7 @@ def write_marts(attribution: DataFrame, out_dir: str, dates: DataFrame | None =
     spark = attribution.sparkSession
     if dates is not None:
         # The rewritten rows feed two writes; keep them instead of recomputing.
-        attribution = S.share(attribution.join(F.broadcast(dates), on="purchase_date", how="left_semi"))
+        attribution = S.share(_on_dates(attribution, dates))
     _write_dated(attribution, _table(out_dir, ATTRIBUTION_TABLE), dates)
     stored = read_table(spark, out_dir, ATTRIBUTION_TABLE)
     changed = stored if dates is None else attribution
@@ -197,21 +201,25 @@ def affected_dates(combined: DataFrame, delta: DataFrame, lookback_days: float =
 def attribution_for_dates(
     spark: SparkSession, path_or_raw: str | DataFrame, dates: DataFrame, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS
 ) -> DataFrame:
-    """Attribution rows for purchases on the given dates, from a bounded read of the export."""
+    """Attribution rows for purchases on the given dates, from a bounded read of the export.
+
+    Rows without a shard date are always read: they can only be purchases on that NULL date.
+    """
     span = dates.agg(F.min("purchase_date").alias("lo"), F.max("purchase_date").alias("hi")).first()
     if span["lo"] is None:
-        return spark.createDataFrame([], A.purchase_attribution_from_raw(_empty_raw(spark)).schema)
-    if isinstance(path_or_raw, str):
-        raw = read_for_dates(spark, path_or_raw, span["lo"], span["hi"], lookback_days)
+        lo, hi = "99999999", "00000000"
     else:
         lo, hi = shard_window(span["lo"], span["hi"], lookback_days)
-        slice_raw = path_or_raw.where((F.col("event_date") >= F.lit(lo)) & (F.col("event_date") <= F.lit(hi)))
-        floor = _session_start_floor(slice_raw)
-        if floor is not None and floor < lo:
-            slice_raw = path_or_raw.where((F.col("event_date") >= F.lit(floor)) & (F.col("event_date") <= F.lit(hi)))
-        raw = slice_raw
-    attribution = A.purchase_attribution_from_raw(raw, lookback_days)
-    return attribution.join(F.broadcast(dates), on="purchase_date", how="left_semi").select(A.ATTRIBUTION_COLUMNS)
+    raw = (
+        export.read_events(spark, path_or_raw, schemas.ATTRIBUTION_EVENTS) if isinstance(path_or_raw, str) else path_or_raw
+    )
+    date = F.col("event_date")
+    slice_raw = raw.where(date.between(F.lit(lo), F.lit(hi)) | date.isNull())
+    floor = _session_start_floor(slice_raw) if span["lo"] is not None else None
+    if floor is not None and floor < lo:
+        slice_raw = raw.where(date.between(F.lit(floor), F.lit(hi)) | date.isNull())
+    attribution = A.purchase_attribution_from_raw(slice_raw, lookback_days)
+    return _on_dates(attribution, dates).select(A.ATTRIBUTION_COLUMNS)
 
 
 def _empty_raw(spark: SparkSession) -> DataFrame:
@@ -309,7 +317,7 @@ def incremental_build(
             starts = [floors[s] for s in shards if lo <= s <= hi and s <= shard and floors[s] is not None]
             if starts:
                 lo = min(lo, _date_text(int(min(starts)) // 86_400 - LATE_UPLOAD_DAYS - ZONE_SLACK_DAYS))
-            window = so_far.where((F.col("event_date") >= F.lit(lo)) & (F.col("event_date") <= F.lit(hi)))
+            window = so_far.where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
             dates_df = spark.createDataFrame([(d,) for d in dates], "purchase_date string")
             mark = S.shared_mark()
             try:

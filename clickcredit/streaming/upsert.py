@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickcredit import session as S
 from clickcredit.sources import export, schemas
@@ -38,8 +39,15 @@ def initialize(stream: DataFrame, table: str, id_buckets: int) -> None:
     latest.write.mode("overwrite").partitionBy("id_bucket").parquet(table)
 
 
+LATEST_TABLE = T.StructType(schemas.STREAM_STORE.fields + [T.StructField("id_bucket", T.IntegerType())])
+
+
+def _read_table(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(LATEST_TABLE).parquet(table)
+
+
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(schemas.STREAM_COLUMNS)
+    return _read_table(spark, table).select(schemas.STREAM_COLUMNS)
 
 
 def upsert_load(spark: SparkSession, sink_path: str, load_name: str, table: str, id_buckets: int) -> None:
@@ -51,7 +59,7 @@ def upsert_load(spark: SparkSession, sink_path: str, load_name: str, table: str,
         return
     loaded = spark.read.schema(schemas.STREAM_STORE).parquet(load_path).withColumn("id_bucket", _bucket(id_buckets))
     touched = loaded.select("id_bucket").distinct()
-    current = spark.read.parquet(table).join(F.broadcast(touched), on="id_bucket", how="left_semi")
+    current = _read_table(spark, table).join(F.broadcast(touched), on="id_bucket", how="left_semi")
     merged = ingest.latest_events(current.select(schemas.STREAM_COLUMNS).unionByName(loaded.select(schemas.STREAM_COLUMNS)))
     S.checkpoint_root(spark)
     fresh = merged.withColumn("id_bucket", _bucket(id_buckets)).checkpoint(eager=True)
