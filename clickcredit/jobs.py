@@ -372,7 +372,7 @@ def refresh_marts(spark: SparkSession, root: str, out_dir: str | None = None) ->
     raw = _raw(spark, root, schemas.ATTRIBUTION_EVENTS)
     late = export.read_events(spark, table_path(root, "web_events_late"), schemas.ATTRIBUTION_EVENTS)
     marts.build_marts(raw, out)
-    return marts.refresh_marts(spark, raw.unionByName(late), late, out)
+    return marts.refresh_marts(spark, raw, raw.unionByName(late), late, out)
 
 
 def incremental_daily_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -483,7 +483,7 @@ def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None
             marts.build_marts(after, out)
             state["built"] = True
         else:
-            marts.refresh_marts(spark_, after, delta, out)
+            marts.refresh_marts(spark_, before, after, delta, out)
 
     S.configure(spark)
     ingest.seed_sink(spark, _stream(spark, root), sink)

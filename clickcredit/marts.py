@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from clickcredit import session as S
 from clickcredit.functions import expressions as E
+from clickcredit.operators import timeline
 from clickcredit.plans import attribution as A
 from clickcredit.plans import events as ev
 from clickcredit.plans import reports
@@ -157,45 +158,59 @@ def range_attribution(
 # --- affected dates and refresh ----------------------------------------------------
 
 
-def _candidates(raw: DataFrame) -> DataFrame:
+def _candidate_rows(raw: DataFrame) -> DataFrame:
+    """Touch candidates (columns of `events.candidate_touchpoints`) of raw export rows."""
     tags = E.traffic_tags()
     c = raw.where(F.col("event_name") == F.lit(ev.PAGE_VIEW_EVENT)).select(
+        "event_date",
+        F.timestamp_micros("event_timestamp").alias("event_timestamp"),
         "user_pseudo_id",
         E.session_id().alias("ga_session_id"),
-        F.col("event_timestamp").alias("t"),
-        (tags["source"].isNotNull() | tags["medium"].isNotNull() | tags["campaign"].isNotNull()).alias("tagged"),
+        "event_bundle_sequence_id",
+        tags["source"].alias("source"),
+        tags["medium"].alias("medium"),
+        tags["campaign"].alias("campaign"),
     )
-    return c.where(F.col("tagged") & F.col("ga_session_id").isNotNull() & F.col("user_pseudo_id").isNotNull())
+    c = c.where(
+        F.col("user_pseudo_id").isNotNull()
+        & F.col("ga_session_id").isNotNull()
+        & (F.col("source").isNotNull() | F.col("medium").isNotNull() | F.col("campaign").isNotNull())
+    )
+    return c.withColumn("channel", E.channel("source", "medium")).select(ev.CANDIDATE_COLUMNS)
+
 
+def affected_dates(
+    before: DataFrame, after: DataFrame, delta: DataFrame, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS
+) -> DataFrame:
+    """Purchase dates (one column, `purchase_date`) whose attribution can differ between
+    the export `before` and the export `after`, which differ by the raw rows `delta`.
 
-def affected_dates(combined: DataFrame, delta: DataFrame, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """Purchase dates (one column, `purchase_date`) whose attribution can differ once the
-    raw rows `delta` are added to (or removed from) the export; `combined` is the export
-    that contains them (raw columns, epoch-microsecond times).
+    Touchpoints are recomputed on both sides for the sessions `delta` touches only; a
+    purchase can change only if a touchpoint that changed lies in its lookback window, or
+    if it is itself an added or removed row.
     """
     lb = int(round(lookback_days * E.MICROS_PER_DAY))
-    changed_sessions = _candidates(delta).groupBy("user_pseudo_id", "ga_session_id").agg(F.min("t").alias("t0"))
-    session_ends = (
-        _candidates(combined)
-        .join(changed_sessions.select("user_pseudo_id", "ga_session_id"), on=["user_pseudo_id", "ga_session_id"], how="left_semi")
-        .groupBy("user_pseudo_id", "ga_session_id")
-        .agg(F.max("t").alias("t1"))
-    )
-    spans = changed_sessions.join(session_ends, on=["user_pseudo_id", "ga_session_id"], how="left").select(
-        "user_pseudo_id", "t0", (F.greatest("t0", F.coalesce("t1", "t0")) + F.lit(lb)).alias("t_end")
-    )
-    # One bound per user keeps the join unique on the user side: a superset of the spans.
-    bounds = spans.groupBy("user_pseudo_id").agg(F.min("t0").alias("t0"), F.max("t_end").alias("t_end"))
-    purchases = combined.where(F.col("event_name") == F.lit(ev.PURCHASE_EVENT)).select(
-        "user_pseudo_id", "event_timestamp", F.col("event_date").alias("purchase_date")
+    sessions = _candidate_rows(delta).select("user_pseudo_id", "ga_session_id").distinct()
+
+    def session_touchpoints(raw: DataFrame) -> DataFrame:
+        c = _candidate_rows(raw).join(sessions, on=["user_pseudo_id", "ga_session_id"], how="left_semi")
+        return ev.touchpoints(c).drop("touchpoint_id")
+
+    old, new = session_touchpoints(before), session_touchpoints(after)
+    changed = old.exceptAll(new).unionByName(new.exceptAll(old))
+    windows = changed.select(
+        F.col("user_pseudo_id").alias("_su"),
+        E.micros("event_timestamp").alias("t0"),
+        (E.micros("event_timestamp") + F.lit(lb)).alias("t_end"),
     )
-    touched = purchases.join(bounds, on="user_pseudo_id", how="inner").where(
-        (F.col("event_timestamp") > F.col("t0")) & (F.col("event_timestamp") <= F.col("t_end"))
+    purchases = after.where(F.col("event_name") == F.lit(ev.PURCHASE_EVENT)).select(
+        F.col("user_pseudo_id").alias("_su"), "event_timestamp", F.col("event_date").alias("purchase_date")
     )
-    new_purchase_dates = delta.where(F.col("event_name") == F.lit(ev.PURCHASE_EVENT)).select(
+    touched = timeline.interval_join(purchases, windows, ["_su"], "event_timestamp", "t0", "t_end", E.MICROS_PER_DAY)
+    own_dates = delta.where(F.col("event_name") == F.lit(ev.PURCHASE_EVENT)).select(
         F.col("event_date").alias("purchase_date")
     )
-    return touched.select("purchase_date").unionByName(new_purchase_dates).distinct()
+    return touched.select("purchase_date").unionByName(own_dates).distinct()
 
 
 def attribution_for_dates(
@@ -231,9 +246,15 @@ def _raw_columns(df: DataFrame) -> DataFrame:
 
 
 def refresh_marts(
-    spark: SparkSession, combined: DataFrame, delta: DataFrame, out_dir: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS
+    spark: SparkSession,
+    before: DataFrame,
+    after: DataFrame,
+    delta: DataFrame,
+    out_dir: str,
+    lookback_days: float = A.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Bring stored marts up to date after `delta` rows joined the export `combined`.
+    """Bring marts built from the export `before` up to date with the export `after`,
+    which differs from it by the raw rows `delta` (added, or removed).
 
     Only the affected purchase dates are recomputed (from a bounded shard range) and
     rewritten; the channel mart is rebuilt from the attribution table. Returns the stored
@@ -241,8 +262,8 @@ def refresh_marts(
     """
     mark = S.shared_mark()
     try:
-        dates = S.share(affected_dates(_raw_columns(combined), _raw_columns(delta), lookback_days))
-        fresh = attribution_for_dates(spark, _raw_columns(combined), dates, lookback_days)
+        dates = S.share(affected_dates(_raw_columns(before), _raw_columns(after), _raw_columns(delta), lookback_days))
+        fresh = attribution_for_dates(spark, _raw_columns(after), dates, lookback_days)
         return write_marts(fresh, out_dir, dates)
     finally:
         S.release_shared(mark)
@@ -255,7 +276,7 @@ def affected_purchase_dates(
     `before`: 'added' dates that only exist after, 'changed' dates whose measures differ
     (revenue compared in cents). Only candidate dates are recomputed, on both sides."""
     combined = _raw_columns(before).unionByName(_raw_columns(late))
-    dates = S.share(affected_dates(combined, _raw_columns(late), lookback_days))
+    dates = S.share(affected_dates(_raw_columns(before), combined, _raw_columns(late), lookback_days))
     after = reports.attribution_daily(attribution_for_dates(spark, combined, dates, lookback_days))
     prior = reports.attribution_daily(attribution_for_dates(spark, _raw_columns(before), dates, lookback_days))
     measures = reports.DAILY_COLUMNS[1:]
@@ -311,7 +332,8 @@ def incremental_build(
             continue
         so_far = raw.where(F.col("event_date") <= F.lit(shard))
         delta = raw.where(F.col("event_date") == F.lit(shard))
-        dates = sorted(r["purchase_date"] for r in affected_dates(so_far, delta, lookback_days).collect())
+        prior = raw.where(F.col("event_date") < F.lit(shard))
+        dates = sorted(r["purchase_date"] for r in affected_dates(prior, so_far, delta, lookback_days).collect())
         if dates:
             lo, hi = shard_window(dates[0], dates[-1], lookback_days)
             starts = [floors[s] for s in shards if lo <= s <= hi and s <= shard and floors[s] is not None]

@@ -184,3 +184,27 @@ def lookback_pairs(
     cond = [lx[k] == rx[k] for k in keys] + [lx["_pair_bucket"] == rx["_pair_bucket"]]
     cond += [rx[right_time] >= lx[left_time] - F.lit(lookback_micros), rx[right_time] < lx[left_time]]
     return lx.join(rx, on=cond, how="inner").drop(lx["_pair_bucket"]).drop(rx["_pair_bucket"])
+
+
+def interval_join(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    start: str,
+    end: str,
+    bucket_micros: int,
+) -> DataFrame:
+    """Points paired with the intervals of the same keys that contain them (start < time <= end).
+
+    Intervals are copied into the fixed-width time buckets they overlap and points sit in
+    one bucket, so the range condition becomes an equi-join on (keys, bucket): a key with
+    many points and many intervals never forms the product of the two.
+    """
+    first = F.floor(F.col(start) / F.lit(bucket_micros)).cast("long")
+    last = F.floor(F.col(end) / F.lit(bucket_micros)).cast("long")
+    iv = intervals.withColumn("_ij_bucket", F.explode(F.sequence(first, last)))
+    pt = points.withColumn("_ij_bucket", F.floor(F.col(time) / F.lit(bucket_micros)).cast("long"))
+    cond = [pt[k] == iv[k] for k in keys] + [pt["_ij_bucket"] == iv["_ij_bucket"]]
+    cond += [pt[time] > iv[start], pt[time] <= iv[end]]
+    return pt.join(iv, on=cond, how="inner").drop(pt["_ij_bucket"]).drop(iv["_ij_bucket"])

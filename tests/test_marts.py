@@ -49,7 +49,7 @@ def test_refresh_rewrites_only_affected_dates(spark, scratch):
     untouched = glob.glob(f"{scratch}/{marts.ATTRIBUTION_TABLE}/purchase_date={date_of(BASE_US + 2 * HOUR_US)}/*.parquet")
     stamps = {p: os.path.getmtime(p) for p in untouched}
     combined = raw_frame(spark, rows)
-    out = marts.refresh_marts(spark, combined, raw_frame(spark, late), scratch)
+    out = marts.refresh_marts(spark, raw_frame(spark, before), combined, raw_frame(spark, late), scratch)
     full = A.purchase_attribution_from_raw(combined)
     _same(out, full)
     _same(marts.read_table(spark, scratch, marts.DAILY_TABLE), reports.attribution_daily(full))
