@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcredit import session as S
+from clickcredit.session import share
 from clickcredit.plans import attribution as A
 from clickcredit.plans import audits, quality, reports
 from clickcredit.plans import events as ev
@@ -39,8 +40,8 @@ def _attribution(spark: SparkSession, root: str, lookback_days: float = A.DEFAUL
 
 
 def _purchases_and_touchpoints(spark: SparkSession, root: str, numbered: bool = False) -> tuple[DataFrame, DataFrame]:
-    staged = ev.stage_events(_raw(spark, root))
-    return ev.purchase_events(staged, numbered=numbered), ev.touchpoints(ev.candidate_touchpoints(staged))
+    purchases, candidates = ev.purchases_and_candidates(_raw(spark, root), numbered=numbered)
+    return purchases, ev.touchpoints(candidates)
 
 
 # --- preparation -------------------------------------------------------------------
@@ -94,7 +95,7 @@ def repeated_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def touchpoint_collapse_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per channel: candidate page views and how many the run collapse removes."""
-    candidates = ev.candidate_touchpoints(ev.stage_events(_raw(spark, root)))
+    candidates = share(ev.candidate_touchpoints(ev.stage_events(_raw(spark, root))))
     return audits.touchpoint_collapse_counts(candidates, ev.touchpoints(candidates))
 
 
@@ -142,9 +143,8 @@ def channel_shift_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_attribution_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily mart over deduplicated purchases (same touchpoints and rules)."""
-    staged = ev.stage_events(_raw(spark, root))
-    kept = audits.dedup_purchases(ev.purchase_events(staged))
-    attribution = A.purchase_attribution(kept, ev.touchpoints(ev.candidate_touchpoints(staged)))
+    purchases, touchpoints_ = _purchases_and_touchpoints(spark, root, numbered=True)
+    attribution = A.purchase_attribution(audits.dedup_purchases(purchases), touchpoints_)
     return reports.attribution_daily(attribution)
 
 

@@ -44,11 +44,26 @@ def _table(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
+_CLICK_DDL = "{m}_source string, {m}_medium string, {m}_campaign string, {m}_channel string, {m}_timestamp timestamp"
+TABLE_SCHEMAS = {
+    ATTRIBUTION_TABLE: "purchase_event_id string, purchase_date string, purchase_timestamp timestamp, "
+    "user_pseudo_id string, purchase_session_id bigint, transaction_id string, purchase_revenue double, "
+    "total_item_quantity bigint, " + _CLICK_DDL.format(m="first_click") + ", " + _CLICK_DDL.format(m="last_click"),
+    DAILY_TABLE: "purchase_date string, total_purchases bigint, total_revenue double, first_click_purchases bigint, "
+    "first_click_revenue double, last_click_purchases bigint, last_click_revenue double, "
+    "channel_shift_purchases bigint, unattributed_purchases bigint, unattributed_revenue double",
+    CHANNEL_TABLE: "channel string, source string, medium string, campaign string, first_click_purchases bigint, "
+    "first_click_revenue double, last_click_purchases bigint, last_click_revenue double",
+}
+
+
 def read_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A mart as stored; the partition column comes back as text."""
-    df = spark.read.option("basePath", _table(out_dir, name)).parquet(_table(out_dir, name))
-    if "purchase_date" in df.columns:
-        df = df.withColumn("purchase_date", F.col("purchase_date").cast("string"))
+    """A mart as stored, read with its declared schema (the date partition stays text); a
+    mart not written yet reads as empty."""
+    path = _table(out_dir, name)
+    if not export.path_exists(spark, path):
+        return spark.createDataFrame([], TABLE_SCHEMAS[name])
+    df = spark.read.schema(TABLE_SCHEMAS[name]).option("basePath", path).parquet(path)
     cols = A.ATTRIBUTION_COLUMNS if name == ATTRIBUTION_TABLE else reports.DAILY_COLUMNS if name == DAILY_TABLE else reports.SUMMARY_COLUMNS
     return df.select(cols)
 
@@ -312,46 +327,58 @@ def incremental_build(
     """Add export shards one at a time in date order, keeping the marts equal to a full
     rebuild of the shards added so far after every step.
 
-    Progress is recorded after each shard (`_progress`), so a stopped build resumes after
-    the last completed shard. Each step recomputes only the purchase dates the new shard
-    can affect, from a bounded range of shards. The driver holds only shard dates: the
-    list of shards, each shard's earliest session start, and each step's affected dates.
+    A new shard can only change purchases dated from the day before its earliest event time
+    (one more day for the shard zone) up to the shard itself: a row changes touchpoints at
+    or after its own time, and purchases are credited only from earlier touches. Each step
+    recomputes those dates from a bounded range of the shards added so far, plus the
+    earlier page views of sessions seen in that range, and rewrites them; the channel mart
+    is rebuilt from the attribution table. One summary job up front gives each shard's
+    earliest event time, so a step runs just its three writes. Progress is recorded after each shard (`_progress`), so a
+    stopped build resumes after the last completed shard.
     """
     raw = _raw_columns(raw).persist(StorageLevel.MEMORY_AND_DISK)
     progress_path = f"{out_dir.rstrip('/')}/_progress"
     done = _read_progress(spark, progress_path)
-    floors = {
-        r["event_date"]: r["floor"]
-        for r in raw.groupBy("event_date")
-        .agg(F.min(F.when(F.col("event_name") == F.lit(ev.PAGE_VIEW_EVENT), E.session_id())).alias("floor"))
-        .collect()
+    per_shard = {
+        r["event_date"]: r["first_us"]
+        for r in raw.groupBy("event_date").agg(F.min("event_timestamp").alias("first_us")).collect()
     }
-    shards = sorted(floors)
+    shards = sorted(d for d in per_shard if d is not None)
     for shard in shards:
         if done is not None and shard <= done:
             continue
-        so_far = raw.where(F.col("event_date") <= F.lit(shard))
-        delta = raw.where(F.col("event_date") == F.lit(shard))
-        prior = raw.where(F.col("event_date") < F.lit(shard))
-        dates = sorted(r["purchase_date"] for r in affected_dates(prior, so_far, delta, lookback_days).collect())
-        if dates:
-            lo, hi = shard_window(dates[0], dates[-1], lookback_days)
-            starts = [floors[s] for s in shards if lo <= s <= hi and s <= shard and floors[s] is not None]
-            if starts:
-                lo = min(lo, _date_text(int(min(starts)) // 86_400 - LATE_UPLOAD_DAYS - ZONE_SLACK_DAYS))
-            window = so_far.where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
-            dates_df = spark.createDataFrame([(d,) for d in dates], "purchase_date string")
-            mark = S.shared_mark()
-            try:
-                write_marts(A.purchase_attribution_from_raw(window, lookback_days), out_dir, dates_df)
-            finally:
-                S.release_shared(mark)
+        first_us = per_shard[shard]
+        earliest = min(shard, _date_text(int(first_us) // E.MICROS_PER_DAY - 1 - ZONE_SLACK_DAYS)) if first_us is not None else shard
+        lo, _ = shard_window(earliest, shard, lookback_days)
+        window = _with_session_history(raw.where(F.col("event_date") <= F.lit(shard)), lo, shard)
+        date = F.col("purchase_date")
+        fresh = A.purchase_attribution_from_raw(window, lookback_days).where(date.between(F.lit(earliest), F.lit(shard)))
+        dates = window.where(F.col("event_date").between(F.lit(earliest), F.lit(shard))).select(
+            F.col("event_date").alias("purchase_date")
+        ).distinct()
+        mark = S.shared_mark()
+        try:
+            write_marts(fresh, out_dir, dates)
+        finally:
+            S.release_shared(mark)
         _write_progress(spark, progress_path, shard)
         done = shard
     raw.unpersist()
     return read_table(spark, out_dir, ATTRIBUTION_TABLE)
 
 
+def _with_session_history(raw: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Export rows of shards [lo, hi], plus the earlier page views of the sessions those
+    shards contain, which the run collapse needs to decide the sessions' touchpoints."""
+    date = F.col("event_date")
+    core = raw.where(date.between(F.lit(lo), F.lit(hi)))
+    key = [F.col("user_pseudo_id").alias("_u"), E.session_id().alias("_s")]
+    sessions = core.where(F.col("event_name") == F.lit(ev.PAGE_VIEW_EVENT)).select(*key).where(F.col("_s").isNotNull()).distinct()
+    earlier = raw.where((date < F.lit(lo)) & (F.col("event_name") == F.lit(ev.PAGE_VIEW_EVENT))).select("*", *key)
+    earlier = earlier.join(sessions, on=["_u", "_s"], how="left_semi").drop("_u", "_s")
+    return core.unionByName(earlier)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -368,8 +368,8 @@ def eligible_touchpoints(
     none gives one row with NULL touch columns. Repeated purchase rows each pair.
 
     Pairs come from an equi-join on (user, day bucket) plus the range condition, so no pair
-    outside the window is ever formed. Unmatched purchases are found with the crediting
-    timeline (no eligible touch means no first click), without a second pass over pairs.
+    outside the window is ever formed. Unmatched purchases are those whose (user, time)
+    has no pair, found with an anti join against the distinct matched (user, time) keys.
     """
     lb = _lookback_micros(lookback_days)
     p = purchases.where(F.col("user_pseudo_id").isNotNull()).select(
@@ -388,13 +388,17 @@ def eligible_touchpoints(
         E.micros("event_timestamp").alias("_tt"),
     )
     p = p.withColumn("_tu", F.col("user_pseudo_id"))
-    pairs = timeline.lookback_pairs(p, t, ["_tu"], "_pt", "_tt", lb, bucket_seconds * 1_000_000).select(PAIR_COLUMNS)
-    credited = attribute(purchases, touchpoints, [lookback_days])
-    unmatched = credited.where(F.col("_first_0").isNull()).select(
-        *[F.col(f"_pay.{c}").alias(c) for c in PURCHASE_PAYLOAD],
+    pairs = timeline.lookback_pairs(p, t, ["_tu"], "_pt", "_tt", lb, bucket_seconds * 1_000_000)
+    # Whether a purchase has an eligible touch depends only on its user and time.
+    matched = pairs.select(F.col("user_pseudo_id").alias("_mu"), F.col("_pt").alias("_mt")).distinct()
+    all_p = purchases.select(*_purchase_payload_cols(purchases), E.micros("event_timestamp").alias("_pt"))
+    unmatched = all_p.join(
+        matched, on=(all_p["user_pseudo_id"] == matched["_mu"]) & (all_p["_pt"] == matched["_mt"]), how="left_anti"
+    ).select(
+        *PURCHASE_PAYLOAD,
         *[F.lit(None).cast(t.schema[c].dataType).alias(c) for c in PAIR_COLUMNS[len(PURCHASE_PAYLOAD) :]],
     )
-    return pairs.unionByName(unmatched)
+    return pairs.select(PAIR_COLUMNS).unionByName(unmatched)
 
 
 def _purchase_payload_cols(purchases: DataFrame) -> list[Column]:

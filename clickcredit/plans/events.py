@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions import expressions as E
 from clickcredit.operators import timeline
+from clickcredit.session import share
 
 PURCHASE_EVENT = "purchase"
 PAGE_VIEW_EVENT = "page_view"
@@ -126,6 +127,10 @@ def purchase_events(
     )
     if not numbered:
         return p.withColumn("user_purchase_number", F.lit(None).cast("long")).select(PURCHASE_COLUMNS)
+    return _number_purchases(p, bucket_seconds).select(PURCHASE_COLUMNS)
+
+
+def _number_purchases(p: DataFrame, bucket_seconds: int) -> DataFrame:
     p = _user_key(p).withColumn("_b", E.time_bucket(E.micros("event_timestamp"), bucket_seconds * 1_000_000))
     order = [
         F.col("event_timestamp").asc_nulls_first(),
@@ -137,8 +142,7 @@ def purchase_events(
         F.col("purchase_revenue").asc_nulls_first(),
         F.col("total_item_quantity").asc_nulls_first(),
     ]
-    numbered_df = timeline.bucketed_row_number(p, ["_uk", "_un"], "_b", order, "user_purchase_number")
-    return numbered_df.select(PURCHASE_COLUMNS)
+    return timeline.bucketed_row_number(p, ["_uk", "_un"], "_b", order, "user_purchase_number")
 
 
 def candidate_touchpoints(staged: DataFrame, rules=E.CHANNEL_RULES) -> DataFrame:
@@ -184,3 +188,42 @@ def touchpoints(candidates: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
         E.event_key("user_pseudo_id", "event_timestamp", "event_bundle_sequence_id").alias("touchpoint_id"),
         *CANDIDATE_COLUMNS,
     )
+
+
+def purchases_and_candidates(raw: DataFrame, numbered: bool = False, rules=E.CHANNEL_RULES) -> tuple[DataFrame, DataFrame]:
+    """Purchase events and candidate touchpoints of the export from one read of it.
+
+    Both come from one kept (`session.share`) projection of the purchase and page-view
+    rows with their parameters already looked up, so jobs that need both relations scan
+    the export once instead of once per relation.
+    """
+    narrow = share(
+        stage_events(raw)
+        .where(F.col("event_name").isin(PURCHASE_EVENT, PAGE_VIEW_EVENT))
+        .select(
+            "event_date",
+            "event_timestamp",
+            "event_name",
+            "user_pseudo_id",
+            "event_bundle_sequence_id",
+            "transaction_id",
+            "purchase_revenue",
+            "total_item_quantity",
+            E.session_id().alias("ga_session_id"),
+            *[c.alias(n) for n, c in E.traffic_tags().items()],
+        )
+    )
+    purchases = narrow.where(F.col("event_name") == F.lit(PURCHASE_EVENT)).select(
+        E.event_key("user_pseudo_id", "event_timestamp", "event_bundle_sequence_id").alias("purchase_event_id"),
+        *[c for c in PURCHASE_COLUMNS[1:-1]],
+    )
+    if numbered:
+        purchases = _number_purchases(purchases, DEFAULT_BUCKET_SECONDS)
+    else:
+        purchases = purchases.withColumn("user_purchase_number", F.lit(None).cast("long"))
+    candidates = narrow.where(
+        (F.col("event_name") == F.lit(PAGE_VIEW_EVENT))
+        & F.col("ga_session_id").isNotNull()
+        & (F.col("source").isNotNull() | F.col("medium").isNotNull() | F.col("campaign").isNotNull())
+    ).withColumn("channel", E.channel("source", "medium", rules))
+    return purchases.select(PURCHASE_COLUMNS), candidates.select(CANDIDATE_COLUMNS)
