@@ -350,14 +350,15 @@ def incremental_build(
         first_us = per_shard[shard]
         earliest = min(shard, _date_text(int(first_us) // E.MICROS_PER_DAY - 1 - ZONE_SLACK_DAYS)) if first_us is not None else shard
         lo, _ = shard_window(earliest, shard, lookback_days)
-        window = _with_session_history(raw.where(F.col("event_date") <= F.lit(shard)), lo, shard)
-        date = F.col("purchase_date")
-        fresh = A.purchase_attribution_from_raw(window, lookback_days).where(date.between(F.lit(earliest), F.lit(shard)))
-        dates = window.where(F.col("event_date").between(F.lit(earliest), F.lit(shard))).select(
-            F.col("event_date").alias("purchase_date")
-        ).distinct()
+        # Crediting keeps its intermediates when the plan is built: mark before building.
         mark = S.shared_mark()
         try:
+            window = _with_session_history(raw.where(F.col("event_date") <= F.lit(shard)), lo, shard)
+            date = F.col("purchase_date")
+            fresh = A.purchase_attribution_from_raw(window, lookback_days).where(date.between(F.lit(earliest), F.lit(shard)))
+            dates = window.where(F.col("event_date").between(F.lit(earliest), F.lit(shard))).select(
+                F.col("event_date").alias("purchase_date")
+            ).distinct()
             write_marts(fresh, out_dir, dates)
         finally:
             S.release_shared(mark)
