@@ -356,10 +356,8 @@ def incremental_build(
             window = _with_session_history(raw.where(F.col("event_date") <= F.lit(shard)), lo, shard)
             date = F.col("purchase_date")
             fresh = A.purchase_attribution_from_raw(window, lookback_days).where(date.between(F.lit(earliest), F.lit(shard)))
-            dates = window.where(F.col("event_date").between(F.lit(earliest), F.lit(shard))).select(
-                F.col("event_date").alias("purchase_date")
-            ).distinct()
-            write_marts(fresh, out_dir, dates)
+            step_dates = [(d,) for d in shards if earliest <= d <= shard]
+            write_marts(fresh, out_dir, spark.createDataFrame(step_dates, "purchase_date string"))
         finally:
             S.release_shared(mark)
         _write_progress(spark, progress_path, shard)
