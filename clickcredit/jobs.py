@@ -499,3 +499,8 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     from clickcredit.plans import dashboard
 
     return dashboard.dashboard_panels(_attribution(spark, root), _stream(spark, root))
+
+
+def time_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from the credited click to the purchase, per model and channel."""
+    return reports.time_to_purchase(_attribution(spark, root))

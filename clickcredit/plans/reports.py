@@ -288,3 +288,29 @@ def lookback_sweep(credited: DataFrame, lookback_days: Sequence[int] = SWEEP_LOO
         )
         .withColumn("lookback_days", F.col("lookback_days").cast("int"))
     )
+
+
+def time_to_purchase(attribution: DataFrame) -> DataFrame:
+    """How long after the credited click purchases happen, per model and channel.
+
+    Over attributed rows (repeats counted): purchases, the mean hours from the click to
+    the purchase, and how many fell within 1, 7 and 14 days of the click. Set beside the
+    lookback sweep, it shows how much credit a shorter window would drop.
+    """
+    roles = []
+    for label, model in (("First Click", "first_click"), ("Last Click", "last_click")):
+        roles.append(
+            F.struct(
+                F.lit(label).alias("attribution_model"),
+                F.col(f"{model}_channel").alias("channel"),
+                ((F.unix_micros("purchase_timestamp") - F.unix_micros(f"{model}_timestamp")) / F.lit(3_600_000_000.0)).alias("h"),
+            )
+        )
+    x = attribution.select(F.inline(F.array(*roles))).where(F.col("h").isNotNull())
+    return x.groupBy("attribution_model", "channel").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.avg("h").alias("avg_hours_to_purchase"),
+        F.count_if(F.col("h") <= F.lit(24.0)).alias("within_1_day"),
+        F.count_if(F.col("h") <= F.lit(7 * 24.0)).alias("within_7_days"),
+        F.count_if(F.col("h") <= F.lit(14 * 24.0)).alias("within_14_days"),
+    )

@@ -629,6 +629,21 @@ REFRESH_ON_INGEST_SQL = (
     + "\nSELECT * FROM attribution"
 )
 
+TIME_TO_PURCHASE_SQL = _over_attribution(""",
+clicks AS (
+  SELECT 'First Click' AS attribution_model, first_click_channel AS channel,
+    (epoch_us(purchase_timestamp) - epoch_us(first_click_timestamp)) / 3600000000.0 AS h
+  FROM attribution WHERE first_click_timestamp IS NOT NULL
+  UNION ALL
+  SELECT 'Last Click', last_click_channel,
+    (epoch_us(purchase_timestamp) - epoch_us(last_click_timestamp)) / 3600000000.0
+  FROM attribution WHERE last_click_timestamp IS NOT NULL
+)
+SELECT attribution_model, channel, count(*) AS purchases, avg(h) AS avg_hours_to_purchase,
+  count(*) FILTER (WHERE h <= 24) AS within_1_day, count(*) FILTER (WHERE h <= 168) AS within_7_days,
+  count(*) FILTER (WHERE h <= 336) AS within_14_days
+FROM clicks GROUP BY attribution_model, channel""")
+
 # Reference SQL per query name, for the queries whose result it can state exactly.
 ORACLE: dict[str, str] = {
     "read_raw_events": READ_RAW_EVENTS_SQL,
@@ -684,4 +699,5 @@ ORACLE: dict[str, str] = {
     "live_recent_events": LIVE_RECENT_EVENTS_SQL,
     "replay_ingest": REPLAY_INGEST_SQL,
     "refresh_on_ingest": REFRESH_ON_INGEST_SQL,
+    "time_to_purchase": TIME_TO_PURCHASE_SQL,
 }
