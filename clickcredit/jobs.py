@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickcredit import session as S
 from clickcredit.session import share
@@ -473,12 +474,28 @@ def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None
     sink = f"{work}/sink"
     state = {}
 
+    def latest(spark_: SparkSession, exclude: str | None = None) -> DataFrame:
+        return ingest.latest_events(ingest.read_sink(spark_, sink, exclude=exclude))
+
     def mapped(spark_: SparkSession, exclude: str | None = None) -> DataFrame:
-        return ingest.as_export_events(ingest.latest_events(ingest.read_sink(spark_, sink, exclude=exclude)))
+        return ingest.as_export_events(latest(spark_, exclude))
 
     def on_load(spark_: SparkSession, load_name: str) -> None:
-        before, after = mapped(spark_, exclude=load_name), mapped(spark_)
-        delta = before.exceptAll(after).unionByName(after.exceptAll(before))
+        before, after = latest(spark_, exclude=load_name), latest(spark_)
+        # A load can change the deduplicated rows of its own ids only (a new id, or the
+        # one row standing for all NULL ids), so the difference is taken over those ids.
+        ids = ingest.read_sink(spark_, sink).where(F.lit(False)).select("event_id")
+        load_path = f"{sink}/{load_name}"
+        if export.path_exists(spark_, load_path):
+            ids = spark_.read.schema(schemas.STREAM_STORE).parquet(load_path).select("event_id").distinct()
+
+        def own(df: DataFrame) -> DataFrame:
+            return df.join(ids, on=df["event_id"].eqNullSafe(ids["event_id"]), how="left_semi")
+
+        old_rows, new_rows = own(before), own(after)
+        changed = old_rows.exceptAll(new_rows).unionByName(new_rows.exceptAll(old_rows))
+        delta = ingest.as_export_events(changed)
+        before, after = ingest.as_export_events(before), ingest.as_export_events(after)
         if "built" not in state:
             marts.build_marts(after, out)
             state["built"] = True
