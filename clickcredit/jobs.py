@@ -299,11 +299,11 @@ def approx_stream_dedup_counts(spark: SparkSession, root: str) -> DataFrame:
 def built_relations(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The relations the declared tests name, built from the input tables."""
     raw = _raw(spark, root)
-    staged = ev.stage_events(raw)
+    purchases, candidates = ev.purchases_and_candidates(raw)
     return {
-        "staged_events": staged,
-        "purchases": ev.purchase_events(staged, numbered=False),
-        "touchpoints": ev.touchpoints(ev.candidate_touchpoints(staged)),
+        "staged_events": ev.stage_events(raw),
+        "purchases": purchases,
+        "touchpoints": ev.touchpoints(candidates),
         "streamed_events": ingest.latest_events(_stream(spark, root)),
         "purchase_attribution": A.purchase_attribution_from_raw(_raw(spark, root, schemas.ATTRIBUTION_EVENTS)),
     }

@@ -644,6 +644,70 @@ SELECT attribution_model, channel, count(*) AS purchases, avg(h) AS avg_hours_to
   count(*) FILTER (WHERE h <= 336) AS within_14_days
 FROM clicks GROUP BY attribution_model, channel""")
 
+# The five relations the declared column tests name, each with its own columns.
+_RELATION_COLUMNS = {
+    "staged_events": "SELECT * EXCLUDE (event_params) FROM staged_events",
+    "purchases": "SELECT purchase_event_id, event_date, event_timestamp, user_pseudo_id, ga_session_id, "
+    "event_bundle_sequence_id, transaction_id, purchase_revenue, total_item_quantity FROM purchases",
+    "touchpoints": "SELECT touchpoint_id, event_date, event_timestamp, user_pseudo_id, ga_session_id, "
+    "event_bundle_sequence_id, source, medium, campaign, channel FROM touchpoints",
+    "streamed_events": "SELECT event_id, event_timestamp, user_pseudo_id, ga_session_id, event_name, source, medium, "
+    "campaign, event_value, ingested_at FROM latest",
+    "purchase_attribution": "SELECT * FROM attribution",
+}
+
+_TESTED_RELATIONS = (
+    attribution_ctes()
+    + ",\nstaged_events AS ("
+    + STAGE_EVENTS_SQL
+    + "),\n"
+    + _LATEST_EVENTS
+    + ",\nrelation_nulls AS (\n"
+    + "\n  UNION ALL\n".join(
+        f"  SELECT '{name}' AS relation, column_name, null_rows FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) "
+        f"FROM ({cols})) ON COLUMNS(*) INTO NAME column_name VALUE null_rows)"
+        for name, cols in _RELATION_COLUMNS.items()
+    )
+    + "\n),\nrelation_values AS (\n"
+    + "\n  UNION ALL\n".join(
+        f"  SELECT '{name}' AS relation, column_name, value, count(*) AS occurrences FROM (UNPIVOT (SELECT "
+        f"CAST(COLUMNS(*) AS VARCHAR) FROM ({cols})) ON COLUMNS(*) INTO NAME column_name VALUE value) GROUP BY ALL"
+        for name, cols in _RELATION_COLUMNS.items()
+    )
+    + "\n),\n"
+    + """not_null_found AS (
+  SELECT t.test_name, t.relation, t.column_name, n.null_rows
+  FROM column_tests t JOIN relation_nulls n ON n.relation = t.relation AND n.column_name = t.column_name
+  WHERE t.test = 'not_null'
+),
+unique_found AS (
+  SELECT t.test_name, t.relation, t.column_name, v.value, v.occurrences
+  FROM column_tests t JOIN relation_values v ON v.relation = t.relation AND v.column_name = t.column_name
+  WHERE t.test = 'unique' AND v.occurrences > 1
+),
+accepted_found AS (
+  SELECT t.test_name, t.relation, t.column_name, v.value, v.occurrences
+  FROM column_tests t JOIN relation_values v ON v.relation = t.relation AND v.column_name = t.column_name
+  WHERE t.test = 'accepted_values' AND NOT list_contains(t.accepted_values, v.value)
+)"""
+)
+
+CHECK_NOT_NULL_SQL = _TESTED_RELATIONS + "\nSELECT * FROM not_null_found"
+
+CHECK_UNIQUE_SQL = _TESTED_RELATIONS + "\nSELECT * FROM unique_found"
+
+CHECK_ACCEPTED_VALUES_SQL = _TESTED_RELATIONS + "\nSELECT * FROM accepted_found"
+
+DECLARED_TESTS_REPORT_SQL = _TESTED_RELATIONS + """,
+failures AS (
+  SELECT test_name, null_rows AS failures FROM not_null_found
+  UNION ALL SELECT test_name, count(*) FROM unique_found GROUP BY test_name
+  UNION ALL SELECT test_name, count(*) FROM accepted_found GROUP BY test_name
+)
+SELECT t.test_name, t.relation, t.column_name, t.test, coalesce(f.failures, 0) AS failures,
+  CASE WHEN coalesce(f.failures, 0) = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM column_tests t LEFT JOIN failures f ON f.test_name = t.test_name"""
+
 # Reference SQL per query name, for the queries whose result it can state exactly.
 ORACLE: dict[str, str] = {
     "read_raw_events": READ_RAW_EVENTS_SQL,
@@ -700,4 +764,8 @@ ORACLE: dict[str, str] = {
     "replay_ingest": REPLAY_INGEST_SQL,
     "refresh_on_ingest": REFRESH_ON_INGEST_SQL,
     "time_to_purchase": TIME_TO_PURCHASE_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "declared_tests_report": DECLARED_TESTS_REPORT_SQL,
 }
