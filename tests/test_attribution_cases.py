@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickcredit.plans import attribution as A
 from clickcredit.plans import events as ev
 from clickcredit.plans import reports
-from rows import BASE_US, DAY_US, HOUR_US, event, params, purchase, raw_frame, touch
+from rows import BASE_US, DAY_US, HOUR_US, event, purchase, raw_frame, touch
 
 P = BASE_US
 
