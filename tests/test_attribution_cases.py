@@ -179,3 +179,22 @@ def test_laws_hold_on_export(spark, data_root):
     assert bad.count() == 0
     purchases = ev.purchase_events(ev.stage_events(jobs.read_raw_events(spark, f"{data_root}/odd")), numbered=False)
     assert attribution.count() == purchases.count()
+
+
+def test_fused_and_general_forms_agree(spark, data_root):
+    from clickcredit import jobs
+    from compare import assert_same_rows, spark_rows
+
+    raw = jobs.read_raw_events(spark, f"{data_root}/odd")
+    staged = ev.stage_events(raw)
+    general = A.purchase_attribution(ev.purchase_events(staged, numbered=False), ev.touchpoints(ev.candidate_touchpoints(staged)))
+    assert_same_rows(spark_rows(A.purchase_attribution_from_raw(raw)), spark_rows(general))
+
+
+def test_input_order_does_not_matter(spark, data_root):
+    from clickcredit import jobs
+    from compare import assert_same_rows, spark_rows
+
+    raw = jobs.read_raw_events(spark, f"{data_root}/sf0.001")
+    shuffled = raw.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
+    assert_same_rows(spark_rows(A.purchase_attribution_from_raw(shuffled)), spark_rows(A.purchase_attribution_from_raw(raw)))
