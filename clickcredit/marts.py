@@ -206,6 +206,15 @@ def affected_dates(
     """
     lb = int(round(lookback_days * E.MICROS_PER_DAY))
     sessions = _candidate_rows(delta).select("user_pseudo_id", "ga_session_id").distinct()
+    # Session ids are the session's start second, so the touched sessions' rows (and every
+    # purchase a changed touchpoint can reach) sit in shards from the earliest start on;
+    # both exports are read from that shard only (one number comes to the driver).
+    first = sessions.agg(F.min("ga_session_id").alias("s")).first()["s"]
+    if first is not None:
+        floor = _date_text(int(first) // 86_400 - 1 - ZONE_SLACK_DAYS)
+        date = F.col("event_date")
+        before = before.where((date >= F.lit(floor)) | date.isNull())
+        after = after.where((date >= F.lit(floor)) | date.isNull())
 
     def session_touchpoints(raw: DataFrame) -> DataFrame:
         c = _candidate_rows(raw).join(sessions, on=["user_pseudo_id", "ga_session_id"], how="left_semi")
