@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickcredit import session as S
 from clickcredit.session import share
@@ -484,10 +483,10 @@ def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None
         before, after = latest(spark_, exclude=load_name), latest(spark_)
         # A load can change the deduplicated rows of its own ids only (a new id, or the
         # one row standing for all NULL ids), so the difference is taken over those ids.
-        ids = ingest.read_sink(spark_, sink).where(F.lit(False)).select("event_id")
         load_path = f"{sink}/{load_name}"
-        if export.path_exists(spark_, load_path):
-            ids = spark_.read.schema(schemas.STREAM_STORE).parquet(load_path).select("event_id").distinct()
+        if not export.path_exists(spark_, load_path):
+            return
+        ids = spark_.read.schema(schemas.STREAM_STORE).parquet(load_path).select("event_id").distinct()
 
         def own(df: DataFrame) -> DataFrame:
             return df.join(ids, on=df["event_id"].eqNullSafe(ids["event_id"]), how="left_semi")
