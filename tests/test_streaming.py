@@ -41,6 +41,9 @@ def test_first_delivery_wins_and_replays_add_nothing(spark, scratch):
     _drain(spark, inbox, sink, f"{scratch}/ckpt", f"{scratch}/metrics")
     got = sorted((r["event_id"] or "", r["event_value"], r["ingested_at"].minute) for r in ingest.read_sink(spark, sink).collect())
     assert got == sorted([("e1", None, 0), ("e2", None, 5), ("e2", None, 5), ("", None, 5), ("e3", None, 10), ("", None, 10)])
+    first_run = {r["arrived_at"].minute: r for r in ingest.read_metrics(spark, f"{scratch}/metrics").collect()}
+    assert {m: (r["batch_rows"], r["loaded_rows"], r["skipped_rows"]) for m, r in first_run.items()} == {5: (4, 3, 1), 10: (3, 2, 1)}
+    assert all(r["load_latency_ms"] > 0 for r in first_run.values())
 
     # A restart on the same checkpoint finds nothing new.
     _drain(spark, inbox, sink, f"{scratch}/ckpt")
