@@ -82,3 +82,19 @@ def test_latest_wins_on_read_and_upsert_matches(spark, scratch):
     ingest.seed_sink(spark, stream, sink)
     upsert.upsert_load(spark, sink, "base", table, 4)
     assert sorted((r["event_id"] or "", r["event_value"] or 0) for r in upsert.read_latest(spark, table).collect()) == [("", 0), ("e1", 2.0)]
+
+
+def test_merge_retry_stores_each_delivery_once(spark, scratch):
+    sink = f"{scratch}/sink"
+    stored = [("e1", T0, "u1", 1, "page_view", "s", "cpc", "c", None, T0)]
+    ingest.seed_sink(spark, spark.createDataFrame(stored, schemas.STREAM_STORE), sink)
+    # Made-up deliveries, including a stored id, a later correction and a row without an id.
+    inbox = spark.createDataFrame(
+        [_row("e1", 1, arrived=5), _row("e2", 2, arrived=5), _row(None, 3, arrived=5), _row("e2", 2, value=3.0, arrived=10)],
+        schemas.STREAM_INBOX,
+    )
+    upsert.merge_deliveries(spark, inbox, sink)
+    first = sorted((r["event_id"] or "", r["ingested_at"].minute) for r in upsert.read_merged(spark, sink).collect())
+    upsert.merge_deliveries(spark, inbox, sink)
+    again = sorted((r["event_id"] or "", r["ingested_at"].minute) for r in upsert.read_merged(spark, sink).collect())
+    assert first == again == [("", 5), ("e1", 0), ("e2", 5)]
