@@ -51,7 +51,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, salts: int = 32) ->
     host = F.col("host")
     seen = captures.select("page_id", "url", "fetched_at", host_of(F.col("url")).alias("host")).withColumn("day", F.to_date("fetched_at"))
     seen = seen.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(salts)).cast("int"))
-    above = F.array_distinct(F.concat(F.array(host), F.transform(F.sequence(F.lit(1), F.lit(LABELS)), lambda k: F.substring_index(host, ".", -k))))
+    above = F.array_distinct(F.array(host, *(F.substring_index(host, ".", -k) for k in range(1, LABELS + 1))))
     lookups = seen.where("host is not null and day is not null").select("host", "day", "salt").distinct()
     listed = validity(entries).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     holds = lambda p: (p["since"] <= F.col("day")) & (p["until"].isNull() | (p["until"] > F.col("day")))
