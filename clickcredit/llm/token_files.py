@@ -14,7 +14,9 @@ Decoding handles all words of one selector at once.
 
 from __future__ import annotations
 
+import gc
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -35,16 +37,16 @@ def pack(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     ids = ids.astype(np.uint64)
     wide = ids >> np.uint64(60) != 0
     room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(ids))
-    selector = np.zeros(len(ids), np.int64)
-    for s in range(15, 1, -1):  # later selectors hold more ids and win where they fit
+    selector = np.where(wide, 0, 15)
+    at, largest = np.flatnonzero(~wide), ids.max(initial=0)
+    for s in range(14, 1, -1):  # what fits more ids to a word also fits fewer and wider ones
         count = int(COUNTS[s])
-        narrow = np.concatenate([[0], np.cumsum(ids >> np.uint64(60 // count) != 0)])
-        fits = room >= count
-        at = np.flatnonzero(fits)
-        fits[at] = narrow[at + count] == narrow[at]
-        if not fits.any():
-            break
-        selector[fits] = s
+        limit = np.uint64(1 << 60 // count)
+        at = at[room[at] >= count]
+        if largest >= limit:
+            for k in range(count):
+                at = at[ids[at + k] < limit]
+        selector[at] = s
     steps = COUNTS[selector].tolist()
     starts, k, size = [], 0, len(ids)
     while k < size:
@@ -84,41 +86,45 @@ class PieceIds(dict):
 
     The tokenizer never joins text over a blank, so a document's ids are those of its
     pieces in a row, and a piece is encoded once for as long as it is remembered. Most new
-    pieces are a word and perhaps a mark; such words are encoded many at a time and told
-    apart by the ids that end a word. Starts afresh when full.
+    pieces are a Latin word and perhaps a mark. Such words, in lower case like all text for
+    this tokenizer, skip its normalization; they are encoded many at a time and told apart
+    by the ids that end a word. Starts afresh when full.
     """
 
-    MARKS = ".,;:!?"
+    LATIN = re.compile(r"([a-zß-öø-ÿ]{1,64})([.,;:!?]*)")
     TOGETHER = 1000
 
-    def __init__(self, path: str, limit: int = 600_000, longest: int = 64):
+    def __init__(self, path: str, limit: int = 600_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.limit, self.longest = Tokenizer.from_file(path), limit, longest
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[code for piece, code in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
 
-    def ids(self, text: str | None) -> np.ndarray:
-        """The ids of a text, whose pieces must have been learnt."""
-        return np.frombuffer(b"".join(map(self.__getitem__, _pieces(text))), "<u4")
-
-    def learn(self, texts: Iterable[str | None]) -> None:
-        """Encode the pieces of these texts that are new."""
-        pieces = set().union(*map(_pieces, texts))
-        new = [piece for piece in pieces if piece not in self]
+    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The ids of each text."""
+        pieces = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*pieces).difference(self)
         if len(self) + len(new) > self.limit:
             self.clear()
-            new = list(pieces)
-        words = {piece: word for piece in new if (word := piece.rstrip(self.MARKS)).isalpha() and len(word) <= self.longest}
-        self._encode_words([word for word in set(words.values()) if word not in self])
-        marks = {piece: piece[len(word) :] for piece, word in words.items()}
-        rest = [piece for piece in new if piece not in words] + [mark for mark in set(marks.values()) if mark not in self]
-        self._encode_each(rest)
-        for piece, word in words.items():
-            if marks[piece]:
-                self[piece] = self[word] + self[marks[piece]]
+            new = set().union(*pieces)
+        self._learn(new)
+        return [np.frombuffer(b"".join(map(self.__getitem__, x)), "<u4") for x in pieces]
+
+    def _learn(self, new: set[str]) -> None:
+        split = {piece: found.groups() for piece in new if (found := self.LATIN.fullmatch(piece.lower()))}
+        words, marks = map(set, zip(*split.values())) if split else (set(), set())
+        self._encode_words([word for word in words if word not in self])
+        self._encode_each([piece for piece in new if piece not in split] + [mark for mark in marks if mark not in self])
+        for piece, (word, mark) in split.items():
+            self[piece] = self[word] + self[mark] if mark else self[word]
 
     def _encode_each(self, pieces: list[str]) -> None:
         for piece, code in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
@@ -126,24 +132,19 @@ class PieceIds(dict):
 
     def _encode_words(self, words: list[str]) -> None:
         groups = [words[a : a + self.TOGETHER] for a in range(0, len(words), self.TOGETHER)]
-        for group, code in zip(groups, self.tokenizer.encode_batch_fast([" ".join(x) for x in groups], add_special_tokens=False)):
+        for group, code in zip(groups, self.plain.encode_batch_fast([" ".join(x) for x in groups], add_special_tokens=False)):
             ids = np.array(code.ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) != len(group):  # the tokenizer's idea of a letter differs from Python's
-                self._encode_each(group)
-                continue
             packed = ids.tobytes()
             for word, a, b in zip(group, [0, *(4 * ends[:-1]).tolist()], (4 * ends).tolist()):
                 self[word] = packed[a:b]
 
 
-def _pieces(text: str | None) -> list[str]:
-    return (text or "").replace("\n", " ").split(" ")
-
-
 @lru_cache(maxsize=2)
 def piece_ids(path: str) -> PieceIds:
-    return PieceIds(path)
+    made = PieceIds(path)
+    gc.freeze()  # else each collection walks through all remembered pieces
+    return made
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -159,8 +160,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         for batch in batches:
             for a in range(0, len(batch), 256):
                 part = batch.iloc[a : a + 256]
-                known.learn(part["text"])
-                rows = _file_rows(part["doc_id"], [np.append(known.ids(text), end_id) for text in part["text"]], start)
+                rows = _file_rows(part["doc_id"], [np.append(ids, end_id) for ids in known.encode(part["text"])], start)
                 start += int(rows["n_tokens"].sum())
                 yield rows
 
