@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcredit import session as S
-from clickcredit.session import share
 from clickcredit.plans import attribution as A
 from clickcredit.plans import audits, quality, reports
 from clickcredit.plans import events as ev
@@ -95,7 +94,7 @@ def repeated_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def touchpoint_collapse_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per channel: candidate page views and how many the run collapse removes."""
-    candidates = share(ev.candidate_touchpoints(ev.stage_events(_raw(spark, root))))
+    candidates = ev.candidate_touchpoints(ev.stage_events(_raw(spark, root)))
     return audits.touchpoint_collapse_counts(candidates, ev.touchpoints(candidates))
 
 
@@ -360,7 +359,7 @@ def affected_purchase_dates(spark: SparkSession, root: str) -> DataFrame:
     from clickcredit import marts
 
     late = export.read_events(spark, table_path(root, "web_events_late"), schemas.ATTRIBUTION_EVENTS)
-    return marts.affected_purchase_dates(spark, _raw(spark, root, schemas.ATTRIBUTION_EVENTS), late)
+    return marts.affected_purchase_dates(_raw(spark, root, schemas.ATTRIBUTION_EVENTS), late)
 
 
 def refresh_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -372,7 +371,7 @@ def refresh_marts(spark: SparkSession, root: str, out_dir: str | None = None) ->
     raw = _raw(spark, root, schemas.ATTRIBUTION_EVENTS)
     late = export.read_events(spark, table_path(root, "web_events_late"), schemas.ATTRIBUTION_EVENTS)
     marts.build_marts(raw, out)
-    return marts.refresh_marts(spark, raw, raw.unionByName(late), late, out)
+    return marts.refresh_marts(spark, raw.unionByName(late), late, out)
 
 
 def incremental_daily_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -441,7 +440,8 @@ def upsert_latest_events(spark: SparkSession, root: str, out_dir: str | None = N
 
     work = _out(spark, out_dir, "upsert")
     table = f"{work}/latest"
-    upsert.initialize(_stream(spark, root), table, id_buckets)
+    if not export.path_exists(spark, f"{table}/_SUCCESS"):  # else a stopped run goes on
+        upsert.initialize(_stream(spark, root), table, id_buckets)
 
     def on_load(spark_: SparkSession, load_name: str) -> None:
         upsert.upsert_load(spark_, f"{work}/sink", load_name, table, id_buckets)
@@ -471,14 +471,10 @@ def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None
     work = _out(spark, out_dir, "stream-marts")
     out = f"{work}/marts"
     sink = f"{work}/sink"
-    state = {}
 
     def latest(spark_: SparkSession, exclude: str | None = None) -> DataFrame:
         return ingest.latest_events(ingest.read_sink(spark_, sink, exclude=exclude))
 
-    def mapped(spark_: SparkSession, exclude: str | None = None) -> DataFrame:
-        return ingest.as_export_events(latest(spark_, exclude))
-
     def on_load(spark_: SparkSession, load_name: str) -> None:
         before, after = latest(spark_, exclude=load_name), latest(spark_)
         # A load can change the deduplicated rows of its own ids only (a new id, or the
@@ -494,17 +490,11 @@ def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None
         old_rows, new_rows = own(before), own(after)
         changed = old_rows.exceptAll(new_rows).unionByName(new_rows.exceptAll(old_rows))
         delta = ingest.as_export_events(changed)
-        before, after = ingest.as_export_events(before), ingest.as_export_events(after)
-        if "built" not in state:
-            marts.build_marts(after, out)
-            state["built"] = True
-        else:
-            marts.refresh_marts(spark_, before, after, delta, out)
+        marts.refresh_marts(spark_, ingest.as_export_events(after), delta, out)
 
     S.configure(spark)
     ingest.seed_sink(spark, _stream(spark, root), sink)
-    marts.build_marts(mapped(spark), out)
-    state["built"] = True
+    marts.build_marts(ingest.as_export_events(latest(spark)), out)
     inbox = ingest.read_inbox_stream(spark, table_path(root, "stream_inbox"))
     ingest.ingest_stream(spark, inbox, sink, f"{work}/checkpoint", on_load=on_load).awaitTermination()
     return marts.read_table(spark, out, marts.ATTRIBUTION_TABLE)

@@ -19,7 +19,6 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,31 +73,36 @@ def _on_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
     return df.join(d, on=df["purchase_date"].eqNullSafe(d["_d"]), how="left_semi")
 
 
-def _write_dated(df: DataFrame, path: str, dates: DataFrame | None) -> None:
-    """Write a purchase-date partitioned table: all of it, or only the dates in `dates`."""
+def _write_dated(df: DataFrame, path: str, dates: list[str | None] | None) -> None:
+    """Write a purchase-date partitioned table: all of it, or only the dates in `dates`.
+
+    A listed date without rows is left with an empty file.
+    """
     spark = df.sparkSession
     if dates is None:
-        df.write.mode("overwrite").partitionBy("purchase_date").parquet(path)
+        df.repartition("purchase_date").write.mode("overwrite").partitionBy("purchase_date").parquet(path)
         return
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        _on_dates(df, dates).write.mode("overwrite").partitionBy("purchase_date").parquet(path)
+        df.repartition("purchase_date").write.mode("overwrite").partitionBy("purchase_date").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    filled = {r[0] for r in df.select("purchase_date").distinct().collect()}
+    for date in set(dates) - filled:
+        folder = f"{path}/purchase_date={'__HIVE_DEFAULT_PARTITION__' if date is None else date}"
+        df.drop("purchase_date").limit(0).coalesce(1).write.mode("overwrite").parquet(folder)
 
 
-def write_marts(attribution: DataFrame, out_dir: str, dates: DataFrame | None = None) -> DataFrame:
+def write_marts(attribution: DataFrame, out_dir: str, dates: list[str | None] | None = None) -> DataFrame:
     """Write the attribution table, then the daily and channel marts from what was written.
 
     Tables are written in dependency order, so a failure leaves the tables that depend on
-    the failed step with their previous contents. With `dates`, only those purchase dates
-    of the two dated tables are rewritten. Returns the stored attribution table.
+    the failed step with their previous contents. With `dates`, `attribution` holds stored
+    rows of those purchase dates alone, and only these are rewritten in the two dated tables.
+    Returns the stored attribution table.
     """
     spark = attribution.sparkSession
-    if dates is not None:
-        # The rewritten rows feed two writes; keep them instead of recomputing.
-        attribution = S.share(_on_dates(attribution, dates))
     _write_dated(attribution, _table(out_dir, ATTRIBUTION_TABLE), dates)
     stored = read_table(spark, out_dir, ATTRIBUTION_TABLE)
     changed = stored if dates is None else attribution
@@ -109,11 +113,7 @@ def write_marts(attribution: DataFrame, out_dir: str, dates: DataFrame | None =
 
 def build_marts(raw: DataFrame, out_dir: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Full rebuild of the three marts from the whole export."""
-    mark = S.shared_mark()
-    try:
-        return write_marts(A.purchase_attribution_from_raw(raw, lookback_days), out_dir)
-    finally:
-        S.release_shared(mark)
+    return write_marts(A.purchase_attribution_from_raw(raw, lookback_days), out_dir)
 
 
 # --- bounded reads -----------------------------------------------------------------
@@ -170,160 +170,88 @@ def range_attribution(
     return attribution.where((date >= F.lit(start_date)) & (date <= F.lit(end_date)))
 
 
-# --- affected dates and refresh ----------------------------------------------------
-
-
-def _candidate_rows(raw: DataFrame) -> DataFrame:
-    """Touch candidates (columns of `events.candidate_touchpoints`) of raw export rows."""
-    tags = E.traffic_tags()
-    c = raw.where(F.col("event_name") == F.lit(ev.PAGE_VIEW_EVENT)).select(
-        "event_date",
-        F.timestamp_micros("event_timestamp").alias("event_timestamp"),
-        "user_pseudo_id",
-        E.session_id().alias("ga_session_id"),
-        "event_bundle_sequence_id",
-        tags["source"].alias("source"),
-        tags["medium"].alias("medium"),
-        tags["campaign"].alias("campaign"),
-    )
-    c = c.where(
-        F.col("user_pseudo_id").isNotNull()
-        & F.col("ga_session_id").isNotNull()
-        & (F.col("source").isNotNull() | F.col("medium").isNotNull() | F.col("campaign").isNotNull())
-    )
-    return c.withColumn("channel", E.channel("source", "medium")).select(ev.CANDIDATE_COLUMNS)
-
-
-def affected_dates(
-    before: DataFrame, after: DataFrame, delta: DataFrame, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS
-) -> DataFrame:
-    """Purchase dates (one column, `purchase_date`) whose attribution can differ between
-    the export `before` and the export `after`, which differ by the raw rows `delta`.
-
-    Touchpoints are recomputed on both sides for the sessions `delta` touches only; a
-    purchase can change only if a touchpoint that changed lies in its lookback window, or
-    if it is itself an added or removed row.
-    """
-    lb = int(round(lookback_days * E.MICROS_PER_DAY))
-    sessions = _candidate_rows(delta).select("user_pseudo_id", "ga_session_id").distinct()
-    # Session ids are the session's start second, so the touched sessions' rows (and every
-    # purchase a changed touchpoint can reach) sit in shards from the earliest start on;
-    # both exports are read from that shard only (one number comes to the driver).
-    first = sessions.agg(F.min("ga_session_id").alias("s")).first()["s"]
-    if first is not None:
-        floor = _date_text(int(first) // 86_400 - 1 - ZONE_SLACK_DAYS)
-        date = F.col("event_date")
-        before = before.where((date >= F.lit(floor)) | date.isNull())
-        after = after.where((date >= F.lit(floor)) | date.isNull())
-
-    def session_touchpoints(raw: DataFrame) -> DataFrame:
-        c = _candidate_rows(raw).join(sessions, on=["user_pseudo_id", "ga_session_id"], how="left_semi")
-        return ev.touchpoints(c).drop("touchpoint_id")
-
-    old, new = session_touchpoints(before), session_touchpoints(after)
-    changed = old.exceptAll(new).unionByName(new.exceptAll(old))
-    windows = changed.select(
-        F.col("user_pseudo_id").alias("_su"),
-        E.micros("event_timestamp").alias("t0"),
-        (E.micros("event_timestamp") + F.lit(lb)).alias("t_end"),
-    )
-    purchases = after.where(F.col("event_name") == F.lit(ev.PURCHASE_EVENT)).select(
-        F.col("user_pseudo_id").alias("_su"), "event_timestamp", F.col("event_date").alias("purchase_date")
-    )
-    touched = timeline.interval_join(purchases, windows, ["_su"], "event_timestamp", "t0", "t_end", E.MICROS_PER_DAY)
-    own_dates = delta.where(F.col("event_name") == F.lit(ev.PURCHASE_EVENT)).select(
-        F.col("event_date").alias("purchase_date")
-    )
-    return touched.select("purchase_date").unionByName(own_dates).distinct()
+# --- affected users and refresh ----------------------------------------------------
 
 
-def attribution_for_dates(
-    spark: SparkSession, path_or_raw: str | DataFrame, dates: DataFrame, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS
-) -> DataFrame:
-    """Attribution rows for purchases on the given dates, from a bounded read of the export.
+def touched_users(delta: DataFrame) -> DataFrame:
+    """Users whose credit can change when the raw rows `delta` join or leave the export.
 
-    Rows without a shard date are always read: they can only be purchases on that NULL date.
+    Touches and purchases only ever concern their own user, however late they arrive.
     """
-    span = dates.agg(F.min("purchase_date").alias("lo"), F.max("purchase_date").alias("hi")).first()
-    if span["lo"] is None:
-        lo, hi = "99999999", "00000000"
-    else:
-        lo, hi = shard_window(span["lo"], span["hi"], lookback_days)
-    raw = (
-        export.read_events(spark, path_or_raw, schemas.ATTRIBUTION_EVENTS) if isinstance(path_or_raw, str) else path_or_raw
-    )
-    date = F.col("event_date")
-    slice_raw = raw.where(date.between(F.lit(lo), F.lit(hi)) | date.isNull())
-    floor = _session_start_floor(slice_raw) if span["lo"] is not None else None
-    if floor is not None and floor < lo:
-        slice_raw = raw.where(date.between(F.lit(floor), F.lit(hi)) | date.isNull())
-    attribution = A.purchase_attribution_from_raw(slice_raw, lookback_days)
-    return _on_dates(attribution, dates).select(A.ATTRIBUTION_COLUMNS)
+    name, user = F.col("event_name"), F.col("user_pseudo_id")
+    counts = (name == F.lit(ev.PURCHASE_EVENT)) | ((name == F.lit(ev.PAGE_VIEW_EVENT)) & user.isNotNull())
+    return delta.where(counts).select(user.alias("_user")).distinct()
 
 
-def _empty_raw(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.ATTRIBUTION_EVENTS)
+def _of_users(rows: DataFrame, users: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.join(users, on=rows["user_pseudo_id"].eqNullSafe(users["_user"]), how=how)
 
 
 def _raw_columns(df: DataFrame) -> DataFrame:
     return df.select([f.name for f in schemas.ATTRIBUTION_EVENTS.fields])
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows, written to scratch storage and read back."""
+    path = S.scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def refresh_marts(
-    spark: SparkSession,
-    before: DataFrame,
-    after: DataFrame,
-    delta: DataFrame,
-    out_dir: str,
-    lookback_days: float = A.DEFAULT_LOOKBACK_DAYS,
+    spark: SparkSession, after: DataFrame, delta: DataFrame, out_dir: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS
 ) -> DataFrame:
-    """Bring marts built from the export `before` up to date with the export `after`,
-    which differs from it by the raw rows `delta` (added, or removed).
+    """Bring stored marts up to date with the export `after`, which differs from the one they
+    were built from by the raw rows `delta` (added, or removed).
 
-    Only the affected purchase dates are recomputed (from a bounded shard range) and
-    rewritten; the channel mart is rebuilt from the attribution table. Returns the stored
-    attribution table.
+    Only users that `delta` touches are credited again. Purchase dates on which their rows
+    differ from the stored ones are rewritten, with the stored rows of all other users; the
+    channel mart is rebuilt from the attribution table. Returns the stored attribution table.
     """
-    mark = S.shared_mark()
-    try:
-        dates = S.share(affected_dates(_raw_columns(before), _raw_columns(after), _raw_columns(delta), lookback_days))
-        fresh = attribution_for_dates(spark, _raw_columns(after), dates, lookback_days)
-        return write_marts(fresh, out_dir, dates)
-    finally:
-        S.release_shared(mark)
-
-
-def affected_purchase_dates(
-    spark: SparkSession, before: DataFrame, late: DataFrame, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS
-) -> DataFrame:
+    users = touched_users(_raw_columns(delta))
+    stored = read_table(spark, out_dir, ATTRIBUTION_TABLE)
+    fresh = _of_users(_raw_columns(after), users)
+    fresh = _stored(A.purchase_attribution_from_raw(fresh, lookback_days).select(A.ATTRIBUTION_COLUMNS), "credited")
+    old = _of_users(stored, users)
+    differing = old.exceptAll(fresh).union(fresh.exceptAll(old)).select("purchase_date").distinct()
+    dates = [r[0] for r in differing.collect()]  # bounded by the calendar
+    if not dates:
+        return stored
+    changed = spark.createDataFrame([(d,) for d in dates], "purchase_date string")
+    rows = _on_dates(_of_users(stored, users, "left_anti"), changed).unionByName(_on_dates(fresh, changed))
+    return write_marts(_stored(rows, "refreshed"), out_dir, dates)
+
+
+def affected_purchase_dates(before: DataFrame, late: DataFrame, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Purchase dates whose daily-mart row changes when `late` rows join the export
     `before`: 'added' dates that only exist after, 'changed' dates whose measures differ
-    (revenue compared in cents). Only candidate dates are recomputed, on both sides."""
-    combined = _raw_columns(before).unionByName(_raw_columns(late))
-    dates = S.share(affected_dates(_raw_columns(before), combined, _raw_columns(late), lookback_days))
-    after = reports.attribution_daily(attribution_for_dates(spark, combined, dates, lookback_days))
-    prior = reports.attribution_daily(attribution_for_dates(spark, _raw_columns(before), dates, lookback_days))
+    (revenue compared in cents). Only users with late rows are credited, on both sides."""
+    before, late = _raw_columns(before), _raw_columns(late)
+    users = touched_users(late)
     measures = reports.DAILY_COLUMNS[1:]
 
-    def rounded(df: DataFrame, suffix: str) -> DataFrame:
-        return df.select(
-            "purchase_date",
-            *[
-                (F.round(F.col(c), 2) if "revenue" in c else F.col(c)).alias(f"{c}{suffix}")
-                for c in measures
-            ],
-        )
+    def daily(raw: DataFrame, suffix: str) -> DataFrame:
+        rows = reports.attribution_daily(A.purchase_attribution_from_raw(_of_users(raw, users), lookback_days))
+        return rows.select(F.col("purchase_date").alias(f"date{suffix}"), *(F.col(c).alias(f"{c}{suffix}") for c in measures))
+
+    def purchases(raw: DataFrame, name: str) -> DataFrame:
+        bought = raw.where(F.col("event_name") == F.lit(ev.PURCHASE_EVENT))
+        return bought.groupBy(F.col("event_date").alias(f"{name}_date")).agg(F.count("*").alias(name))
 
-    joined = rounded(after, "_a").join(rounded(prior, "_b"), on="purchase_date", how="left")
+    old, new = daily(before, "_b"), daily(before.unionByName(late), "_a")
     differs = F.lit(False)
     for c in measures:
-        differs = differs | ~F.col(f"{c}_a").eqNullSafe(F.col(f"{c}_b"))
-    out = joined.where(F.col("total_purchases_b").isNull() | differs)
-    return out.select(
-        "purchase_date",
-        F.when(F.col("total_purchases_b").isNull(), F.lit("added")).otherwise(F.lit("changed")).alias("change_kind"),
-        F.col("total_purchases_b").alias("total_purchases_before"),
-        F.col("total_purchases_a").alias("total_purchases_after"),
+        differs = differs | (F.round(F.coalesce(f"{c}_a", F.lit(0)) - F.coalesce(f"{c}_b", F.lit(0)), 2) != 0)
+    both = new.join(old, on=F.col("date_a").eqNullSafe(F.col("date_b")), how="left")
+    prior, added = purchases(before, "prior"), purchases(late, "added")
+    joined = both.join(F.broadcast(prior), on=F.col("date_a").eqNullSafe(F.col("prior_date")), how="left").join(
+        F.broadcast(added), on=F.col("date_a").eqNullSafe(F.col("added_date")), how="left"
+    )
+    return joined.where(F.col("prior").isNull() | differs).select(
+        F.col("date_a").alias("purchase_date"),
+        F.when(F.col("prior").isNull(), F.lit("added")).otherwise(F.lit("changed")).alias("change_kind"),
+        F.col("prior").alias("total_purchases_before"),
+        (F.coalesce("prior", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("total_purchases_after"),
     )
 
 
@@ -336,57 +264,21 @@ def incremental_build(
     """Add export shards one at a time in date order, keeping the marts equal to a full
     rebuild of the shards added so far after every step.
 
-    A new shard can only change purchases dated from the day before its earliest event time
-    (one more day for the shard zone) up to the shard itself: a row changes touchpoints at
-    or after its own time, and purchases are credited only from earlier touches. Each step
-    recomputes those dates from a bounded range of the shards added so far, plus the
-    earlier page views of sessions seen in that range, and rewrites them; the channel mart
-    is rebuilt from the attribution table. One summary job up front gives each shard's
-    earliest event time, so a step runs just its three writes. Progress is recorded after each shard (`_progress`), so a
-    stopped build resumes after the last completed shard.
+    Each step credits only the users that the new shard touches. Progress is recorded after
+    each shard (`_progress`), so a stopped build resumes after the last completed shard.
     """
-    raw = _raw_columns(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = _raw_columns(raw)
     progress_path = f"{out_dir.rstrip('/')}/_progress"
     done = _read_progress(spark, progress_path)
-    per_shard = {
-        r["event_date"]: r["first_us"]
-        for r in raw.groupBy("event_date").agg(F.min("event_timestamp").alias("first_us")).collect()
-    }
-    shards = sorted(d for d in per_shard if d is not None)
-    for shard in shards:
+    date = F.col("event_date")
+    for shard in sorted(r[0] for r in raw.select("event_date").where(date.isNotNull()).distinct().collect()):
         if done is not None and shard <= done:
             continue
-        first_us = per_shard[shard]
-        earliest = min(shard, _date_text(int(first_us) // E.MICROS_PER_DAY - 1 - ZONE_SLACK_DAYS)) if first_us is not None else shard
-        lo, _ = shard_window(earliest, shard, lookback_days)
-        # Crediting keeps its intermediates when the plan is built: mark before building.
-        mark = S.shared_mark()
-        try:
-            window = _with_session_history(raw.where(F.col("event_date") <= F.lit(shard)), lo, shard)
-            date = F.col("purchase_date")
-            fresh = A.purchase_attribution_from_raw(window, lookback_days).where(date.between(F.lit(earliest), F.lit(shard)))
-            step_dates = [(d,) for d in shards if earliest <= d <= shard]
-            write_marts(fresh, out_dir, spark.createDataFrame(step_dates, "purchase_date string"))
-        finally:
-            S.release_shared(mark)
+        refresh_marts(spark, raw.where(date <= F.lit(shard)), raw.where(date == F.lit(shard)), out_dir, lookback_days)
         _write_progress(spark, progress_path, shard)
-        done = shard
-    raw.unpersist()
     return read_table(spark, out_dir, ATTRIBUTION_TABLE)
 
 
-def _with_session_history(raw: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Export rows of shards [lo, hi], plus the earlier page views of the sessions those
-    shards contain, which the run collapse needs to decide the sessions' touchpoints."""
-    date = F.col("event_date")
-    core = raw.where(date.between(F.lit(lo), F.lit(hi)))
-    key = [F.col("user_pseudo_id").alias("_u"), E.session_id().alias("_s")]
-    sessions = core.where(F.col("event_name") == F.lit(ev.PAGE_VIEW_EVENT)).select(*key).where(F.col("_s").isNotNull()).distinct()
-    earlier = raw.where((date < F.lit(lo)) & (F.col("event_name") == F.lit(ev.PAGE_VIEW_EVENT))).select("*", *key)
-    earlier = earlier.join(sessions, on=["_u", "_s"], how="left_semi").drop("_u", "_s")
-    return core.unionByName(earlier)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -435,27 +327,29 @@ def _leaves(dtype: T.DataType, prefix: str) -> dict[str, T.DataType]:
 
 
 def _type_name(dtype: T.DataType) -> str:
-    while isinstance(dtype, T.ArrayType):
-        dtype = dtype.elementType
+    if isinstance(dtype, T.ArrayType):
+        return f"array<{_type_name(dtype.elementType)}>"
     return dtype.simpleString() if not isinstance(dtype, T.StructType) else "struct"
 
 
 def schema_drift(spark: SparkSession, path: str, declared: T.StructType = schemas.RAW_EVENTS) -> DataFrame:
     """Fields of the stored files that are missing, retyped or undeclared against a schema.
 
-    Only file footers are read (schema discovery), not the data.
+    Every file's footer is read, but no data. A field that drifts in several files is
+    reported once, as in the first of them.
     """
-    actual = spark.read.parquet(path).schema
-    want, have = _leaves(declared, ""), _leaves(actual, "")
-    rows = []
-    for field, dtype in want.items():
-        if field not in have:
-            rows.append((field, "missing", _type_name(dtype), None))
-        elif _type_name(have[field]) != _type_name(dtype):
-            rows.append((field, "retyped", _type_name(dtype), _type_name(have[field])))
-    for field, dtype in have.items():
-        if field not in want:
-            rows.append((field, "undeclared", None, _type_name(dtype)))
+    want, found = _leaves(declared, ""), {}
+    for file in sorted(spark.read.parquet(path).inputFiles()):
+        have = _leaves(spark.read.parquet(file).schema, "")
+        for field, dtype in want.items():
+            if field not in have:
+                found.setdefault(field, ("missing", _type_name(dtype), None))
+            elif _type_name(have[field]) != _type_name(dtype):
+                found.setdefault(field, ("retyped", _type_name(dtype), _type_name(have[field])))
+        for field, dtype in have.items():
+            if field not in want:
+                found.setdefault(field, ("undeclared", None, _type_name(dtype)))
+    rows = [(field, *issue) for field, issue in found.items()]
     return spark.createDataFrame(rows, "field string, issue string, declared_type string, actual_type string")
 
 

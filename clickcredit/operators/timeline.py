@@ -9,10 +9,9 @@ and the results equal those of the unbucketed window.
 
 All operators expect `bucket` to be monotone in the first ordering column (it is the
 time bucket of that column). When `shuffle` is True the operator repartitions its input by
-`keys + [bucket]` and keeps that shuffled input (`session.share`) for both the windowed
-branch and the summary branch, so the source is read and shuffled once. When `shuffle`
-is False the caller guarantees the input is already hash-partitioned by a subset of
-`keys + [bucket]` and readable more than once without recomputation.
+`keys + [bucket]`, and Spark reuses that exchange where the windowed branch and the summary
+branch read the same columns. When `shuffle` is False the caller guarantees the input is
+already hash-partitioned by a subset of `keys + [bucket]`.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcredit.session import share
 
 
 def _part(keys: Sequence[str], bucket: str) -> list[str]:
@@ -46,7 +44,7 @@ def mark_run_starts(
     boolean column, only active rows take part and inactive rows get a NULL flag.
     """
     part = _part(keys, bucket)
-    x = share(df.repartition(*part)) if shuffle else df
+    x = df.repartition(*part) if shuffle else df
     act = F.col(active) if active else F.lit(True)
     x = x.withColumn("_rs_active", act)
     local_part = [*part, "_rs_active"]
@@ -96,7 +94,7 @@ def asof_extremes(
     value from earlier (or later) buckets when the bucket itself has none.
     """
     part = _part(keys, bucket)
-    x = share(df.repartition(*part)) if shuffle else df
+    x = df.repartition(*part) if shuffle else df
     latest = {n: (F.col(c) if isinstance(c, str) else c) for n, c in latest_before.items()}
     earliest = {n: (F.col(c) if isinstance(c, str) else c) for n, c in earliest_from.items()}
     counted = {n: (F.col(c) if isinstance(c, str) else c) for n, c in (count_before or {}).items()}
@@ -153,7 +151,7 @@ def bucketed_row_number(
     per-bucket count that is pre-aggregated before its shuffle.
     """
     part = _part(keys, bucket)
-    x = share(df.repartition(*part)) if shuffle else df
+    x = df.repartition(*part) if shuffle else df
     x = x.withColumn("_rn_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
     counts = x.groupBy(*part).agg(F.count(F.lit(1)).alias("_rn_n"))
     w_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)

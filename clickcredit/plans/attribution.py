@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from clickcredit.functions import expressions as E
 from clickcredit.operators import timeline
 from clickcredit.plans import events as ev
-from clickcredit.session import share
 
 DEFAULT_LOOKBACK_DAYS = 14
 
@@ -199,7 +198,7 @@ def attribute_events(
         F.when(is_purchase, F.col("_ts")).alias("_p"),
         F.when(~is_purchase, E.channel("source", "medium", rules)).alias("channel"),
     ).drop("_probe")
-    rows = share(rows.repartition("_uk", "_b"))
+    rows = rows.repartition("_uk", "_b")
 
     marked = _mark_touch_runs(rows)
 
@@ -216,7 +215,7 @@ def attribute_events(
         F.when(F.col("_kind") == F.lit(_KIND_PURCHASE), F.struct(*_payload_from_raw())).alias("_pay"),
     )
     # The collapsed timeline feeds both the in-bucket windows and the bucket summaries.
-    return _credit(share(x), lookbacks, shuffle=False, count_pairs=count_pairs)
+    return _credit(x, lookbacks, shuffle=False, count_pairs=count_pairs)
 
 
 def _mark_touch_runs(rows: DataFrame) -> DataFrame:
@@ -302,7 +301,7 @@ def attribute(
         F.when(F.col("_probe.k") == F.lit(_KIND_PURCHASE), F.col("_pay")).alias("_pay"),
     )
     x = touches.unionByName(markers, allowMissingColumns=True).withColumn("_b", E.time_bucket(F.col("_t"), bucket_micros))
-    return _credit(share(x.repartition("_uk", "_b")), lookbacks, shuffle=False)
+    return _credit(x.repartition("_uk", "_b"), lookbacks, shuffle=False)
 
 
 def finish(credited: DataFrame, index: int = 0) -> DataFrame:

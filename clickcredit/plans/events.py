@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions import expressions as E
 from clickcredit.operators import timeline
-from clickcredit.session import share
 
 PURCHASE_EVENT = "purchase"
 PAGE_VIEW_EVENT = "page_view"
@@ -193,11 +192,10 @@ def touchpoints(candidates: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
 def purchases_and_candidates(raw: DataFrame, numbered: bool = False, rules=E.CHANNEL_RULES) -> tuple[DataFrame, DataFrame]:
     """Purchase events and candidate touchpoints of the export from one read of it.
 
-    Both come from one kept (`session.share`) projection of the purchase and page-view
-    rows with their parameters already looked up, so jobs that need both relations scan
-    the export once instead of once per relation.
+    Both come from one projection of the purchase and page-view rows with their parameters
+    already looked up.
     """
-    narrow = share(
+    narrow = (
         stage_events(raw)
         .where(F.col("event_name").isin(PURCHASE_EVENT, PAGE_VIEW_EVENT))
         .select(

@@ -5,8 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Shuffle partitions start high and adaptive
 # execution coalesces small ones and splits skewed join partitions at run time.
@@ -69,33 +68,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
 
 
-_SHARED: list[DataFrame] = []
-
-
-def share(df: DataFrame) -> DataFrame:
-    """Keep a shuffled input for the several branches of one plan that read it.
-
-    Without this each branch re-scans and re-shuffles the source, because column pruning
-    makes their exchanges differ. A cached plan keeps its hash partitioning, so windows,
-    aggregates and joins on those keys add no exchange. Lost blocks are recomputed from
-    the lineage. Jobs call `release_shared` once their output is written.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _SHARED.append(kept)
-    return kept
-
-
-def shared_mark() -> int:
-    """A mark to pass to `release_shared` to drop only what is shared after it."""
-    return len(_SHARED)
-
-
-def release_shared(since: int = 0) -> None:
-    """Drop the inputs kept by `share` in this process (those after the mark `since`)."""
-    while len(_SHARED) > since:
-        _SHARED.pop().unpersist()
-
-
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")

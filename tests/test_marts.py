@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from clickcredit import marts
+from clickcredit import jobs, marts
 from clickcredit.plans import attribution as A
 from clickcredit.plans import reports
 from compare import assert_same_rows, spark_rows
@@ -49,10 +49,33 @@ def test_refresh_rewrites_only_affected_dates(spark, scratch):
     untouched = glob.glob(f"{scratch}/{marts.ATTRIBUTION_TABLE}/purchase_date={date_of(BASE_US + 2 * HOUR_US)}/*.parquet")
     stamps = {p: os.path.getmtime(p) for p in untouched}
     combined = raw_frame(spark, rows)
-    out = marts.refresh_marts(spark, raw_frame(spark, before), combined, raw_frame(spark, late), scratch)
+    out = marts.refresh_marts(spark, combined, raw_frame(spark, late), scratch)
     full = A.purchase_attribution_from_raw(combined)
     _same(out, full)
     _same(marts.read_table(spark, scratch, marts.DAILY_TABLE), reports.attribution_daily(full))
     assert stamps and all(os.path.getmtime(p) == t for p, t in stamps.items())
-    changed = marts.affected_purchase_dates(spark, raw_frame(spark, before), raw_frame(spark, late)).collect()
+    changed = marts.affected_purchase_dates(raw_frame(spark, before), raw_frame(spark, late)).collect()
     assert [r["purchase_date"] for r in changed] == [date_of(BASE_US + 2 * DAY_US + 2 * HOUR_US)]
+
+
+def test_refresh_credits_a_touch_stamped_before_its_session_id(spark, scratch):
+    bought = purchase(BASE_US + 2 * HOUR_US, user="a", txn="A", session=0)
+    early = touch(BASE_US + HOUR_US, "cpc", user="a", session=3)  # its session id lies days after its time
+    marts.build_marts(raw_frame(spark, [bought]), scratch)
+    out = marts.refresh_marts(spark, raw_frame(spark, [bought, early]), raw_frame(spark, [early]), scratch)
+    assert [r["first_click_channel"] for r in out.collect()] == ["paid_search"]
+
+
+def test_refresh_empties_a_date_whose_only_purchase_is_gone(spark, scratch):
+    stays, goes = purchase(BASE_US, user="a", txn="A"), purchase(BASE_US + 3 * DAY_US, user="b", txn="B")
+    marts.build_marts(raw_frame(spark, [stays, goes]), scratch)
+    out = marts.refresh_marts(spark, raw_frame(spark, [stays]), raw_frame(spark, [goes]), scratch)
+    assert [r["transaction_id"] for r in out.collect()] == ["A"]
+    assert marts.read_table(spark, scratch, marts.DAILY_TABLE).count() == 1
+
+
+def test_a_job_sees_shards_added_since_its_last_run(spark, scratch):
+    for day in range(2):
+        raw_frame(spark, [purchase(BASE_US + day * DAY_US, user="a", txn=str(day))]).write.mode("append").parquet(f"{scratch}/web_events.parquet")
+        assert jobs.purchase_attribution(spark, scratch).count() == day + 1
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
