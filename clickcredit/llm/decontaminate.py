@@ -114,7 +114,8 @@ def _item_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         long = [len(x) >= NGRAM for x in words]
         words = [x for x in words if len(x) >= NGRAM]
         grams = [np.unique(ngram_hashes(x, NGRAM)).view(np.int64) for x in words]
-        yield batch.loc[long, ["item_id"]].assign(grams=grams, item=[x.tobytes() for x in words])
+        if words:
+            yield batch.loc[long, ["item_id"]].assign(grams=grams, item=[x.tobytes() for x in words])
 
 
 def _passages(seen: np.ndarray, margin: int):

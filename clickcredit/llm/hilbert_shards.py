@@ -72,6 +72,13 @@ def _numbers(rows: DataFrame, dimensions: list[str]) -> list[Column]:
     return numbers
 
 
+def _bin(number: Column, bounds: list[float]) -> Column:
+    """How many bounds lie below the number; none below a null."""
+    if not bounds:
+        return F.lit(0)
+    return F.when(number.isNull(), 0).otherwise(F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < number)))
+
+
 def hilbert_shards(rows: DataFrame, dimensions: list[str], order: list[str], shards: int, bits: int = BITS) -> DataFrame:
     """The rows with `curve` (their cell's place), `shard` and `slot` (their place in the shard).
 
@@ -90,9 +97,7 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], order: list[str], sha
     total = stats["n"]
     bins = []
     for k, number in enumerate(numbers):
-        bounds = sorted(set(stats[f"d{k}"] or []))
-        above = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b, x=number: b < x)) if bounds else F.lit(0)
-        bins.append(F.when(number.isNull(), 0).otherwise(above))
+        bins.append(_bin(number, sorted(set(stats[f"d{k}"] or []))))
     placed = rows.withColumn("curve", curve_index(bins, bits))
 
     part_rows = max(1, math.isqrt(total))

@@ -38,7 +38,7 @@ def choose_bands(similarity: float, recall: float, max_hashes: int = MAX_HASHES)
     """
     best = None
     for rows in range(1, max_hashes + 1):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows)) if similarity < 1 else 1
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-(similarity**rows))) if similarity < 1 else 1
         if bands * rows <= max_hashes:
             best = bands, rows
     if not best:

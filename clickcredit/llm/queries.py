@@ -97,10 +97,13 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of each document: counts by kind, and where they stand."""
     spans = F.col("spans")
     number = {kind: k for k, (kind, *_) in enumerate(KINDS)}
-    counts = [F.size(F.filter(spans, lambda s, k=number[kind]: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE]
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == number[kind])).cast("long").alias(f"n_{kind}")
+
     base = joined_spans(F.filter(spans, lambda s: ~s["weak"]))
     return find_secrets(table(spark, folder, "documents")).select(
-        "doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), joined_spans(spans).alias("spans")
+        "doc_id", *map(count, BASE), F.sha2(base, 256).alias("base_sha256"), joined_spans(spans).alias("spans")
     )
 
 
