@@ -121,3 +121,11 @@ def safe_pct(numerator: Column | str, denominator: Column | str) -> Column:
 
 def columns(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
+
+
+def estimated_distinct(column: Column, lg_entries: int = 16) -> Column:
+    """Aggregate: the number of distinct non-NULL values, exact below 2^lg_entries values.
+
+    Beyond that the standard error is 2^(-lg_entries / 2), 0.4% by default.
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_entries))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickcredit import session as S
 from clickcredit.plans import attribution as A
@@ -251,14 +252,15 @@ def source_freshness(
 
 def daily_mart_freshness(spark: SparkSession, root: str, as_of_date: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
     """Whether the daily mart lags more than one day behind `as_of_date`."""
-    return audits.daily_mart_freshness(attribution_daily(spark, root), as_of_date)
+    raw = _raw(spark, root, schemas.ATTRIBUTION_EVENTS).where(F.col("event_name") == F.lit(ev.PURCHASE_EVENT))
+    return audits.daily_mart_freshness(raw.select(F.col("event_date").alias("purchase_date")), as_of_date)
 
 
 def stream_lag(
     spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 4, 1, 0, 0, 0), max_lag_minutes: float = 30
 ) -> DataFrame:
     """Whether loads into the stream table stopped advancing."""
-    return audits.stream_lag(ingest.latest_events(_stream(spark, root)), as_of, max_lag_minutes)
+    return audits.stream_lag(_stream(spark, root), as_of, max_lag_minutes)
 
 
 # --- stream table ------------------------------------------------------------------
@@ -392,13 +394,18 @@ def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
 # --- ingestion ---------------------------------------------------------------------
 
 
+def _sink(spark: SparkSession, root: str, sink: str, exclude: str | None = None) -> DataFrame:
+    """The stored stream table with the loads that a job put beside it."""
+    return ingest.read_sink(spark, sink, exclude=exclude, stored=table_path(root, "stream_store"))
+
+
 def _run_ingestion(spark: SparkSession, root: str, work: str, on_load=None) -> tuple[str, str]:
-    """Seed a sink with the stored stream table and drain the inbox into it."""
+    """Drain the inbox into a sink beside the stored stream table."""
     S.configure(spark)
     sink, metrics = f"{work}/sink", f"{work}/metrics"
-    ingest.seed_sink(spark, _stream(spark, root), sink)
     inbox = ingest.read_inbox_stream(spark, table_path(root, "stream_inbox"))
-    query = ingest.ingest_stream(spark, inbox, sink, f"{work}/checkpoint", metrics, on_load=on_load)
+    stored = table_path(root, "stream_store")
+    query = ingest.ingest_stream(spark, inbox, sink, f"{work}/checkpoint", metrics, stored=stored, on_load=on_load)
     query.awaitTermination()
     return sink, metrics
 
@@ -407,7 +414,7 @@ def ingest_event_stream(spark: SparkSession, root: str, out_dir: str | None = No
     """Drain the inbox into the stream table, first delivery of an id winning; returns the
     final stream table."""
     sink, _ = _run_ingestion(spark, root, _out(spark, out_dir, "ingest"))
-    return ingest.read_sink(spark, sink)
+    return _sink(spark, root, sink)
 
 
 def ingest_metrics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -423,7 +430,7 @@ def replay_ingest(spark: SparkSession, root: str, out_dir: str | None = None) ->
     sink, _ = _run_ingestion(spark, root, work)
     inbox = ingest.read_inbox_stream(spark, table_path(root, "stream_inbox"))
     replay_metrics = f"{work}/replay-metrics"
-    query = ingest.ingest_stream(spark, inbox, sink, f"{work}/replay-checkpoint", replay_metrics)
+    query = ingest.ingest_stream(spark, inbox, sink, f"{work}/replay-checkpoint", replay_metrics, stored=table_path(root, "stream_store"))
     query.awaitTermination()
     return ingest.read_metrics(spark, replay_metrics).select("arrived_at", "batch_rows", "loaded_rows", "skipped_rows")
 
@@ -431,7 +438,7 @@ def replay_ingest(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def live_recent_events(spark: SparkSession, root: str, n: int = 20, out_dir: str | None = None) -> DataFrame:
     """The stream panel after the inbox has been ingested."""
     sink, _ = _run_ingestion(spark, root, _out(spark, out_dir, "ingest"))
-    return ingest.recent_events(ingest.latest_events(ingest.read_sink(spark, sink)), n)
+    return ingest.recent_events(ingest.latest_events(_sink(spark, root, sink)), n)
 
 
 def upsert_latest_events(spark: SparkSession, root: str, out_dir: str | None = None, id_buckets: int = 64) -> DataFrame:
@@ -458,9 +465,9 @@ def merge_stream_events(spark: SparkSession, root: str, out_dir: str | None = No
     S.configure(spark)
     work = _out(spark, out_dir, "merge")
     sink = f"{work}/sink"
-    ingest.seed_sink(spark, _stream(spark, root), sink)
-    upsert.merge_deliveries(spark, export.read_inbox(spark, table_path(root, "stream_inbox")), sink)
-    return upsert.read_merged(spark, sink)
+    inbox = export.read_inbox(spark, table_path(root, "stream_inbox"))
+    upsert.merge_deliveries(spark, inbox, sink, table_path(root, "stream_store"))
+    return _sink(spark, root, sink)
 
 
 def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -473,7 +480,7 @@ def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None
     sink = f"{work}/sink"
 
     def latest(spark_: SparkSession, exclude: str | None = None) -> DataFrame:
-        return ingest.latest_events(ingest.read_sink(spark_, sink, exclude=exclude))
+        return ingest.latest_events(_sink(spark_, root, sink, exclude))
 
     def on_load(spark_: SparkSession, load_name: str) -> None:
         before, after = latest(spark_, exclude=load_name), latest(spark_)
@@ -493,10 +500,10 @@ def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None
         marts.refresh_marts(spark_, ingest.as_export_events(after), delta, out)
 
     S.configure(spark)
-    ingest.seed_sink(spark, _stream(spark, root), sink)
     marts.build_marts(ingest.as_export_events(latest(spark)), out)
     inbox = ingest.read_inbox_stream(spark, table_path(root, "stream_inbox"))
-    ingest.ingest_stream(spark, inbox, sink, f"{work}/checkpoint", on_load=on_load).awaitTermination()
+    stored = table_path(root, "stream_store")
+    ingest.ingest_stream(spark, inbox, sink, f"{work}/checkpoint", stored=stored, on_load=on_load).awaitTermination()
     return marts.read_table(spark, out, marts.ATTRIBUTION_TABLE)
 
 

@@ -55,23 +55,16 @@ def session_touchpoint_counts(touchpoints: DataFrame) -> DataFrame:
     )
 
 
-def approx_session_touchpoint_counts(touchpoints: DataFrame, rsd: float = 0.005, exact_below: int = 2_000) -> DataFrame:
-    """As `session_touchpoint_counts`, with a HyperLogLog estimate of distinct sessions.
-
-    With rsd 0.5% the 2% bound is four standard deviations. Small counts must be exact and
-    the sketch is not, so when the estimate is below `exact_below` the exact count (cheap
-    at that size) replaces it; only the one-number estimate reaches the driver.
-    """
+def approx_session_touchpoint_counts(touchpoints: DataFrame) -> DataFrame:
+    """As `session_touchpoint_counts`, with an estimate of distinct sessions (exact when
+    small), so that sessions are not shuffled."""
     both = F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
     key = F.when(both, F.concat_ws("\u0001", "user_pseudo_id", F.col("ga_session_id").cast("string")))
-    est = touchpoints.agg(
+    return touchpoints.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.approx_count_distinct(key, rsd).alias("distinct_user_sessions"),
+        E.estimated_distinct(key).alias("distinct_user_sessions"),
         F.count_if(F.col("ga_session_id").isNull()).alias("null_session_ids"),
     )
-    if est.first()["distinct_user_sessions"] < exact_below:
-        return session_touchpoint_counts(touchpoints)
-    return est
 
 
 def touchpoint_collapse_counts(candidates: DataFrame, touchpoints: DataFrame) -> DataFrame:
@@ -194,9 +187,10 @@ def source_freshness(raw: DataFrame, as_of: dt.datetime, max_lag_hours: float =
     )
 
 
-def daily_mart_freshness(daily: DataFrame, as_of_date: dt.date) -> DataFrame:
-    """Whether the daily mart's latest purchase date is more than one day behind `as_of_date`."""
-    latest = daily.agg(F.max("purchase_date").alias("latest_purchase_date"))
+def daily_mart_freshness(purchases: DataFrame, as_of_date: dt.date) -> DataFrame:
+    """Whether the latest purchase date, which is the daily mart's latest row, is more than
+    one day behind `as_of_date`."""
+    latest = purchases.agg(F.max("purchase_date").alias("latest_purchase_date"))
     behind = F.datediff(F.lit(as_of_date), F.to_date("latest_purchase_date", "yyyyMMdd"))
     return latest.select(
         "latest_purchase_date",
@@ -205,9 +199,9 @@ def daily_mart_freshness(daily: DataFrame, as_of_date: dt.date) -> DataFrame:
     )
 
 
-def stream_lag(latest: DataFrame, as_of: dt.datetime, max_lag_minutes: float = 30) -> DataFrame:
+def stream_lag(stream: DataFrame, as_of: dt.datetime, max_lag_minutes: float = 30) -> DataFrame:
     """Whether loads into the stream table stopped advancing, from the newest load time."""
-    newest = latest.agg(F.max("ingested_at").alias("newest_ingested_at"))
+    newest = stream.agg(F.max("ingested_at").alias("newest_ingested_at"))
     lag = F.floor((F.lit(_epoch_micros(as_of)) - F.unix_micros("newest_ingested_at")) / F.lit(1_000_000)).cast("long")
     return newest.select("newest_ingested_at", lag.alias("lag_seconds"), (lag > F.lit(int(max_lag_minutes * 60))).alias("stale"))
 

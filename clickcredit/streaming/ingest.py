@@ -1,7 +1,8 @@
 """Idempotent micro-batch ingestion of streamed events and the deduplicated stream view.
 
-The stream table is append-only: a folder holding one sub-folder per load (`base` for
-rows stored before this writer, `batch-<query>-<n>` for micro-batch n of a query). Loading keeps the first
+The stream table is append-only: a folder holding one sub-folder per load
+(`batch-<query>-<n>` for micro-batch n of a query), beside the table stored before this
+writer, whose files stay as they are. Loading keeps the first
 delivery of an event id over all history; reading keeps the latest stored row per id.
 
 A micro-batch may hold several deliveries (rows sharing `arrived_at`). Instead of looping
@@ -22,12 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickcredit.functions import expressions as E
 from clickcredit.sources import export, schemas
 
-# A delivery's distinct ids are broadcast for the existence probe only below this count;
-# larger deliveries use a shuffled semi join instead.
-BROADCAST_ID_LIMIT = 2_000_000
-
 METRICS_SCHEMA = "arrived_at timestamp, batch_rows bigint, loaded_rows bigint, skipped_rows bigint, load_latency_ms double"
 
 
@@ -59,41 +57,36 @@ def stream_dedup_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def approx_stream_dedup_counts(stream: DataFrame, rsd: float = 0.005, exact_below: int = 2_000) -> DataFrame:
+def approx_stream_dedup_counts(stream: DataFrame) -> DataFrame:
     """Exact row count and an estimate of distinct non-NULL event ids (exact when small)."""
-    est = stream.agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.approx_count_distinct("event_id", rsd).alias("distinct_event_ids")
-    )
-    if est.first()["distinct_event_ids"] < exact_below:
-        return stream.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_distinct("event_id").alias("distinct_event_ids"))
-    return est
+    # An id may be empty text, which a sketch would skip, so every id gets a prefix.
+    ids = E.estimated_distinct(F.concat(F.lit("#"), F.col("event_id")))
+    return stream.agg(F.count(F.lit(1)).alias("raw_rows"), ids.alias("distinct_event_ids"))
 
 
-def stored_ids(existing: DataFrame, batch: DataFrame, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
-    """The distinct non-NULL ids of `batch` that are already in `existing`.
+def _unstored(batch: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows of `batch` that have an event id which is not stored in `existing`."""
+    with_id = batch.where(F.col("event_id").isNotNull())
+    ids = with_id.select("event_id").distinct()
+    found = existing.select("event_id").join(ids, on="event_id", how="left_semi").distinct()
+    return with_id.join(found, on="event_id", how="left_anti")
 
-    History is probed with the batch's ids, so it is never shuffled when the ids are few
-    enough to broadcast; the count that decides it is one number from the small batch.
-    """
-    ids = batch.where(F.col("event_id").isNotNull()).select("event_id").distinct()
-    probe = F.broadcast(ids) if ids.count() <= broadcast_limit else ids
-    return existing.select("event_id").join(probe, on="event_id", how="left_semi").distinct()
 
+def new_events(batch: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows of `batch` whose event id is NULL or not stored in `existing` (repeats kept).
 
-def new_events(batch: DataFrame, existing: DataFrame, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
-    """Rows of `batch` whose event id is NULL or not stored in `existing` (repeats kept)."""
-    found = stored_ids(existing, batch, broadcast_limit)
-    return batch.join(found, on="event_id", how="left_anti")
+    Rows without an id always load, so they skip the joins, where they would share a task.
+    """
+    return _unstored(batch, existing).unionByName(batch.where(F.col("event_id").isNull()))
 
 
-def rows_to_load(batch: DataFrame, existing: DataFrame, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+def rows_to_load(batch: DataFrame, existing: DataFrame) -> DataFrame:
     """The rows of one or more deliveries that an in-order, first-wins load would append,
     each stamped with its delivery's `arrived_at` as `ingested_at`."""
-    fresh = new_events(batch, existing, broadcast_limit)
-    first = fresh.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.min("arrived_at").alias("_first"))
-    loaded = fresh.join(first, on="event_id", how="left").where(
-        F.col("event_id").isNull() | (F.col("arrived_at") == F.col("_first"))
-    )
+    fresh = _unstored(batch, existing)
+    first = fresh.groupBy("event_id").agg(F.min("arrived_at").alias("arrived_at"))
+    loaded = fresh.join(first, on=["event_id", "arrived_at"], how="left_semi")
+    loaded = loaded.unionByName(batch.where(F.col("event_id").isNull()))
     return loaded.select(*schemas.INCOMING_COLUMNS, F.col("arrived_at").alias("ingested_at"), "arrived_at")
 
 
@@ -110,7 +103,8 @@ def delivery_metrics(batch: DataFrame, loaded: DataFrame, latency_ms: float) ->
     )
 
 
-def _list_loads(spark: SparkSession, sink_path: str) -> list[str]:
+def list_loads(spark: SparkSession, sink_path: str) -> list[str]:
+    """Paths of the load folders in a sink, in name order."""
     if not export.path_exists(spark, sink_path):
         return []
     jvm = spark.sparkContext._jvm
@@ -119,9 +113,12 @@ def _list_loads(spark: SparkSession, sink_path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(path) if s.isDirectory() and not s.getPath().getName().startswith("_"))
 
 
-def read_sink(spark: SparkSession, sink_path: str, exclude: str | None = None) -> DataFrame:
-    """All loads stored in the sink folder (optionally without one load's folder)."""
-    loads = [p for p in _list_loads(spark, sink_path) if exclude is None or not p.rstrip("/").endswith("/" + exclude)]
+def read_sink(spark: SparkSession, sink_path: str, exclude: str | None = None, stored: str | None = None) -> DataFrame:
+    """All loads stored in the sink folder (optionally without one load's folder), together
+    with the rows of the table `stored`, which predates the sink and is read in place."""
+    loads = [p for p in list_loads(spark, sink_path) if exclude is None or not p.rstrip("/").endswith("/" + exclude)]
+    if stored is not None and export.path_exists(spark, stored):
+        loads.insert(0, stored)
     if not loads:
         return spark.createDataFrame([], schemas.STREAM_STORE)
     return spark.read.schema(schemas.STREAM_STORE).parquet(*loads)
@@ -133,7 +130,7 @@ def load_batch(
     sink_path: str,
     load_name: str,
     metrics_path: str | None = None,
-    broadcast_limit: int = BROADCAST_ID_LIMIT,
+    stored: str | None = None,
     clock: Callable[[], float] = time.time,
 ) -> None:
     """Append the new rows of `batch` to the sink as the load `load_name`.
@@ -142,8 +139,8 @@ def load_batch(
     failure rewrites exactly the same rows instead of adding repeats; a load with nothing
     new writes nothing. Metrics go to `metrics_path/<load_name>` when given.
     """
-    existing = read_sink(spark, sink_path, exclude=load_name)
-    loaded = rows_to_load(batch, existing, broadcast_limit).persist(StorageLevel.MEMORY_AND_DISK)
+    existing = read_sink(spark, sink_path, exclude=load_name, stored=stored)
+    loaded = rows_to_load(batch, existing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         latency = 0.0
         if not loaded.isEmpty():
@@ -180,7 +177,7 @@ def ingest_stream(
     checkpoint_path: str,
     metrics_path: str | None = None,
     processing_time: str | None = None,
-    broadcast_limit: int = BROADCAST_ID_LIMIT,
+    stored: str | None = None,
     on_load: Callable[[SparkSession, str], None] | None = None,
 ) -> StreamingQuery:
     """Start the ingestion query: each micro-batch of the inbox stream is loaded with
@@ -198,7 +195,7 @@ def ingest_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{query_tag}-{batch_id:012d}"
-        load_batch(spark, batch, sink_path, name, metrics_path, broadcast_limit)
+        load_batch(spark, batch, sink_path, name, metrics_path, stored)
         if on_load is not None:
             on_load(spark, name)
 
@@ -207,13 +204,8 @@ def ingest_stream(
     return writer.start()
 
 
-def seed_sink(spark: SparkSession, stored: DataFrame, sink_path: str) -> None:
-    """Store rows that predate this writer as the sink's `base` load."""
-    stored.select(schemas.STREAM_COLUMNS).write.mode("overwrite").parquet(f"{sink_path.rstrip('/')}/base")
-
-
 def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
-    loads = _list_loads(spark, metrics_path)
+    loads = list_loads(spark, metrics_path)
     if not loads:
         return spark.createDataFrame([], METRICS_SCHEMA)
     return spark.read.schema(METRICS_SCHEMA).parquet(*loads)

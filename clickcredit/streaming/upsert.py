@@ -1,15 +1,16 @@
 """Keeping the deduplicated stream table by upsert, and loading deliveries as idempotent
 insert-if-absent merges, with plain Parquet folders.
 
-There is no transactional table format here, so both use partition replacement: the
+There is no transactional table format here, so the
 deduplicated table is partitioned by a hash bucket of the event id and each load rewrites
-only the buckets its ids fall in; merged deliveries are partitioned by delivery, and each
-delivery's partition is a pure function of the inbox up to that delivery, so a retry or a
-second writer rewrites the same partition with the same rows.
+only the buckets its ids fall in; a merged delivery becomes one folder of the stream table,
+published by a rename.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,26 +67,36 @@ def upsert_load(spark: SparkSession, sink_path: str, load_name: str, table: str,
     _dynamic_overwrite(fresh, table, "id_bucket")
 
 
-def merge_deliveries(spark: SparkSession, inbox: DataFrame, sink_path: str) -> None:
-    """Apply deliveries as insert-if-absent merges keyed on event id.
+def merge_deliveries(spark: SparkSession, inbox: DataFrame, sink_path: str, stored: str | None = None) -> None:
+    """Apply deliveries in order as insert-if-absent merges keyed on event id.
 
-    Each delivery's inserted rows land in its own partition (`delivery=<arrived_at>`),
-    decided only by the stored base and earlier deliveries, so re-applying a delivery (a
-    retry, or a second writer) replaces that partition with identical rows and never
-    stores a known id twice.
+    The rows that each delivery adds are written aside, then published as the load
+    `delivery-<arrived_at>` by one rename. A delivery that is published already is left
+    alone, so retries and other writers of the same deliveries add nothing, and a failure
+    leaves only whole deliveries behind.
+    """
+    sink = sink_path.rstrip("/")
+    name = F.date_format("arrived_at", "yyyyMMdd'T'HHmmssSSSSSS")
+    done = [(load.rsplit("/delivery-", 1)[1],) for load in ingest.list_loads(spark, sink) if "/delivery-" in load]
+    waiting = inbox.withColumn("delivery", name).join(spark.createDataFrame(done, "delivery string"), "delivery", "left_anti")
+    rows = ingest.rows_to_load(waiting, ingest.read_sink(spark, sink, stored=stored)).withColumn("delivery", name)
+    aside = f"{sink}/_merge-{uuid.uuid4().hex}"
+    rows.select(*schemas.STREAM_COLUMNS, "delivery").repartition("delivery").write.partitionBy("delivery").parquet(aside)
+    for folder in ingest.list_loads(spark, aside):
+        _publish(spark, folder, sink, folder.rsplit("=", 1)[1])
+
+
+def _publish(spark: SparkSession, folder: str, sink: str, delivery: str) -> None:
+    """Rename a written delivery into the sink unless it is there.
+
+    When another writer publishes it in between, file systems move the folder into the
+    existing one; readers skip it there, because its name starts with an underscore.
     """
-    base = ingest.read_sink(spark, sink_path, exclude="merged")
-    rows = ingest.rows_to_load(inbox, base)
-    out = rows.withColumn("delivery", F.date_format("arrived_at", "yyyyMMdd'T'HHmmss")).select(
-        *schemas.STREAM_COLUMNS, "delivery"
-    )
-    _dynamic_overwrite(out, f"{sink_path.rstrip('/')}/merged", "delivery")
-
-
-def read_merged(spark: SparkSession, sink_path: str) -> DataFrame:
-    base = ingest.read_sink(spark, sink_path, exclude="merged")
-    merged_path = f"{sink_path.rstrip('/')}/merged"
-    if not export.path_exists(spark, merged_path):
-        return base
-    merged = spark.read.parquet(merged_path).select(schemas.STREAM_COLUMNS)
-    return base.unionByName(merged)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    source, hidden = path(folder), path(f"{folder.rsplit('/', 1)[0]}/_{uuid.uuid4().hex}")
+    target = path(f"{sink}/delivery-{delivery}")
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        return
+    if not (fs.rename(source, hidden) and fs.rename(hidden, target)) and not fs.exists(target):
+        raise OSError(f"cannot publish delivery {delivery} in {sink}")

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
 
 from clickcredit.sources import schemas
 from clickcredit.streaming import ingest, upsert
@@ -22,6 +25,10 @@ def _inbox(spark, folder, deliveries):
         spark.createDataFrame(rows, schemas.STREAM_INBOX).coalesce(1).write.parquet(f"{folder}/d{i}")
 
 
+def _store(spark, rows, path):
+    spark.createDataFrame(rows, schemas.STREAM_STORE).write.parquet(path)
+
+
 def _drain(spark, inbox_folder, sink, ckpt, metrics=None):
     stream = spark.readStream.schema(schemas.STREAM_INBOX).option("recursiveFileLookup", "true").parquet(inbox_folder)
     ingest.ingest_stream(spark, stream, sink, ckpt, metrics).awaitTermination()
@@ -37,7 +44,7 @@ def test_first_delivery_wins_and_replays_add_nothing(spark, scratch):
     ]
     inbox, sink = f"{scratch}/inbox", f"{scratch}/sink"
     _inbox(spark, inbox, deliveries)
-    ingest.seed_sink(spark, spark.createDataFrame(stored, schemas.STREAM_STORE), sink)
+    _store(spark, stored, f"{sink}/base")
     _drain(spark, inbox, sink, f"{scratch}/ckpt", f"{scratch}/metrics")
     got = sorted((r["event_id"] or "", r["event_value"], r["ingested_at"].minute) for r in ingest.read_sink(spark, sink).collect())
     assert got == sorted([("e1", None, 0), ("e2", None, 5), ("e2", None, 5), ("", None, 5), ("e3", None, 10), ("", None, 10)])
@@ -79,22 +86,84 @@ def test_latest_wins_on_read_and_upsert_matches(spark, scratch):
     table = f"{scratch}/latest"
     upsert.initialize(stream.limit(0), table, 4)
     sink = f"{scratch}/sink"
-    ingest.seed_sink(spark, stream, sink)
+    stream.select(schemas.STREAM_COLUMNS).write.parquet(f"{sink}/base")
     upsert.upsert_load(spark, sink, "base", table, 4)
     assert sorted((r["event_id"] or "", r["event_value"] or 0) for r in upsert.read_latest(spark, table).collect()) == [("", 0), ("e1", 2.0)]
 
 
-def test_merge_retry_stores_each_delivery_once(spark, scratch):
-    sink = f"{scratch}/sink"
-    stored = [("e1", T0, "u1", 1, "page_view", "s", "cpc", "c", None, T0)]
-    ingest.seed_sink(spark, spark.createDataFrame(stored, schemas.STREAM_STORE), sink)
-    # Made-up deliveries, including a stored id, a later correction and a row without an id.
-    inbox = spark.createDataFrame(
-        [_row("e1", 1, arrived=5), _row("e2", 2, arrived=5), _row(None, 3, arrived=5), _row("e2", 2, value=3.0, arrived=10)],
-        schemas.STREAM_INBOX,
-    )
-    upsert.merge_deliveries(spark, inbox, sink)
-    first = sorted((r["event_id"] or "", r["ingested_at"].minute) for r in upsert.read_merged(spark, sink).collect())
-    upsert.merge_deliveries(spark, inbox, sink)
-    again = sorted((r["event_id"] or "", r["ingested_at"].minute) for r in upsert.read_merged(spark, sink).collect())
-    assert first == again == [("", 5), ("e1", 0), ("e2", 5)]
+STORED = [("e1", T0, "u1", 1, "page_view", "s", "cpc", "c", None, T0)]
+# Made-up deliveries, including a stored id, a repeat, a later correction and rows without an id.
+DELIVERIES = [
+    [_row("e1", 1, arrived=5), _row("e2", 2, arrived=5), _row("e2", 2, arrived=5), _row(None, 3, arrived=5)],
+    [_row("e2", 2, value=3.0, arrived=10), _row("e3", 3, arrived=10), _row(None, 3, arrived=10)],
+    [_row("e3", 3, arrived=15)],
+]
+MERGED = [("", 5), ("", 10), ("e1", 0), ("e2", 5), ("e2", 5), ("e3", 10)]
+
+
+def _merge(spark, scratch, deliveries):
+    inbox = spark.createDataFrame([row for rows in deliveries for row in rows], schemas.STREAM_INBOX)
+    upsert.merge_deliveries(spark, inbox, f"{scratch}/sink", f"{scratch}/stored")
+
+
+def _merged(spark, scratch):
+    rows = ingest.read_sink(spark, f"{scratch}/sink", stored=f"{scratch}/stored").collect()
+    return sorted((r["event_id"] or "", r["ingested_at"].minute) for r in rows)
+
+
+def test_merges_one_at_a_time_together_and_again_store_the_same(spark, scratch):
+    _store(spark, STORED, f"{scratch}/one/stored")
+    _store(spark, STORED, f"{scratch}/all/stored")
+    for delivery in DELIVERIES:
+        _merge(spark, f"{scratch}/one", [delivery])
+    for _ in range(2):
+        _merge(spark, f"{scratch}/all", DELIVERIES)
+        assert _merged(spark, f"{scratch}/all") == MERGED
+    assert _merged(spark, f"{scratch}/one") == MERGED
+
+
+def test_a_merge_that_fails_before_publishing_can_be_repeated(spark, scratch, monkeypatch):
+    _store(spark, STORED, f"{scratch}/stored")
+    publish = upsert._publish
+
+    def fail_on_second(spark_, folder, sink, delivery):
+        if delivery.startswith("20260401T001"):
+            raise OSError("made-up failure")
+        publish(spark_, folder, sink, delivery)
+
+    monkeypatch.setattr(upsert, "_publish", fail_on_second)
+    with pytest.raises(OSError):
+        _merge(spark, scratch, DELIVERIES)
+    assert _merged(spark, scratch) == [("", 5), ("e1", 0), ("e2", 5), ("e2", 5)]
+    monkeypatch.undo()
+    _merge(spark, scratch, DELIVERIES)
+    assert _merged(spark, scratch) == MERGED
+
+
+def test_two_writers_of_the_same_deliveries_store_them_once(spark, scratch):
+    _store(spark, STORED, f"{scratch}/stored")
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda _: _merge(spark, scratch, DELIVERIES), range(2)))
+    assert _merged(spark, scratch) == MERGED
+
+
+def test_a_delivery_published_in_between_is_not_stored_again(spark, scratch, monkeypatch):
+    _store(spark, STORED, f"{scratch}/stored")
+    publish = upsert._publish
+
+    def after_another_writer(spark_, folder, sink, delivery):
+        monkeypatch.setattr(upsert, "_publish", publish)
+        _merge(spark, scratch, DELIVERIES)
+        publish(spark_, folder, sink, delivery)
+
+    monkeypatch.setattr(upsert, "_publish", after_another_writer)
+    _merge(spark, scratch, DELIVERIES)
+    assert _merged(spark, scratch) == MERGED
+
+
+@pytest.mark.parametrize("n", [0, 900, 100_000])
+def test_estimated_ids_are_exact_when_few_and_close_when_many(spark, n):
+    ids = spark.range(n).selectExpr("if(id = 0, '', string(id)) event_id").union(spark.sql("select string(null)"))
+    row = ingest.approx_stream_dedup_counts(ids.union(ids)).first()
+    assert row["raw_rows"] == 2 * n + 2
+    assert abs(row["distinct_event_ids"] - n) <= (0 if n < 1000 else 0.02 * n)
