@@ -507,6 +507,45 @@ def refresh_on_ingest(spark: SparkSession, root: str, out_dir: str | None = None
     return marts.read_table(spark, out, marts.ATTRIBUTION_TABLE)
 
 
+def ingest_json_events(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the second sender's JSON deliveries into the stream table and put bodies without
+    a valid event into a quarantine table; returns the final stream table."""
+    from clickcredit.streaming import json_events
+
+    S.configure(spark)
+    work = _out(spark, out_dir, "ingest-json")
+    inbox = ingest.read_inbox_stream(spark, table_path(root, "stream_json"), schema=schemas.STREAM_JSON)
+    parsed = json_events.parse(inbox)
+    bad = json_events.rejected(parsed).writeStream.option("checkpointLocation", f"{work}/quarantine-checkpoint")
+    bad.trigger(availableNow=True).start(f"{work}/quarantine", format="parquet").awaitTermination()
+    stored = table_path(root, "stream_store")
+    ingest.ingest_stream(spark, json_events.events(parsed), f"{work}/sink", f"{work}/checkpoint", stored=stored).awaitTermination()
+    return _sink(spark, root, f"{work}/sink")
+
+
+def stream_late_arrivals(spark: SparkSession, root: str, threshold_minutes: float = 30) -> DataFrame:
+    """Per delivery: events, late ones and ones stamped after their arrival."""
+    S.configure(spark)
+    return audits.stream_late_arrivals(export.read_inbox(spark, table_path(root, "stream_inbox")), threshold_minutes)
+
+
+def session_channel_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: its channels in order and whether it led to a purchase."""
+    return audits.session_channel_paths(_raw(spark, root))
+
+
+def weekly_channel_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Purchases and revenue per week and channel, read from the stored attribution table."""
+    return reports.weekly_channel_report(build_marts(spark, root, out_dir))
+
+
+def attribution_by_user_purchase_number(spark: SparkSession, root: str) -> DataFrame:
+    """Channel mix of first purchases against repeat purchases."""
+    purchases, touchpoints_ = _purchases_and_touchpoints(spark, root, numbered=True)
+    credited = A.attribute(purchases, touchpoints_, [A.DEFAULT_LOOKBACK_DAYS])
+    return reports.attribution_by_purchase_number(A.finish(credited, also=["user_purchase_number"]))
+
+
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's panels (KPIs, trend, channel table, live stream) as rows."""
     from clickcredit.plans import dashboard

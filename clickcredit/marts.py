@@ -17,9 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,21 +72,20 @@ def _on_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
     return df.join(d, on=df["purchase_date"].eqNullSafe(d["_d"]), how="left_semi")
 
 
+def _replace_dates(df: DataFrame, path: str) -> None:
+    """Write the purchase dates that `df` has rows of, leaving all others as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("purchase_date").parquet(path)
+
+
 def _write_dated(df: DataFrame, path: str, dates: list[str | None] | None) -> None:
     """Write a purchase-date partitioned table: all of it, or only the dates in `dates`.
 
     A listed date without rows is left with an empty file.
     """
-    spark = df.sparkSession
     if dates is None:
         df.repartition("purchase_date").write.mode("overwrite").partitionBy("purchase_date").parquet(path)
         return
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition("purchase_date").write.mode("overwrite").partitionBy("purchase_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _replace_dates(df.repartition("purchase_date"), path)
     filled = {r[0] for r in df.select("purchase_date").distinct().collect()}
     for date in set(dates) - filled:
         folder = f"{path}/purchase_date={'__HIVE_DEFAULT_PARTITION__' if date is None else date}"
@@ -173,14 +171,15 @@ def range_attribution(
 # --- affected users and refresh ----------------------------------------------------
 
 
-def touched_users(delta: DataFrame) -> DataFrame:
+def touched_users(delta: DataFrame, *by: str) -> DataFrame:
     """Users whose credit can change when the raw rows `delta` join or leave the export.
 
-    Touches and purchases only ever concern their own user, however late they arrive.
+    Touches and purchases only ever concern their own user, however late they arrive. With
+    columns `by`, the users touched per value of these.
     """
     name, user = F.col("event_name"), F.col("user_pseudo_id")
     counts = (name == F.lit(ev.PURCHASE_EVENT)) | ((name == F.lit(ev.PAGE_VIEW_EVENT)) & user.isNotNull())
-    return delta.where(counts).select(user.alias("_user")).distinct()
+    return delta.where(counts).select(user.alias("_user"), *by).distinct()
 
 
 def _of_users(rows: DataFrame, users: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -264,21 +263,71 @@ def incremental_build(
     """Add export shards one at a time in date order, keeping the marts equal to a full
     rebuild of the shards added so far after every step.
 
-    Each step credits only the users that the new shard touches. Progress is recorded after
-    each shard (`_progress`), so a stopped build resumes after the last completed shard.
+    The rows that each waiting shard changes are worked out in one pass, so adding a shard
+    only writes the purchase dates it changes. Progress is recorded after each shard
+    (`_progress`), and a stopped build resumes after the last completed one. The attribution
+    table is written after the daily mart: until it is, a resumed step finds the same changes.
     """
-    raw = _raw_columns(raw)
-    progress_path = f"{out_dir.rstrip('/')}/_progress"
-    done = _read_progress(spark, progress_path)
-    date = F.col("event_date")
-    for shard in sorted(r[0] for r in raw.select("event_date").where(date.isNotNull()).distinct().collect()):
-        if done is not None and shard <= done:
-            continue
-        refresh_marts(spark, raw.where(date <= F.lit(shard)), raw.where(date == F.lit(shard)), out_dir, lookback_days)
-        _write_progress(spark, progress_path, shard)
+    date, progress = F.col("event_date"), _table(out_dir, "_progress")
+    raw = _raw_columns(raw).where(date.isNotNull())
+    done = _read_progress(spark, progress)
+    waiting = raw if done is None else raw.where(date > F.lit(done))
+    shards = sorted(r[0] for r in waiting.select("event_date").distinct().collect())
+    if shards:
+        changes = _changes_by_shard(_states(raw, waiting, read_table(spark, out_dir, ATTRIBUTION_TABLE), lookback_days))
+    for shard in shards:
+        changed = f"{changes}/shard={shard}"
+        if export.path_exists(spark, changed):
+            rows = spark.read.schema(TABLE_SCHEMAS[ATTRIBUTION_TABLE]).parquet(changed)
+            _replace_dates(reports.attribution_daily(rows), _table(out_dir, DAILY_TABLE))
+            _replace_dates(rows, _table(out_dir, ATTRIBUTION_TABLE))
+        stored = read_table(spark, out_dir, ATTRIBUTION_TABLE)
+        reports.channel_summary(stored).write.mode("overwrite").parquet(_table(out_dir, CHANNEL_TABLE))
+        _write_progress(spark, progress, shard)
     return read_table(spark, out_dir, ATTRIBUTION_TABLE)
 
 
+def _states(raw: DataFrame, waiting: DataFrame, stored: DataFrame, lookback_days: float) -> DataFrame:
+    """Attribution rows with the shard `since` which they hold (empty: stored before) and the
+    shard `until` which they hold (NULL: for good).
+
+    A shard touches the users it has purchases or page views of. Their rows up to that shard
+    are credited under a key of shard and user, all shards at once. Purchases without a user
+    earn no credit, so other shards never change them.
+    """
+    touched = touched_users(waiting.where(F.col("user_pseudo_id").isNotNull()), "event_date")
+    touched = touched.select(F.col("_user").alias("user_pseudo_id"), F.col("event_date").alias("since"))
+    next_touch = F.lead("since").over(Window.partitionBy("user_pseudo_id").orderBy("since"))
+    versions = _stored(touched.withColumn("until", next_touch), "versions")
+
+    history = raw.join(versions, on="user_pseudo_id").where(F.col("event_date") <= F.col("since"))
+    history = history.withColumn("user_pseudo_id", F.concat("since", F.lit("|"), "user_pseudo_id"))
+    history = _raw_columns(history).unionByName(waiting.where(F.col("user_pseudo_id").isNull()))
+    credited = A.purchase_attribution_from_raw(history, lookback_days)
+    credited = credited.withColumn("since", F.coalesce(F.substring_index("user_pseudo_id", "|", 1), "purchase_date"))
+    for keyed in ("user_pseudo_id", "purchase_event_id"):  # both begin with the key
+        credited = credited.withColumn(keyed, F.expr(f"substring({keyed}, length(since) + 2)"))
+    credited = credited.join(versions, on=["user_pseudo_id", "since"], how="left")
+
+    first_touch = versions.groupBy("user_pseudo_id").agg(F.min("since").alias("until"))
+    before = stored.withColumn("since", F.lit("")).join(first_touch, on="user_pseudo_id", how="left")
+    return _stored(before.unionByName(credited).select(*A.ATTRIBUTION_COLUMNS, "since", "until"), "states")
+
+
+def _changes_by_shard(states: DataFrame) -> str:
+    """A folder with, per shard, all rows of the purchase dates on which the shard changes any."""
+    columns = A.ATTRIBUTION_COLUMNS
+    come = states.where(F.col("since") != F.lit("")).select(F.col("since").alias("shard"), *columns, F.lit(1).alias("_n"))
+    go = states.where(F.col("until").isNotNull()).select(F.col("until").alias("shard"), *columns, F.lit(-1).alias("_n"))
+    differing = come.union(go).groupBy("shard", *columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != F.lit(0))
+    dates = differing.select("shard", "purchase_date").distinct()
+    holds = (F.col("since") <= F.col("shard")) & (F.col("until").isNull() | (F.col("until") > F.col("shard")))
+    rows = states.join(dates, on="purchase_date").where(holds).select(*columns, "shard")
+    path = S.scratch_dir(states.sparkSession, "changes")
+    rows.repartition("shard", "purchase_date").write.partitionBy("shard").parquet(path)
+    return path
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -359,7 +408,3 @@ def read_checked_events(spark: SparkSession, path: str) -> DataFrame:
     if issues:
         raise ValueError("raw export does not match its declared schema: " + json.dumps([r.asDict() for r in issues]))
     return export.read_events(spark, path)
-
-
-def new_out_dir(spark: SparkSession, label: str) -> str:
-    return S.scratch_dir(spark, f"{label}-{uuid.uuid4().hex[:6]}")

@@ -290,6 +290,7 @@ def attribute(
             "transaction_id",
             "purchase_revenue",
             "total_item_quantity",
+            "user_purchase_number",
         ).alias("_pay"),
     )
     p = p.withColumn("_probe", F.explode(_probe_kinds(F.lit(True), F.col("_uk").isNotNull(), lookbacks)))
@@ -304,8 +305,9 @@ def attribute(
     return _credit(x.repartition("_uk", "_b"), lookbacks, shuffle=False)
 
 
-def finish(credited: DataFrame, index: int = 0) -> DataFrame:
-    """The eighteen attribution columns for one lookback, sentinels filled in.
+def finish(credited: DataFrame, index: int = 0, also: Sequence[str] = ()) -> DataFrame:
+    """The eighteen attribution columns for one lookback, sentinels filled in, and those
+    that `also` names of the purchase.
 
     Without a winner the channel is 'unattributed', the time NULL and source, medium and
     campaign '(unattributed)'; each is defaulted on its own, so an attributed row may show
@@ -322,7 +324,7 @@ def finish(credited: DataFrame, index: int = 0) -> DataFrame:
             F.coalesce(w["channel"], F.lit(E.UNATTRIBUTED_CHANNEL)).alias(f"{model}_channel"),
             F.timestamp_micros(w["t"]).alias(f"{model}_timestamp"),
         ]
-    return credited.select(out)
+    return credited.select(*out, *[F.col(f"_pay.{c}").alias(c) for c in also])
 
 
 def purchase_attribution_from_raw(

@@ -174,6 +174,26 @@ def eligible_pair_counts(credited: DataFrame) -> DataFrame:
     return totals.crossJoin(busiest)
 
 
+def session_channel_paths(raw: DataFrame) -> DataFrame:
+    """Per session: the channels of its touchpoints in time order, its purchases and whether
+    it had any.
+
+    Runs of one channel collapse before a session's touchpoints are gathered, so a path is
+    as long as its channel changes, not its page views.
+    """
+    order = ["event_timestamp", "event_bundle_sequence_id", "channel"]
+    touches = ev.touchpoints(ev.candidate_touchpoints(ev.stage_events(raw)), order=order)
+    bought = F.col("event_name") == F.lit(ev.PURCHASE_EVENT)
+    events = raw.select("user_pseudo_id", E.session_id().alias("ga_session_id"), bought.alias("bought"))
+    steps = touches.select("user_pseudo_id", "ga_session_id", F.struct(*order).alias("step"))
+    rows = events.where(F.col("ga_session_id").isNotNull()).unionByName(steps, allowMissingColumns=True)
+    sessions = rows.groupBy("user_pseudo_id", "ga_session_id").agg(
+        F.transform(F.sort_array(F.collect_list("step")), lambda step: step["channel"]).alias("channels"),
+        F.count_if("bought").alias("purchases"),
+    )
+    return sessions.withColumn("converted", F.col("purchases") > F.lit(0))
+
+
 def source_freshness(raw: DataFrame, as_of: dt.datetime, max_lag_hours: float = 24) -> DataFrame:
     """Age of the newest raw event at `as_of` (UTC) and a stale flag."""
     newest = raw.agg(F.max("event_timestamp").alias("us"), F.max("event_date").alias("newest_event_date"))
@@ -206,6 +226,17 @@ def stream_lag(stream: DataFrame, as_of: dt.datetime, max_lag_minutes: float = 3
     return newest.select("newest_ingested_at", lag.alias("lag_seconds"), (lag > F.lit(int(max_lag_minutes * 60))).alias("stale"))
 
 
+def stream_late_arrivals(inbox: DataFrame, threshold_minutes: float = 30) -> DataFrame:
+    """Per delivery: its events, those older than the threshold when it arrived, and those
+    stamped after its arrival (a device clock running ahead)."""
+    age = F.unix_micros("arrived_at") - F.unix_micros("event_timestamp")
+    return inbox.groupBy("arrived_at").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(age > F.lit(round(threshold_minutes * 60_000_000))).alias("late_events"),
+        F.count_if(age < F.lit(0)).alias("ahead_events"),
+    )
+
+
 def _epoch_micros(moment: dt.datetime) -> int:
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=dt.timezone.utc)

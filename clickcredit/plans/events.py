@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,7 +173,9 @@ def candidate_touchpoints(staged: DataFrame, rules=E.CHANNEL_RULES) -> DataFrame
 CANDIDATE_ORDER = ["event_timestamp", "event_bundle_sequence_id", "source", "medium", "campaign", "event_date"]
 
 
-def touchpoints(candidates: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def touchpoints(
+    candidates: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order: Sequence[str] = CANDIDATE_ORDER
+) -> DataFrame:
     """Collapse each same-channel run of candidates within a session to its first row.
 
     A candidate is kept when it is the first of its (user, session), NULL users forming
@@ -181,7 +185,7 @@ def touchpoints(candidates: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     """
     c = _user_key(candidates).withColumn("_b", E.time_bucket(E.micros("event_timestamp"), bucket_seconds * 1_000_000))
     marked = timeline.mark_run_starts(
-        c, keys=["_uk", "_un", "ga_session_id"], bucket="_b", order=CANDIDATE_ORDER, value="channel", flag="_start"
+        c, keys=["_uk", "_un", "ga_session_id"], bucket="_b", order=order, value="channel", flag="_start"
     )
     return marked.where(F.col("_start")).select(
         E.event_key("user_pseudo_id", "event_timestamp", "event_bundle_sequence_id").alias("touchpoint_id"),

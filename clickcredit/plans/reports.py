@@ -314,3 +314,40 @@ def time_to_purchase(attribution: DataFrame) -> DataFrame:
         F.count_if(F.col("h") <= F.lit(7 * 24.0)).alias("within_7_days"),
         F.count_if(F.col("h") <= F.lit(14 * 24.0)).alias("within_14_days"),
     )
+
+
+def _channel_credit(attribution: DataFrame, by: str) -> DataFrame:
+    """Purchases and revenue per `by` and channel under both models, 'unattributed' included."""
+    roles = [F.struct(F.lit(m).alias("model"), F.col(f"{m}_channel").alias("channel")) for m in ("first_click", "last_click")]
+    rows = attribution.select(by, _revenue().alias("revenue"), F.inline(F.array(*roles)))
+    is_first, revenue = F.col("model") == F.lit("first_click"), F.col("revenue")
+    return rows.groupBy(by, "channel").agg(
+        F.count_if(is_first).alias("first_click_purchases"),
+        _sum_if(is_first, revenue).alias("first_click_revenue"),
+        F.count_if(~is_first).alias("last_click_purchases"),
+        _sum_if(~is_first, revenue).alias("last_click_revenue"),
+    )
+
+
+def weekly_channel_report(attribution: DataFrame) -> DataFrame:
+    """Both models' purchases and revenue per channel and week, weeks starting on Monday."""
+    week = F.date_trunc("week", F.to_date("purchase_date", "yyyyMMdd")).cast("date")
+    return _channel_credit(attribution.withColumn("week_start", week), "week_start")
+
+
+def attribution_by_purchase_number(attribution: DataFrame) -> DataFrame:
+    """Channel mix of users' first purchases and of their repeat purchases.
+
+    Takes attribution rows with `user_purchase_number`; shares are percentages of all
+    purchases of the kind.
+    """
+    kind = F.when(F.col("user_purchase_number") == F.lit(1), F.lit("first")).otherwise(F.lit("repeat"))
+    mix = _channel_credit(attribution.withColumn("purchase_kind", kind), "purchase_kind")
+    whole = Window.partitionBy("purchase_kind")
+
+    def share(model: str) -> Column:
+        count = F.col(f"{model}_purchases")
+        return (F.lit(100.0) * count / F.sum(count).over(whole)).alias(f"{model}_share")
+
+    first, last = (["first_click_purchases", "first_click_revenue"], ["last_click_purchases", "last_click_revenue"])
+    return mix.select("purchase_kind", "channel", *first, share("first_click"), *last, share("last_click"))

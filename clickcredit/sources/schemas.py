@@ -103,6 +103,8 @@ STREAM_EVENT_FIELDS = [
 STREAM_STORE = T.StructType(STREAM_EVENT_FIELDS + [T.StructField("ingested_at", T.TimestampType())])
 
 # Deliveries waiting to be loaded: incoming columns plus the delivery's arrival time.
+STREAM_JSON = T.StructType([T.StructField("arrived_at", T.TimestampType()), T.StructField("body", T.StringType())])
+
 STREAM_INBOX = T.StructType(STREAM_EVENT_FIELDS + [T.StructField("arrived_at", T.TimestampType())])
 
 STREAM_COLUMNS = [f.name for f in STREAM_STORE.fields]

@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickcredit.functions import expressions as E
@@ -153,13 +154,15 @@ def load_batch(
         loaded.unpersist()
 
 
-def read_inbox_stream(spark: SparkSession, inbox_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The inbox as a streaming source with the declared schema.
+def read_inbox_stream(
+    spark: SparkSession, inbox_path: str, max_files_per_trigger: int | None = None, schema: T.StructType = schemas.STREAM_INBOX
+) -> DataFrame:
+    """The inbox as a streaming source with its declared schema.
 
     `inbox_path` is a folder that deliveries land in, or one file; for a file the source
     watches its folder for that file name only.
     """
-    reader = spark.readStream.schema(schemas.STREAM_INBOX)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm

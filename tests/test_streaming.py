@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from clickcredit import jobs
 from clickcredit.sources import schemas
 from clickcredit.streaming import ingest, upsert
 
@@ -167,3 +168,28 @@ def test_estimated_ids_are_exact_when_few_and_close_when_many(spark, n):
     row = ingest.approx_stream_dedup_counts(ids.union(ids)).first()
     assert row["raw_rows"] == 2 * n + 2
     assert abs(row["distinct_event_ids"] - n) <= (0 if n < 1000 else 0.02 * n)
+
+
+# Made-up bodies: valid ones first, then ones that hold no valid event.
+BODIES = [
+    '{"event_id": "j1", "event_timestamp": "2026-04-01T02:00:00+02:00", "event_value": 3, "ga_session_id": 7, "odd": [1]}',
+    '{"event_timestamp":"2026-04-01T00:00:00.5Z","event_id":"\\u00e9","event_value":1.5,"source":null}',
+    None, "", "[]", "3", '{"event_id": "j2"', '{"event_id": "j2"}', '{"event_timestamp": null}',
+    '{"event_timestamp": "2026-04-01T00:00:00"}', '{"event_timestamp": "2026-02-31T00:00:00Z"}', '{"event_timestamp": 1775000000}',
+    '{"event_timestamp": "2026-04-01T00:00:00Z", "event_value": "3"}', '{"event_timestamp": "2026-04-01T00:00:00Z", "ga_session_id": 7.5}',
+    '{"event_timestamp": "2026-04-01T00:00:00Z", "source": 3}', '{"event_timestamp": "2026-04-01T00:00:00Z"} {',
+    '{"event_timestamp": "2026-04-01T00:00:00Z"}} {', '{"event_timestamp": "2026-04-01T00:00:00Z"}] [', '{"event_timestamp": "2026-04-01T00:00:00Z"}, 3',
+]
+
+
+def test_json_bodies_load_or_are_set_aside(spark, scratch):
+    _store(spark, STORED, f"{scratch}/stream_store.parquet")
+    spark.createDataFrame([(T0, body) for body in BODIES], schemas.STREAM_JSON).write.parquet(f"{scratch}/stream_json.parquet")
+    for _ in range(2):  # the second run resumes and finds nothing new
+        out = jobs.ingest_json_events(spark, scratch, f"{scratch}/out")
+        rows = {r["event_id"]: r for r in out.collect()}
+        assert out.count() == 3 and set(rows) == {"e1", "j1", "\u00e9"}
+        aside = [r["body"] for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()]
+        assert sorted(aside, key=str) == sorted(BODIES[2:], key=str)
+    assert (rows["j1"]["event_timestamp"], rows["j1"]["event_value"], rows["j1"]["ga_session_id"], rows["j1"]["source"]) == (T0, 3.0, 7, None)
+    assert rows["\u00e9"]["event_timestamp"] == T0 + dt.timedelta(milliseconds=500)
