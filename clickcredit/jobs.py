@@ -349,7 +349,7 @@ def build_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> D
 
 
 def range_attribution(spark: SparkSession, root: str, start_date: str = "20260401", end_date: str = "20260430") -> DataFrame:
-    """Attribution of purchases dated in a range, reading a bounded range of shards."""
+    """Attribution of purchases dated in a range, crediting their users alone."""
     from clickcredit import marts
 
     S.configure(spark)

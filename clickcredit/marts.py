@@ -15,7 +15,6 @@ lookback after that. Those purchases' dates are the affected dates.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,8 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickcredit import session as S
-from clickcredit.functions import expressions as E
-from clickcredit.operators import timeline
 from clickcredit.plans import attribution as A
 from clickcredit.plans import events as ev
 from clickcredit.plans import reports
@@ -32,11 +29,6 @@ from clickcredit.sources import export, schemas
 
 ATTRIBUTION_TABLE, DAILY_TABLE, CHANNEL_TABLE = "purchase_attribution", "attribution_daily", "channel_summary"
 
-# Late uploads carry a timestamp up to three days before their shard date, and shard dates
-# are in the property's zone (UTC-5); reads of a date range are widened by this much.
-LATE_UPLOAD_DAYS = 3
-ZONE_SLACK_DAYS = 1
-
 
 def _table(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
@@ -114,58 +106,25 @@ def build_marts(raw: DataFrame, out_dir: str, lookback_days: float = A.DEFAULT_L
     return write_marts(A.purchase_attribution_from_raw(raw, lookback_days), out_dir)
 
 
-# --- bounded reads -----------------------------------------------------------------
-
-
-def _date_text(days_since_epoch: int) -> str:
-    return (dt.date(1970, 1, 1) + dt.timedelta(days=days_since_epoch)).strftime("%Y%m%d")
-
-
-def shard_window(start_date: str, end_date: str, lookback_days: float) -> tuple[str, str]:
-    """Shards that can hold the purchases of [start, end] and every touch they can earn.
-
-    Purchases come from the range's own shards; their touches lie up to the lookback (plus
-    late-upload and zone slack) before, and a touch can sit in a shard up to the late-upload
-    delay after its own date.
-    """
-    back = int(lookback_days) + 1 + LATE_UPLOAD_DAYS + 2 * ZONE_SLACK_DAYS
-    return export.shift_date_text(start_date, -back), export.shift_date_text(end_date, LATE_UPLOAD_DAYS + ZONE_SLACK_DAYS)
-
-
-def _session_start_floor(slice_raw: DataFrame) -> str | None:
-    """The earliest shard date that can hold candidates of sessions seen in a slice.
-
-    Session ids are the epoch second of the session's start; the run collapse needs the
-    whole session, so the read reaches back to the shard of the earliest session start.
-    Only this one date (a single scalar) is brought to the driver.
-    """
-    sid = E.session_id()
-    first = slice_raw.where(F.col("event_name") == F.lit(ev.PAGE_VIEW_EVENT)).agg(F.min(sid).alias("s")).first()["s"]
-    if first is None:
-        return None
-    return _date_text(int(first) // 86_400 - LATE_UPLOAD_DAYS - ZONE_SLACK_DAYS)
-
-
-def read_for_dates(
-    spark: SparkSession, path: str, start_date: str, end_date: str, lookback_days: float, schema=schemas.ATTRIBUTION_EVENTS
-) -> DataFrame:
-    """A bounded slice of the export sufficient to attribute purchases dated in [start, end]."""
-    lo, hi = shard_window(start_date, end_date, lookback_days)
-    slice_raw = export.read_event_range(spark, path, lo, hi, schema)
-    floor = _session_start_floor(slice_raw)
-    if floor is not None and floor < lo:
-        slice_raw = export.read_event_range(spark, path, floor, hi, schema)
-    return slice_raw
+# --- date ranges -------------------------------------------------------------------
 
 
 def range_attribution(
     spark: SparkSession, path: str, start_date: str, end_date: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS
 ) -> DataFrame:
-    """Attribution rows of purchases dated in [start, end], reading a bounded shard range."""
-    raw = read_for_dates(spark, path, start_date, end_date, lookback_days)
-    attribution = A.purchase_attribution_from_raw(raw, lookback_days)
-    date = F.col("purchase_date")
-    return attribution.where((date >= F.lit(start_date)) & (date <= F.lit(end_date)))
+    """Attribution rows of purchases dated in [start, end].
+
+    Only their users are credited, from the shards that hold events up to the last of these
+    purchases. There is no earliest shard: a session's first touches may be of any age, and
+    rows may be uploaded at any delay.
+    """
+    name, date, time = F.col("event_name"), F.col("event_date"), F.col("event_timestamp")
+    bought = export.read_event_range(spark, path, start_date, end_date, schemas.ATTRIBUTION_EVENTS)
+    bought = bought.where(name == F.lit(ev.PURCHASE_EVENT))
+    latest = bought.agg(F.max("event_timestamp")).first()[0]
+    views = export.read_events(spark, path, schemas.ATTRIBUTION_EVENTS)
+    views = views.where((name == F.lit(ev.PAGE_VIEW_EVENT)) & (time <= F.lit(latest).cast("long")))
+    return A.purchase_attribution_from_raw(bought.unionByName(_of_users(views, touched_users(bought))), lookback_days)
 
 
 # --- affected users and refresh ----------------------------------------------------

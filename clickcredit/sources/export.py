@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,12 +36,6 @@ def read_event_range(
     return read_events(spark, path, schema).where((date >= F.lit(start_date)) & (date <= F.lit(end_date)))
 
 
-def shift_date_text(date_text: str, days: int) -> str:
-    """A `YYYYMMDD` date text moved by a number of days."""
-    day = dt.datetime.strptime(date_text, "%Y%m%d").date() + dt.timedelta(days=days)
-    return day.strftime("%Y%m%d")
-
-
 def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
     """The append-only stream table; a sink that does not exist yet reads as empty."""
     if not path_exists(spark, path):

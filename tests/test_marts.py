@@ -79,3 +79,16 @@ def test_a_job_sees_shards_added_since_its_last_run(spark, scratch):
         raw_frame(spark, [purchase(BASE_US + day * DAY_US, user="a", txn=str(day))]).write.mode("append").parquet(f"{scratch}/web_events.parquet")
         assert jobs.purchase_attribution(spark, scratch).count() == day + 1
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_a_range_credits_touches_uploaded_late_and_sessions_begun_long_before(spark, scratch):
+    bought = purchase(BASE_US + 40 * DAY_US, txn="A")
+    late = touch(BASE_US + 39 * DAY_US, "organic", session=2)
+    late = (date_of(BASE_US + 60 * DAY_US), *late[1:])
+    # The paid view after it continues a run that began 39 days earlier, so it is no touchpoint.
+    rows = [touch(BASE_US, "cpc"), touch(BASE_US + 39 * DAY_US + HOUR_US, "cpc"), late, bought, purchase(BASE_US, txn="B")]
+    path, day = f"{scratch}/web_events.parquet", date_of(BASE_US + 40 * DAY_US)
+    raw_frame(spark, rows).write.parquet(path)
+    (row,) = marts.range_attribution(spark, path, day, day).collect()
+    assert (row["transaction_id"], row["first_click_channel"], row["last_click_channel"]) == ("A", "organic_search", "organic_search")
+    assert marts.range_attribution(spark, path, "20200101", "20200102").count() == 0
