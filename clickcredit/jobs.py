@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickcredit import session as S
 from clickcredit.plans import attribution as A
-from clickcredit.plans import audits, quality, reports
+from clickcredit.plans import audits, journeys, quality, reports
 from clickcredit.plans import events as ev
 from clickcredit.sources import export, schemas
 from clickcredit.streaming import ingest
@@ -161,6 +161,17 @@ def eligible_pair_counts(spark: SparkSession, root: str, lookback_days: float =
     return audits.eligible_pair_counts(credited)
 
 
+def multi_touch_attribution(spark: SparkSession, root: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Purchases and revenue per channel, shared among all touches under three models."""
+    purchases, candidates = ev.purchases_and_candidates(_raw(spark, root))
+    return journeys.multi_touch_attribution(purchases, ev.touchpoints(candidates, order=journeys.BY_CHANNEL), lookback_days)
+
+
+def channel_removal_effect(spark: SparkSession, root: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Share of conversions that would be lost without each channel, from all journeys."""
+    return journeys.channel_removal_effect(*ev.purchases_and_candidates(_raw(spark, root)), lookback_days)
+
+
 # --- reports -----------------------------------------------------------------------
 
 
@@ -391,6 +402,23 @@ def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
     return marts.schema_drift(spark, table_path(root, "web_events"))
 
 
+def sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """Define the four named views for SQL users, and list their columns and sizes."""
+    from clickcredit.plans import views
+
+    S.configure(spark)
+    views.register_views(spark, table_path(root, "web_events"), table_path(root, "stream_store"))
+    return views.catalogue(spark)
+
+
+def publish_tested_attribution(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the attribution table from rows that pass the declared tests; the others go to
+    a quarantine table."""
+    from clickcredit import publish
+
+    return publish.publish_tested_attribution(_raw(spark, root), _tests(spark, root), _out(spark, out_dir, "published"))
+
+
 # --- ingestion ---------------------------------------------------------------------
 
 

@@ -77,7 +77,7 @@ def asof_extremes(
     latest_before: Mapping[str, Column | str],
     earliest_from: Mapping[str, Column | str],
     shuffle: bool = True,
-    count_before: Mapping[str, Column | str] | None = None,
+    sum_before: Mapping[str, Column | str] | None = None,
 ) -> DataFrame:
     """For every row, pick points of the same group by time, across all buckets.
 
@@ -85,9 +85,9 @@ def asof_extremes(
     output column `name` is the greatest such struct among rows with `time` strictly below
     this row's time. `earliest_from[name]` likewise gives the least struct among rows with
     `time` at or above this row's. Structs lead with the point's time and then its
-    tie-breaks, so greatest/least mean latest/earliest. `count_before[name]` counts the
-    rows where the given column is not NULL with `time` strictly below this row's. `time`
-    must be a long.
+    tie-breaks, so greatest/least mean latest/earliest. `sum_before[name]` adds up
+    the given column over rows with `time` strictly below this row's, NULL counting as 0.
+    `time` must be a long.
 
     Within a bucket a running max (ascending) and running min (descending) give the answer
     in one sorted pass each, with O(1) work per row; the per-bucket summary supplies the
@@ -97,18 +97,18 @@ def asof_extremes(
     x = df.repartition(*part) if shuffle else df
     latest = {n: (F.col(c) if isinstance(c, str) else c) for n, c in latest_before.items()}
     earliest = {n: (F.col(c) if isinstance(c, str) else c) for n, c in earliest_from.items()}
-    counted = {n: (F.col(c) if isinstance(c, str) else c) for n, c in (count_before or {}).items()}
+    summed = {n: (F.col(c) if isinstance(c, str) else c) for n, c in (sum_before or {}).items()}
     x = x.select(
         "*",
         *[c.alias(f"_ap_{n}") for n, c in latest.items()],
         *[c.alias(f"_ep_{n}") for n, c in earliest.items()],
-        *[c.alias(f"_cp_{n}") for n, c in counted.items()],
+        *[c.alias(f"_cp_{n}") for n, c in summed.items()],
     )
 
     summary = x.groupBy(*part).agg(
         *[F.max(f"_ap_{n}").alias(f"_as_{n}") for n in latest],
         *[F.min(f"_ep_{n}").alias(f"_es_{n}") for n in earliest],
-        *[F.count(f"_cp_{n}").alias(f"_cs_{n}") for n in counted],
+        *[F.sum(f"_cp_{n}").alias(f"_cs_{n}") for n in summed],
     )
     w_before = Window.partitionBy(*keys).orderBy(F.col(bucket)).rowsBetween(Window.unboundedPreceding, -1)
     w_after = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -116,7 +116,7 @@ def asof_extremes(
         *part,
         *[F.max(f"_as_{n}").over(w_before).alias(f"_ac_{n}") for n in latest],
         *[F.min(f"_es_{n}").over(w_after).alias(f"_ec_{n}") for n in earliest],
-        *[F.coalesce(F.sum(f"_cs_{n}").over(w_before), F.lit(0)).alias(f"_cc_{n}") for n in counted],
+        *[F.coalesce(F.sum(f"_cs_{n}").over(w_before), F.lit(0)).alias(f"_cc_{n}") for n in summed],
     )
 
     w_asc = Window.partitionBy(*part).orderBy(F.col(time)).rangeBetween(Window.unboundedPreceding, -1)
@@ -125,18 +125,33 @@ def asof_extremes(
         "*",
         *[F.max(f"_ap_{n}").over(w_asc).alias(f"_al_{n}") for n in latest],
         *[F.min(f"_ep_{n}").over(w_desc).alias(f"_el_{n}") for n in earliest],
-        *[F.count(f"_cp_{n}").over(w_asc).alias(f"_cl_{n}") for n in counted],
+        *[F.sum(f"_cp_{n}").over(w_asc).alias(f"_cl_{n}") for n in summed],
     )
     joined = x.join(context, on=part, how="left")
     out = joined.select(
         *[c for c in df.columns],
         *[F.coalesce(f"_al_{n}", f"_ac_{n}").alias(n) for n in latest],
         *[F.coalesce(f"_el_{n}", f"_ec_{n}").alias(n) for n in earliest],
-        *[(F.col(f"_cl_{n}") + F.coalesce(f"_cc_{n}", F.lit(0))).alias(n) for n in counted],
+        *[(F.coalesce(f"_cl_{n}", F.lit(0)) + F.coalesce(f"_cc_{n}", F.lit(0))).alias(n) for n in summed],
     )
     return out
 
 
+def previous_row(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add the `order` columns of the row before each row in its group, as the struct `name`.
+
+    It is NULL for the first row of a group.
+    """
+    part = _part(keys, bucket)
+    x = df.repartition(*part).withColumn("_pr_row", F.struct(*order))
+    latest = x.groupBy(*part).agg(F.max("_pr_row").alias("_pr_latest"))
+    w_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = latest.select(*part, F.max("_pr_latest").over(w_before).alias("_pr_earlier"))
+    inside = F.lag("_pr_row").over(Window.partitionBy(*part).orderBy("_pr_row"))
+    joined = x.withColumn("_pr_inside", inside).join(earlier, on=part, how="left")
+    return joined.withColumn(name, F.coalesce("_pr_inside", "_pr_earlier")).drop("_pr_row", "_pr_inside", "_pr_earlier")
+
+
 def bucketed_row_number(
     df: DataFrame,
     keys: Sequence[str],

@@ -112,7 +112,7 @@ def _credit(x: DataFrame, lookbacks: Sequence[int], shuffle: bool, count_pairs:
         latest_before={"_la": "_tp", "_ln": "_nd"},
         earliest_from={"_ef": "_tp"},
         shuffle=shuffle,
-        count_before={"_cb": "_tp"} if count_pairs else None,
+        sum_before={"_cb": F.when(F.col("_tp").isNotNull(), 1)} if count_pairs else None,
     )
     markers = picked.where(F.col("_kind") >= F.lit(_KIND_PURCHASE))
     cols = []

@@ -53,7 +53,7 @@ def test_asof_extremes_match_brute_force(spark):
     rows = _rows(3)
     df = spark.createDataFrame(rows, SCHEMA).withColumn("b", F.floor(F.col("t") / 71).cast("long"))
     pt = F.when(F.col("point"), F.struct("t", "seq", "id"))
-    got = timeline.asof_extremes(df, ["key"], "b", "t", {"latest": pt}, {"earliest": pt}, count_before={"n": pt})
+    got = timeline.asof_extremes(df, ["key"], "b", "t", {"latest": pt}, {"earliest": pt}, sum_before={"n": F.when(pt.isNotNull(), 1)})
     res = {r["id"]: r for r in got.collect()}
 
     def key(p):
