@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcredit.llm.text_classifier import MAX_ROWS, score, train
+from clickcredit.llm.text_classifier import MAX_ROWS, labelled_texts, score, train
 
 THRESHOLD = 0.3
 FOLDS = 5
@@ -22,8 +22,8 @@ def quality_weights(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS
     A doc_id that is labelled twice counts with each of its labels; null ids and labels are
     left out.
     """
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return train(docs.select("doc_id", "text").join(known, "doc_id"), ["quality"], max_rows)
+    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality").dropna()
+    return train(labelled_texts(docs, known, max_rows), ["quality"], max_rows)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

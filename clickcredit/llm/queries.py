@@ -19,6 +19,7 @@ from clickcredit.llm.line_dedup import drop_shared_lines
 from clickcredit.llm.mixing import mixing_rates
 from clickcredit.llm.quality import score_quality
 from clickcredit.llm.secrets import BASE, KINDS, find_secrets, joined_spans
+from clickcredit.llm.text_classifier import labelled_texts
 from clickcredit.llm.token_files import read_token_files, write_token_files
 from clickcredit.session import scratch_dir
 
@@ -55,10 +56,10 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domain_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled texts with their domain: toxic, junk (of low quality) or clean."""
+    """A bounded sample of labelled texts with their domain: toxic, junk (of low quality) or clean."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").otherwise("clean")
     labels = table(spark, folder, "labels").dropna().select("doc_id", domain.alias("domain"))
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+    return labelled_texts(table(spark, folder, "documents"), labels)
 
 
 def mix_domains(spark: SparkSession, folder: str) -> DataFrame:

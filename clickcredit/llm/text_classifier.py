@@ -59,6 +59,16 @@ def slots(text: str | None) -> np.ndarray:
     return np.unique(features).astype(np.int32)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """The texts of labelled documents, with the other columns of `labels`.
+
+    Beyond `max_rows`, labels are chosen by a hash of doc_id before they meet the documents,
+    so they are few enough to broadcast and no text is shuffled.
+    """
+    chosen = labels.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+
+
 def train(labelled: DataFrame, labels: list[str], max_rows: int = MAX_ROWS) -> np.ndarray:
     """Weights (a row per label column) from (text, labels...), each label being 0 or 1.
 

@@ -18,6 +18,7 @@ from clickcredit.llm.mixing import mix, mixing_rates
 from clickcredit.llm.quality import keep_good, score_quality
 from clickcredit.llm.queries import scan_secrets
 from clickcredit.llm.secrets import KINDS, find_secrets, joined_spans
+from clickcredit.llm.text_classifier import labelled_texts
 from clickcredit.llm.token_files import pack, read_token_files, unpack, write_token_files
 from clickcredit.llm.url_lists import judge_captures
 
@@ -165,3 +166,12 @@ def test_secret_counts_by_kind(spark, scratch):
     got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex, r.base_sha256) for r in scan_secrets(spark, scratch).collect()}
     assert got[1] == (1, 1, 2, hashlib.sha256(_base_spans(text).encode()).hexdigest())
     assert got[2] == (0, 0, 0, hashlib.sha256(b"").hexdigest())
+
+
+def test_labels_are_chosen_before_they_meet_the_texts(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(50)] + [(None, "no id"), (3, "text 3")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)] + [(None, 1)], "doc_id long, quality int")
+    every = labelled_texts(docs, labels)
+    assert sorted(map(tuple, every.collect())) == sorted([(f"text {k}", k % 2) for k in range(40)] + [("text 3", 1)])
+    few = labelled_texts(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), labels.dropna(), 10)
+    assert few.count() == 10 and set(map(tuple, few.collect())) <= set(map(tuple, every.collect()))
