@@ -2,11 +2,10 @@
 
 Word n-grams of the items are seeds. A document's n-grams pass a fixed-size bit map of all
 seeds first, and those that pass join the seeds, so the cost of a document does not depend
-on the number of items. Only an item's rarer n-grams count as seeds, by their frequency over
-all documents and measured against the item's own median, so that a stock phrase brings no
-candidates but a passage that thousands of documents quote still does. Each candidate is
-aligned with its item word by word (Smith-Waterman), which tolerates changed, missing and
-added words.
+on the number of items. Every seed counts, however many documents hold it, as a common one can
+be all that an edited copy has left. Most candidates that a stock phrase brings hold too few
+of the item's words for a match, and go at once. The others are aligned with their item word
+by word (Smith-Waterman), which tolerates changed, missing and added words.
 """
 
 from __future__ import annotations
@@ -25,8 +24,6 @@ NGRAM = 3
 MIN_SCORE = 0.5
 #: An alignment must be worth so many matched words, or the whole item.
 MIN_WORDS = 8
-#: Seeds are the n-grams of an item up to so many times its median document frequency.
-COMMON = 4
 MAP_BITS = 24
 #: What a changed, missing or added word costs; a matched one brings 1.
 PENALTY = 0.5
@@ -75,18 +72,18 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_
         .checkpoint()
     )
     held = passages.select("passage", F.explode("grams").alias("gram"))
-    frequent = seeds.join(held.groupBy("gram").agg(F.count("*").alias("docs")), "gram")
-    usual = frequent.groupBy("item_id").agg(F.percentile("docs", F.lit(0.5)).alias("usual"))
-    rare = frequent.join(usual, "item_id").where(F.col("docs") <= COMMON * F.col("usual")).select("gram", "item_id")
-    pairs = held.join(rare, "gram").select("passage", "item_id").distinct()
+    pairs = held.join(seeds, "gram").select("passage", "item_id").distinct()
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for words, item in zip(batch["words"], batch["item"]):
-                item = np.frombuffer(item, np.uint64)
-                score, end = alignment(np.frombuffer(words, np.uint64), item)
-                found.append((score, end, score >= min(1.0, max(min_score, MIN_WORDS / len(item)))))
+                words, item = np.frombuffer(words, np.uint64), np.frombuffer(item, np.uint64)
+                least = min(1.0, max(min_score, MIN_WORDS / len(item)))
+                # An alignment is worth at most the item's words that the passage holds.
+                possible = np.isin(item, words).sum() / len(item) >= least
+                score, end = alignment(words, item) if possible else (0.0, 0)
+                found.append((score, end, score >= least))
             scores, ends, enough = map(np.array, zip(*found)) if found else ([], [], np.zeros(0, bool))
             out = batch[["doc_id", "text_key", "item_id"]].assign(score=scores, last_word=batch["first"] + ends)
             yield out[enough]

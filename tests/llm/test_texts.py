@@ -127,6 +127,14 @@ def test_edited_passages_are_found_and_clean_documents_stay(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == 0 and benchmark_matches(docs.limit(0), items).count() == 0
 
 
+def test_edited_copies_are_found_however_many_documents_share_them(spark):
+    item = _prose(7, 40)
+    edited = " ".join("other" if k % 5 == 4 else x for k, x in enumerate(item.split()))
+    docs = spark.createDataFrame([(0, item, "s")] + [(k, f"{_prose(k, 30)} {edited}", "s") for k in range(1, 11)], DOCS)
+    found = benchmark_matches(docs, spark.createDataFrame([(70, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == list(range(11))
+
+
 def _labelled(spark):
     texts = [_prose(k, 40) if k % 3 else " ".join(x + "***" for x in _prose(k, 40).split()) for k in range(300)]
     docs = spark.createDataFrame([(k, x, "s") for k, x in enumerate(texts)] + [(None, None, "s"), (900, "", "s")], DOCS)
