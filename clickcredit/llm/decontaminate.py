@@ -24,6 +24,8 @@ NGRAM = 3
 MIN_SCORE = 0.5
 #: An alignment must be worth so many matched words, or the whole item.
 MIN_WORDS = 8
+#: One worth so many matched words is a match, however small a share of a long item it is.
+EXCERPT = 20
 MAP_BITS = 24
 #: What a changed, missing or added word costs; a matched one brings 1.
 PENALTY = 0.5
@@ -42,9 +44,11 @@ def alignment(passage: np.ndarray, item: np.ndarray) -> tuple[float, int]:
     return best / len(item), end
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, excerpt: int = EXCERPT) -> DataFrame:
     """One row per document and item found in it: doc_id, text_key, item_id, score, last_word.
 
+    An item is found where an alignment's score reaches `min_score`, or where it is worth
+    `excerpt` matched words, which of a long item can be a smaller share.
     `score` is 1 for a whole copy, whatever its case, punctuation and line breaks. `last_word`
     counts the document's words up to the end of the best alignment. `text_key` is xxhash64
     of the text. Items of fewer than NGRAM words are too short to be recognised and match
@@ -79,7 +83,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_
             found = []
             for words, item in zip(batch["words"], batch["item"]):
                 words, item = np.frombuffer(words, np.uint64), np.frombuffer(item, np.uint64)
-                least = min(1.0, max(min_score, MIN_WORDS / len(item)))
+                least = min(1.0, max(min_score, MIN_WORDS / len(item)), excerpt / len(item))
                 # An alignment is worth at most the item's words that the passage holds.
                 possible = np.isin(item, words).sum() / len(item) >= least
                 score, end = alignment(words, item) if possible else (0.0, 0)
@@ -98,9 +102,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, excerpt: int = EXCERPT) -> DataFrame:
     """The documents, with all columns, that hold no passage of an item."""
-    found = benchmark_matches(docs, items, min_score).select("doc_id", "text_key").distinct()
+    found = benchmark_matches(docs, items, min_score, excerpt).select("doc_id", "text_key").distinct()
     same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_key"])
     return docs.join(found, same, "left_anti")
 

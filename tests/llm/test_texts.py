@@ -135,6 +135,14 @@ def test_edited_copies_are_found_however_many_documents_share_them(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(11))
 
 
+def test_long_excerpts_of_longer_items_are_found(spark):
+    items = {70: _prose(7, 59), 71: _prose(8, 300)}
+    cut = lambda item, first, size: " ".join(items[item].split()[first : first + size])
+    texts = {1: cut(70, 10, 29), 2: f"{_prose(9, 50)} {cut(71, 90, 140)} {_prose(10, 50)}", 3: cut(71, 20, 12)}
+    found = benchmark_matches(spark.createDataFrame([(k, v, "s") for k, v in texts.items()], DOCS), spark.createDataFrame([*items.items()], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 70), (2, 71)]
+
+
 def _labelled(spark):
     texts = [_prose(k, 40) if k % 3 else " ".join(x + "***" for x in _prose(k, 40).split()) for k in range(300)]
     docs = spark.createDataFrame([(k, x, "s") for k, x in enumerate(texts)] + [(None, None, "s"), (900, "", "s")], DOCS)
