@@ -1,7 +1,8 @@
 """Mix documents so that domains reach their target shares of all tokens.
 
 Documents belong to domains softly. A classifier learnt from labelled texts gives each
-document a probability of each domain, and each document gets a rate: how often it should
+document a probability of each domain. A domain that must not slip through can have a
+threshold, from which on a document belongs to it wholly. Each document gets a rate: how often it should
 occur in the mix on average. Rates start at one and are fitted by projected gradient steps
 on the squared distance between expected and wanted tokens of each domain, kept between
 zero and `max_rate`.
@@ -25,20 +26,30 @@ from clickcredit.session import checkpoint_root
 MAX_RATE = 4.0
 MAX_STEPS = 25
 CLOSE = 1e-4
+#: L1 strength of the classifier: a few words can mark a domain, among many that occur by chance.
+L1 = 8.0
 
 
-def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], max_rows: int = MAX_ROWS) -> DataFrame:
+def domain_shares(
+    docs: DataFrame, labelled: DataFrame, domains: list[str], thresholds: dict[str, float] | None = None, max_rows: int = MAX_ROWS
+) -> DataFrame:
     """doc_id, text_key, tokens (words) and `shares`, the probability of each domain.
 
-    `labelled` has (text, domain); rows of other domains count against all of these.
+    `labelled` has (text, domain); rows of other domains count against all of these. A
+    document whose probability of a domain reaches the domain's threshold has share 1 of it;
+    of several such domains the last in `thresholds` wins.
     """
     indicators = [(F.col("domain") == name).cast("int").alias(f"d{k}") for k, name in enumerate(domains)]
-    weights = train(labelled.select("text", *indicators), [f"d{k}" for k in range(len(domains))], max_rows)
+    weights = train(labelled.select("text", *indicators), [f"d{k}" for k in range(len(domains))], max_rows, L1)
+    decisive = [(domains.index(name), least) for name, least in (thresholds or {}).items()]
 
     def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             odds = scores(batch["text"], weights)
-            shares = odds / odds.sum(axis=1, keepdims=True)
+            soft = odds / odds.sum(axis=1, keepdims=True)
+            shares = soft.copy()
+            for k, least in decisive:
+                shares[soft[:, k] >= least] = np.eye(len(domains))[k]
             tokens = [len((text or "").split()) for text in batch["text"]]
             yield batch[["doc_id", "text_key"]].assign(tokens=tokens, shares=list(shares))
 
@@ -81,18 +92,21 @@ def fit_steps(shares: DataFrame, targets: np.ndarray, max_rate: float = MAX_RATE
         steps = [*steps, np.linalg.solve(metric + np.eye(size) * max(1e-9, 1e-3 * np.trace(metric) / size), missing)]
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], max_rate: float = MAX_RATE) -> DataFrame:
+def mixing_rates(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], max_rate: float = MAX_RATE, thresholds: dict[str, float] | None = None
+) -> DataFrame:
     """One row per document: doc_id, text_key, tokens, domain, rate, copies.
 
     `targets` gives each domain's wanted share of the tokens; the total stays as it is. The
-    mix comes as near as the rates allow where no rates reach it. `domain` is the likeliest
+    mix comes as near as the rates allow where no rates reach it. `thresholds` names domains
+    that a document belongs to wholly from some probability on. `domain` is the likeliest
     one, and `copies` a whole number with the rate as its mean, drawn from a hash of the
     document, so that repeated rows get the same. Null and empty texts have no tokens and a
     rate like any other text. An empty table gives an empty result; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     domains = list(targets)
-    shares = domain_shares(docs, labelled, domains).checkpoint()
+    shares = domain_shares(docs, labelled, domains, thresholds).checkpoint()
     wanted = np.array([targets[x] for x in domains], float)
     steps = fit_steps(shares, wanted / wanted.sum(), max_rate)
     chance = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(1 << 30)) / float(1 << 30)
@@ -107,9 +121,11 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     )
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], max_rate: float = MAX_RATE) -> DataFrame:
+def mix(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], max_rate: float = MAX_RATE, thresholds: dict[str, float] | None = None
+) -> DataFrame:
     """The mix itself: each document, with all columns, as often as it has copies."""
-    rates = mixing_rates(docs, labelled, targets, max_rate).where("copies > 0")
+    rates = mixing_rates(docs, labelled, targets, max_rate, thresholds).where("copies > 0")
     rates = rates.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("copies").alias("__copies")).distinct()
     same = docs["doc_id"].eqNullSafe(rates["__id"]) & (F.xxhash64(docs["text"]) == rates["__key"])
     return docs.join(rates, same).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns)

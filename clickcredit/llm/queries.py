@@ -28,6 +28,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 #: Wanted shares of all tokens.
 DOMAINS = {"clean": 0.99, "junk": 0.005, "toxic": 0.005}
+#: Toxic text must not pass as clean, so a document counts as toxic well before that is likeliest.
+THRESHOLDS = {"toxic": 0.15}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,7 +66,7 @@ def domain_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document goes into a mix with the wanted shares of clean, junk and toxic text."""
-    return mixing_rates(table(spark, folder, "documents"), domain_examples(spark, folder), DOMAINS).drop("text_key")
+    return mixing_rates(table(spark, folder, "documents"), domain_examples(spark, folder), DOMAINS, thresholds=THRESHOLDS).drop("text_key")
 
 
 def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:

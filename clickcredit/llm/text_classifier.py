@@ -69,11 +69,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
-def train(labelled: DataFrame, labels: list[str], max_rows: int = MAX_ROWS) -> np.ndarray:
+def train(labelled: DataFrame, labels: list[str], max_rows: int = MAX_ROWS, l1: float = L1) -> np.ndarray:
     """Weights (a row per label column) from (text, labels...), each label being 0 or 1.
 
     Rows beyond `max_rows` are thinned out by a hash of the text. Rows with a null label
-    are left out; without any row all weights are zero, and every score is 0.5.
+    are left out; without any row all weights are zero, and every score is 0.5. A higher `l1`
+    ignores more of the rare features, which helps where a few words decide.
     """
     labelled = labelled.dropna(subset=labels).select("text", *(F.col(x).cast("double").alias(x) for x in labels))
     share = min(1.0, 0.95 * max_rows / max(1, labelled.count()))
@@ -92,12 +93,12 @@ def train(labelled: DataFrame, labels: list[str], max_rows: int = MAX_ROWS) -> n
             for k in order.permutation(len(x)):
                 at = x[k]
                 before, squares = z[at], n[at]
-                weights = _weights(before, squares)
+                weights = _weights(before, squares, l1)
                 slope = _logistic(weights.sum(axis=0)) - y[k]
                 more = squares + slope**2
                 z[at] = before + slope - (np.sqrt(more) - np.sqrt(squares)) / ALPHA * weights
                 n[at] = more
-        weights = _weights(z, n)
+        weights = _weights(z, n, l1)
         slot, label = np.nonzero(weights)
         return pd.DataFrame({"label": label, "slot": slot, "weight": weights[slot, label]})
 
@@ -113,8 +114,8 @@ def train(labelled: DataFrame, labels: list[str], max_rows: int = MAX_ROWS) -> n
     return weights
 
 
-def _weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
-    return np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((BETA + np.sqrt(n)) / ALPHA + L2))
+def _weights(z: np.ndarray, n: np.ndarray, l1: float) -> np.ndarray:
+    return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((BETA + np.sqrt(n)) / ALPHA + L2))
 
 
 def _logistic(x):

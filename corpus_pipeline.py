@@ -14,7 +14,7 @@ from clickcredit.llm.decontaminate import drop_contaminated
 from clickcredit.llm.jaccard_join import drop_near_duplicates
 from clickcredit.llm.mixing import mix
 from clickcredit.llm.quality import keep_good
-from clickcredit.llm.queries import DOMAINS, domain_examples, table, tokens_of
+from clickcredit.llm.queries import DOMAINS, THRESHOLDS, domain_examples, table, tokens_of
 from clickcredit.session import scratch_dir
 
 
@@ -35,7 +35,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the wanted domain shares ask for."""
-    return mix(docs, domain_examples(spark, sf_dir), DOMAINS)
+    return mix(docs, domain_examples(spark, sf_dir), DOMAINS, thresholds=THRESHOLDS)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

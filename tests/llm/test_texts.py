@@ -16,7 +16,7 @@ from clickcredit.llm.decontaminate import benchmark_matches, drop_contaminated
 from clickcredit.llm.line_dedup import drop_shared_lines
 from clickcredit.llm.mixing import mix, mixing_rates
 from clickcredit.llm.quality import keep_good, score_quality
-from clickcredit.llm.queries import scan_secrets
+from clickcredit.llm.queries import mix_domains, scan_secrets
 from clickcredit.llm.secrets import KINDS, find_secrets, joined_spans
 from clickcredit.llm.text_classifier import labelled_texts
 from clickcredit.llm.token_files import pack, read_token_files, unpack, write_token_files
@@ -171,6 +171,18 @@ def test_mix_reaches_its_target_shares(spark):
     assert mix(docs.limit(0), labelled, {"plain": 1.0}).count() == 0
 
 
+def test_toxic_documents_do_not_pass_as_clean(spark, scratch):
+    # Made-up documents: one of ten invented words marks each toxic one.
+    toxic = lambda k: k % 10 == 0
+    texts = [f"{_prose(k, 30)} mark{k // 10 % 10} {_prose(-k - 1, 15)}" if toxic(k) else _prose(k, 45) for k in range(4000)]
+    spark.createDataFrame([(k, x, "s") for k, x in enumerate(texts)], DOCS).write.parquet(f"{scratch}/documents.parquet")
+    labels = spark.createDataFrame([(k, 1, int(toxic(k))) for k in range(3000)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    unseen = [r for r in mix_domains(spark, scratch).collect() if r.doc_id >= 3000]
+    assert sum(r.domain == "toxic" for r in unseen if toxic(r.doc_id)) >= 95  # of 100
+    assert sum(r.domain == "toxic" for r in unseen if not toxic(r.doc_id)) <= 9  # of 900
+
+
 def test_digest_of_kept_text_is_utf8(spark):
     kept = drop_shared_lines(spark.createDataFrame([(1, "é\nß", "s")], DOCS)).selectExpr("sha2(text, 256) as d").first()["d"]
     assert kept == hashlib.sha256("é\nß".encode()).hexdigest()
