@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.llm.decontaminate import benchmark_matches
 from clickcredit.llm.embedding_links import embedding_links
+from clickcredit.llm.fill_middle import fill_in_middle, restored
 from clickcredit.llm.hilbert_shards import hilbert_shards
 from clickcredit.llm.jaccard_join import near_duplicates
 from clickcredit.llm.line_dedup import drop_shared_lines
@@ -21,6 +22,7 @@ from clickcredit.llm.quality import score_quality
 from clickcredit.llm.secrets import BASE, KINDS, find_secrets, joined_spans
 from clickcredit.llm.text_classifier import labelled_texts
 from clickcredit.llm.token_files import read_token_files, write_token_files
+from clickcredit.llm.word_languages import label_words, train
 from clickcredit.session import scratch_dir
 
 SHARDS = 8
@@ -113,3 +115,26 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents: the class of each and its number of links."""
     return near_duplicates(table(spark, folder, "documents")).drop("text_key")
+
+
+def label_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of each document, learnt from three of four documents with a known one."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = label_words(docs, train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as fill-in-the-middle texts: digests of these, and of the texts restored from them."""
+    made = fill_in_middle(table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
