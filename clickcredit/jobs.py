@@ -359,12 +359,21 @@ def build_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     return marts.build_marts(_raw(spark, root, schemas.ATTRIBUTION_EVENTS), _out(spark, out_dir, "marts"))
 
 
-def range_attribution(spark: SparkSession, root: str, start_date: str = "20260401", end_date: str = "20260430") -> DataFrame:
-    """Attribution of purchases dated in a range, crediting their users alone."""
-    from clickcredit import marts
+def range_attribution(
+    spark: SparkSession, root: str, start_date: str = "20260401", end_date: str = "20260430", notes: str | None = None
+) -> DataFrame:
+    """Attribution of purchases dated in a range, from the shards that can matter alone.
+
+    `notes` is the folder of a ledger kept while shards arrived. Without one, the shards are
+    noted first.
+    """
+    from clickcredit import ledger, marts
 
     S.configure(spark)
-    return marts.range_attribution(spark, table_path(root, "web_events"), start_date, end_date)
+    if notes is None:
+        notes = S.scratch_dir(spark, "ledger")
+        ledger.note(_raw(spark, root, schemas.ATTRIBUTION_EVENTS), notes)
+    return marts.range_attribution(spark, notes, start_date, end_date)
 
 
 def affected_purchase_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -376,15 +385,17 @@ def affected_purchase_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Build the marts from the export, then refresh only the purchase dates the late rows
+    """Build the marts from the export, then replace only the purchase dates that the late rows
     can affect; returns the refreshed attribution table."""
-    from clickcredit import marts
+    from clickcredit import ledger, marts
 
     out = _out(spark, out_dir, "marts")
-    raw = _raw(spark, root, schemas.ATTRIBUTION_EVENTS)
-    late = export.read_events(spark, table_path(root, "web_events_late"), schemas.ATTRIBUTION_EVENTS)
-    marts.build_marts(raw, out)
-    return marts.refresh_marts(spark, raw.unionByName(late), late, out)
+    notes = f"{out}/_ledger"
+    ledger.note(_raw(spark, root, schemas.ATTRIBUTION_EVENTS), notes)
+    marts.build_from_ledger(spark, notes, out)
+    ledger.note(export.read_events(spark, table_path(root, "web_events_late"), schemas.ATTRIBUTION_EVENTS), notes, load="late")
+    marts.add_load(spark, out, notes, "late")
+    return marts.read_table(spark, out, marts.ATTRIBUTION_TABLE)
 
 
 def incremental_daily_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

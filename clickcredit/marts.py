@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickcredit import ledger
 from clickcredit import session as S
 from clickcredit.plans import attribution as A
 from clickcredit.plans import events as ev
@@ -106,39 +107,38 @@ def build_marts(raw: DataFrame, out_dir: str, lookback_days: float = A.DEFAULT_L
     return write_marts(A.purchase_attribution_from_raw(raw, lookback_days), out_dir)
 
 
+def build_from_ledger(spark: SparkSession, notes: str, out_dir: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Full rebuild of the three marts from the shards noted in a ledger."""
+    journeys = ledger.read(spark, notes, "rows").drop("load")
+    return write_marts(A.finish(A.credit_journeys(journeys, [lookback_days])), out_dir)
+
+
 # --- date ranges -------------------------------------------------------------------
 
 
 def range_attribution(
-    spark: SparkSession, path: str, start_date: str, end_date: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS
+    spark: SparkSession, notes: str, start_date: str, end_date: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS
 ) -> DataFrame:
-    """Attribution rows of purchases dated in [start, end].
+    """Attribution rows of purchases dated in [start, end], from the ledger in the folder `notes`.
 
-    Only their users are credited, from the shards that hold events up to the last of these
-    purchases. There is no earliest shard: a session's first touches may be of any age, and
-    rows may be uploaded at any delay.
+    Only shards that can change these rows are read.
     """
-    name, date, time = F.col("event_name"), F.col("event_date"), F.col("event_timestamp")
-    bought = export.read_event_range(spark, path, start_date, end_date, schemas.ATTRIBUTION_EVENTS)
-    bought = bought.where(name == F.lit(ev.PURCHASE_EVENT))
-    latest = bought.agg(F.max("event_timestamp")).first()[0]
-    views = export.read_events(spark, path, schemas.ATTRIBUTION_EVENTS)
-    views = views.where((name == F.lit(ev.PAGE_VIEW_EVENT)) & (time <= F.lit(latest).cast("long")))
-    return A.purchase_attribution_from_raw(bought.unionByName(_of_users(views, touched_users(bought))), lookback_days)
+    spans = ledger.read(spark, notes, "spans").where(F.col("bought") & F.col("event_date").between(start_date, end_date))
+    dates = spans.select(F.lit(ledger.ALL).alias("step"), "event_date").distinct()
+    return ledger.credited(spark, notes, dates, lookback_days).drop("step")
 
 
 # --- affected users and refresh ----------------------------------------------------
 
 
-def touched_users(delta: DataFrame, *by: str) -> DataFrame:
+def touched_users(delta: DataFrame) -> DataFrame:
     """Users whose credit can change when the raw rows `delta` join or leave the export.
 
-    Touches and purchases only ever concern their own user, however late they arrive. With
-    columns `by`, the users touched per value of these.
+    Touches and purchases only ever concern their own user, however late they arrive.
     """
     name, user = F.col("event_name"), F.col("user_pseudo_id")
     counts = (name == F.lit(ev.PURCHASE_EVENT)) | ((name == F.lit(ev.PAGE_VIEW_EVENT)) & user.isNotNull())
-    return delta.where(counts).select(user.alias("_user"), *by).distinct()
+    return delta.where(counts).select(user.alias("_user")).distinct()
 
 
 def _of_users(rows: DataFrame, users: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -213,7 +213,28 @@ def affected_purchase_dates(before: DataFrame, late: DataFrame, lookback_days: f
     )
 
 
-# --- shard-by-shard build ----------------------------------------------------------
+# --- growing marts -----------------------------------------------------------------
+
+
+def _replace_credit(spark: SparkSession, rows: DataFrame, out_dir: str) -> None:
+    """Replace the purchase dates that the stored attribution rows hold, and bring the other marts in line."""
+    _replace_dates(reports.attribution_daily(rows), _table(out_dir, DAILY_TABLE))
+    _replace_dates(rows, _table(out_dir, ATTRIBUTION_TABLE))
+    stored = read_table(spark, out_dir, ATTRIBUTION_TABLE)
+    reports.channel_summary(stored).write.mode("overwrite").parquet(_table(out_dir, CHANNEL_TABLE))
+
+
+def add_load(spark: SparkSession, out_dir: str, notes: str, load: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> None:
+    """Bring stored marts up to date with a load that was noted in the ledger since.
+
+    Whole purchase dates are credited anew and replaced, those alone on which a row can
+    change. Doing it again gives the same tables, so a stopped run may start over.
+    """
+    spans = ledger.read(spark, notes, "spans")
+    dates = ledger.changed_dates(spans, F.col("load") == F.lit(load), F.lit(ledger.ALL), lookback_days)
+    dates = _stored(dates.coalesce(1), "dates")
+    if not dates.isEmpty():
+        _replace_credit(spark, _stored(ledger.credited(spark, notes, dates, lookback_days).drop("step"), "credited"), out_dir)
 
 
 def incremental_build(
@@ -222,71 +243,31 @@ def incremental_build(
     """Add export shards one at a time in date order, keeping the marts equal to a full
     rebuild of the shards added so far after every step.
 
-    The rows that each waiting shard changes are worked out in one pass, so adding a shard
-    only writes the purchase dates it changes. Progress is recorded after each shard
-    (`_progress`), and a stopped build resumes after the last completed one. The attribution
-    table is written after the daily mart: until it is, a resumed step finds the same changes.
+    The shards that wait are noted in a ledger beside the marts; no earlier shard of the
+    export is read. The dates that each of them changes are credited in one pass, and adding a
+    shard replaces these. Progress is recorded after each shard (`_progress`), and a stopped
+    build resumes after the last completed one.
     """
-    date, progress = F.col("event_date"), _table(out_dir, "_progress")
-    raw = _raw_columns(raw).where(date.isNotNull())
-    done = _read_progress(spark, progress)
-    waiting = raw if done is None else raw.where(date > F.lit(done))
-    shards = sorted(r[0] for r in waiting.select("event_date").distinct().collect())
+    progress, notes = _table(out_dir, "_progress"), _table(out_dir, "_ledger")
+    done = _read_progress(spark, progress) or ""
+    is_new = F.col("event_date") > F.lit(done)
+    shards = sorted(r[0] for r in raw.where(is_new).select("event_date").distinct().collect())
     if shards:
-        changes = _changes_by_shard(_states(raw, waiting, read_table(spark, out_dir, ATTRIBUTION_TABLE), lookback_days))
+        ledger.note(raw, notes, after=done)
+        dates = ledger.changed_dates(ledger.read(spark, notes, "spans"), is_new, F.col("event_date"), lookback_days)
+        credit = ledger.credited(spark, notes, _stored(dates.coalesce(1), "dates"), lookback_days)
+        changes = S.scratch_dir(spark, "changes")
+        credit.hint("rebalance", F.col("step")).write.partitionBy("step").parquet(changes)
     for shard in shards:
-        changed = f"{changes}/shard={shard}"
+        changed = f"{changes}/step={shard}"
         if export.path_exists(spark, changed):
-            rows = spark.read.schema(TABLE_SCHEMAS[ATTRIBUTION_TABLE]).parquet(changed)
-            _replace_dates(reports.attribution_daily(rows), _table(out_dir, DAILY_TABLE))
-            _replace_dates(rows, _table(out_dir, ATTRIBUTION_TABLE))
-        stored = read_table(spark, out_dir, ATTRIBUTION_TABLE)
-        reports.channel_summary(stored).write.mode("overwrite").parquet(_table(out_dir, CHANNEL_TABLE))
+            _replace_credit(spark, spark.read.schema(TABLE_SCHEMAS[ATTRIBUTION_TABLE]).parquet(changed), out_dir)
+        elif not export.path_exists(spark, _table(out_dir, CHANNEL_TABLE)):
+            write_marts(read_table(spark, out_dir, ATTRIBUTION_TABLE), out_dir)  # no purchase so far
         _write_progress(spark, progress, shard)
     return read_table(spark, out_dir, ATTRIBUTION_TABLE)
 
 
-def _states(raw: DataFrame, waiting: DataFrame, stored: DataFrame, lookback_days: float) -> DataFrame:
-    """Attribution rows with the shard `since` which they hold (empty: stored before) and the
-    shard `until` which they hold (NULL: for good).
-
-    A shard touches the users it has purchases or page views of. Their rows up to that shard
-    are credited under a key of shard and user, all shards at once. Purchases without a user
-    earn no credit, so other shards never change them.
-    """
-    touched = touched_users(waiting.where(F.col("user_pseudo_id").isNotNull()), "event_date")
-    touched = touched.select(F.col("_user").alias("user_pseudo_id"), F.col("event_date").alias("since"))
-    next_touch = F.lead("since").over(Window.partitionBy("user_pseudo_id").orderBy("since"))
-    versions = _stored(touched.withColumn("until", next_touch), "versions")
-
-    history = raw.join(versions, on="user_pseudo_id").where(F.col("event_date") <= F.col("since"))
-    history = history.withColumn("user_pseudo_id", F.concat("since", F.lit("|"), "user_pseudo_id"))
-    history = _raw_columns(history).unionByName(waiting.where(F.col("user_pseudo_id").isNull()))
-    credited = A.purchase_attribution_from_raw(history, lookback_days)
-    credited = credited.withColumn("since", F.coalesce(F.substring_index("user_pseudo_id", "|", 1), "purchase_date"))
-    for keyed in ("user_pseudo_id", "purchase_event_id"):  # both begin with the key
-        credited = credited.withColumn(keyed, F.expr(f"substring({keyed}, length(since) + 2)"))
-    credited = credited.join(versions, on=["user_pseudo_id", "since"], how="left")
-
-    first_touch = versions.groupBy("user_pseudo_id").agg(F.min("since").alias("until"))
-    before = stored.withColumn("since", F.lit("")).join(first_touch, on="user_pseudo_id", how="left")
-    return _stored(before.unionByName(credited).select(*A.ATTRIBUTION_COLUMNS, "since", "until"), "states")
-
-
-def _changes_by_shard(states: DataFrame) -> str:
-    """A folder with, per shard, all rows of the purchase dates on which the shard changes any."""
-    columns = A.ATTRIBUTION_COLUMNS
-    come = states.where(F.col("since") != F.lit("")).select(F.col("since").alias("shard"), *columns, F.lit(1).alias("_n"))
-    go = states.where(F.col("until").isNotNull()).select(F.col("until").alias("shard"), *columns, F.lit(-1).alias("_n"))
-    differing = come.union(go).groupBy("shard", *columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != F.lit(0))
-    dates = differing.select("shard", "purchase_date").distinct()
-    holds = (F.col("since") <= F.col("shard")) & (F.col("until").isNull() | (F.col("until") > F.col("shard")))
-    rows = states.join(dates, on="purchase_date").where(holds).select(*columns, "shard")
-    path = S.scratch_dir(states.sparkSession, "changes")
-    rows.repartition("shard", "purchase_date").write.partitionBy("shard").parquet(path)
-    return path
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

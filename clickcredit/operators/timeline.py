@@ -27,6 +27,18 @@ def _part(keys: Sequence[str], bucket: str) -> list[str]:
     return [*keys, bucket]
 
 
+def shuffled_once(df: DataFrame, *by: str) -> DataFrame:
+    """Repartition by `by` so that several branches of a plan share one read and one shuffle.
+
+    Spark reuses a shuffle only where all branches take the same columns from it, but it
+    drops those that a branch doesn't need before the shuffle. Packed into one value that it
+    doesn't look into, the columns stay together.
+    """
+    rest = [c for c in df.columns if c not in by]
+    packed = df.select(*by, F.array(F.struct(*rest)).alias("_packed")).repartition(*by)
+    return packed.select(*by, *[F.element_at("_packed", 1)[c].alias(c) for c in rest])
+
+
 def mark_run_starts(
     df: DataFrame,
     keys: Sequence[str],
@@ -51,11 +63,9 @@ def mark_run_starts(
     w_local = Window.partitionBy(*local_part).orderBy(*order)
     x = x.withColumn("_rs_prev", F.lag(F.struct(F.col(value).alias("v"))).over(w_local))
 
-    last_in_bucket = (
-        x.where(F.col("_rs_active"))
-        .groupBy(*part)
-        .agg(F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_rs_last"))
-    )
+    # A condition in the aggregate, not a filter: Spark would move a filter before the shuffle.
+    last = F.when(F.col("_rs_active"), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
+    last_in_bucket = x.groupBy(*part).agg(F.max(last).alias("_rs_last"))
     w_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     context = last_in_bucket.select(
         *part,

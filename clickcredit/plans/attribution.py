@@ -150,25 +150,12 @@ def _credit(x: DataFrame, lookbacks: Sequence[int], shuffle: bool, count_pairs:
     return markers.where(F.col("_kind") == F.lit(_KIND_PURCHASE))
 
 
-def attribute_events(
-    raw: DataFrame,
-    lookback_days: Sequence[float] = (DEFAULT_LOOKBACK_DAYS,),
-    bucket_seconds: int = ev.DEFAULT_BUCKET_SECONDS,
-    rules=E.CHANNEL_RULES,
-    count_pairs: bool = False,
-) -> DataFrame:
-    """Purchase rows of a raw export with first/last click structs for each lookback.
-
-    One scan of the export feeds one exchange by (user, hour). Candidates are collapsed
-    into touchpoints (same rules as `events.touchpoints`) and credited inside the same
-    partitions; only the small window-start results move again.
-    """
-    lookbacks = [_lookback_micros(d) for d in lookback_days]
-    bucket_micros = bucket_seconds * 1_000_000
+def journey_rows(raw: DataFrame) -> DataFrame:
+    """All that crediting needs of an export: its purchases and tagged page views, parameters looked up."""
     tags = E.traffic_tags()
-    base = raw.where(F.col("event_name").isin(ev.PURCHASE_EVENT, ev.PAGE_VIEW_EVENT)).select(
+    rows = raw.where(F.col("event_name").isin(ev.PURCHASE_EVENT, ev.PAGE_VIEW_EVENT)).select(
         "event_date",
-        F.col("event_timestamp").alias("_ts"),
+        "event_timestamp",
         "event_name",
         "user_pseudo_id",
         "event_bundle_sequence_id",
@@ -180,25 +167,57 @@ def attribute_events(
         F.col("ecommerce.purchase_revenue").alias("purchase_revenue"),
         F.col("ecommerce.total_item_quantity").alias("total_item_quantity"),
     )
-    is_purchase = F.col("event_name") == F.lit(ev.PURCHASE_EVENT)
     is_candidate = (
         (F.col("event_name") == F.lit(ev.PAGE_VIEW_EVENT))
         & F.col("user_pseudo_id").isNotNull()
         & F.col("ga_session_id").isNotNull()
         & (F.col("source").isNotNull() | F.col("medium").isNotNull() | F.col("campaign").isNotNull())
     )
-    base = base.where(is_purchase | is_candidate)
+    return rows.where((F.col("event_name") == F.lit(ev.PURCHASE_EVENT)) | is_candidate)
+
+
+def attribute_events(
+    raw: DataFrame,
+    lookback_days: Sequence[float] = (DEFAULT_LOOKBACK_DAYS,),
+    bucket_seconds: int = ev.DEFAULT_BUCKET_SECONDS,
+    rules=E.CHANNEL_RULES,
+    count_pairs: bool = False,
+) -> DataFrame:
+    """Purchase rows of a raw export with first/last click structs for each lookback."""
+    return credit_journeys(journey_rows(raw), lookback_days, bucket_seconds, rules, count_pairs)
+
+
+def credit_journeys(
+    journeys: DataFrame,
+    lookback_days: Sequence[float] = (DEFAULT_LOOKBACK_DAYS,),
+    bucket_seconds: int = ev.DEFAULT_BUCKET_SECONDS,
+    rules=E.CHANNEL_RULES,
+    count_pairs: bool = False,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """The purchases among `journey_rows` with first/last click structs for each lookback.
+
+    Rows that differ in a column of `within` never credit each other; purchases keep these.
+
+    One read of the rows feeds one exchange by (user, hour). Candidates are collapsed
+    into touchpoints (same rules as `events.touchpoints`) and credited inside the same
+    partitions; only the small window-start results move again.
+    """
+    lookbacks = [_lookback_micros(d) for d in lookback_days]
+    bucket_micros = bucket_seconds * 1_000_000
+    base = journeys.withColumnRenamed("event_timestamp", "_ts")
+    is_purchase = F.col("event_name") == F.lit(ev.PURCHASE_EVENT)
     rows = base.withColumn("_probe", F.explode(_probe_kinds(is_purchase, F.col("user_pseudo_id").isNotNull(), lookbacks)))
     rows = rows.select(
         "*",
         F.col("_probe.k").alias("_kind"),
         F.col("_probe.t").alias("_t"),
-        F.col("user_pseudo_id").alias("_uk"),
-        E.time_bucket(F.col("_probe.t"), bucket_micros).alias("_b"),
+        F.concat_ws("|", *within, _user_key("user_pseudo_id", "_ts")).alias("_uk"),
+        F.coalesce(E.time_bucket(F.col("_probe.t"), bucket_micros), F.lit(0)).alias("_b"),
         F.when(is_purchase, F.col("_ts")).alias("_p"),
         F.when(~is_purchase, E.channel("source", "medium", rules)).alias("channel"),
     ).drop("_probe")
-    rows = rows.repartition("_uk", "_b")
+    rows = timeline.shuffled_once(rows, "_uk", "_b")
 
     marked = _mark_touch_runs(rows)
 
@@ -212,16 +231,25 @@ def attribute_events(
         "_p",
         F.when(is_touch, tp).alias("_tp"),
         F.when(is_touch & (F.col("channel") != F.lit(E.DIRECT_CHANNEL)), tp).alias("_nd"),
-        F.when(F.col("_kind") == F.lit(_KIND_PURCHASE), F.struct(*_payload_from_raw())).alias("_pay"),
+        F.when(F.col("_kind") == F.lit(_KIND_PURCHASE), F.struct(*_payload_from_raw(), *within)).alias("_pay"),
     )
     # The collapsed timeline feeds both the in-bucket windows and the bucket summaries.
     return _credit(x, lookbacks, shuffle=False, count_pairs=count_pairs)
 
 
+def _user_key(user: str, time: str) -> Column:
+    """The user as a key that is never NULL, so that joins on it filter no rows before the shuffle.
+
+    Purchases without a user earn no credit; they are spread by their time.
+    """
+    return F.coalesce(F.concat(F.lit("u"), user), F.xxhash64(time).cast("string"))
+
+
 def _mark_touch_runs(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("_session", F.coalesce("ga_session_id", F.lit(0)))  # touches always have one
     return timeline.mark_run_starts(
         rows.withColumn("_is_touch", F.col("_kind") == F.lit(_KIND_TOUCH)),
-        keys=["_uk", "ga_session_id"],
+        keys=["_uk", "_session"],
         bucket="_b",
         order=["_ts", "event_bundle_sequence_id", "source", "medium", "campaign", "event_date"],
         value="channel",

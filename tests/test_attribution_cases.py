@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from clickcredit import jobs
 from clickcredit.plans import attribution as A
 from clickcredit.plans import events as ev
 from clickcredit.plans import reports
@@ -198,3 +199,13 @@ def test_input_order_does_not_matter(spark, data_root):
     raw = jobs.read_raw_events(spark, f"{data_root}/sf0.001")
     shuffled = raw.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
     assert_same_rows(spark_rows(A.purchase_attribution_from_raw(shuffled)), spark_rows(A.purchase_attribution_from_raw(raw)))
+
+
+def test_crediting_reads_the_export_once(spark, scratch):
+    raw_frame(spark, [touch(BASE_US, "cpc"), purchase(BASE_US + HOUR_US)]).write.parquet(f"{scratch}/web_events.parquet")
+    credited = jobs.purchase_attribution(spark, scratch)
+    assert credited.count() == 1
+    credited.collect()
+    plan = credited._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
+    assert sum("REPARTITION_BY_COL" in line and "Reused" not in line for line in plan.splitlines()) == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from clickcredit import jobs, marts
+from clickcredit import jobs, ledger, marts
 from clickcredit.plans import attribution as A
 from clickcredit.plans import reports
 from compare import assert_same_rows, spark_rows
@@ -87,8 +87,14 @@ def test_a_range_credits_touches_uploaded_late_and_sessions_begun_long_before(sp
     late = (date_of(BASE_US + 60 * DAY_US), *late[1:])
     # The paid view after it continues a run that began 39 days earlier, so it is no touchpoint.
     rows = [touch(BASE_US, "cpc"), touch(BASE_US + 39 * DAY_US + HOUR_US, "cpc"), late, bought, purchase(BASE_US, txn="B")]
-    path, day = f"{scratch}/web_events.parquet", date_of(BASE_US + 40 * DAY_US)
-    raw_frame(spark, rows).write.parquet(path)
-    (row,) = marts.range_attribution(spark, path, day, day).collect()
+    # Shards that cannot matter: another user's, and one after the range.
+    rows += [touch(BASE_US + 20 * DAY_US, "cpc", user="u2"), touch(BASE_US + 50 * DAY_US, "cpc"), touch(BASE_US + 2 * DAY_US, "cpc", session=3)]
+    day = date_of(BASE_US + 40 * DAY_US)
+    ledger.note(raw_frame(spark, rows), scratch)
+    (row,) = marts.range_attribution(spark, scratch, day, day).collect()
     assert (row["transaction_id"], row["first_click_channel"], row["last_click_channel"]) == ("A", "organic_search", "organic_search")
-    assert marts.range_attribution(spark, path, "20200101", "20200102").count() == 0
+    needed = [date_of(BASE_US), date_of(BASE_US + 39 * DAY_US + HOUR_US), date_of(BASE_US + 60 * DAY_US)]
+    dates = spark.createDataFrame([(ledger.ALL, day)], "step string, event_date string")
+    matter = ledger.spans_that_matter(ledger.read(spark, scratch, "spans"), dates).select("event_date").distinct()
+    assert sorted(r[0] for r in matter.collect()) == needed
+    assert marts.range_attribution(spark, scratch, "20200101", "20200102").count() == 0
