@@ -1,11 +1,12 @@
 """Find passages of benchmark items in training documents, edited copies included.
 
-Word n-grams of the items are seeds. A document's n-grams pass a fixed-size bit map of all
-seeds first, and those that pass join the seeds, so the cost of a document does not depend
-on the number of items. Every seed counts, however many documents hold it, as a common one can
-be all that an edited copy has left. Most candidates that a stock phrase brings hold too few
-of the item's words for a match, and go at once. The others are aligned with their item word
-by word (Smith-Waterman), which tolerates changed, missing and added words.
+Seeds are three words of an item that follow each other, or that have one word between them,
+so a copy with every third word changed still has some. A document's seeds pass a fixed-size
+bit map first, and those that pass join the items' seeds, so the cost of a document does not
+depend on the number of items. Stock phrases find nothing: of each item's seeds, the few that
+stand in the most documents are left out. They are always fewer than a match has in common
+with its item, so this loses no copy, however many documents share it. What is found is aligned
+with its item word by word (Smith-Waterman), which tolerates changed, missing and added words.
 """
 
 from __future__ import annotations
@@ -14,13 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcredit.llm.words import ngram_hashes, word_hashes
+from clickcredit.llm.words import MULTIPLIER, mixed, word_hashes
 from clickcredit.session import checkpoint_root
 
 NGRAM = 3
+#: Places of a seed's words.
+SHAPES = [(0, 1, 2), (0, 1, 3), (0, 2, 3)]
+#: The share of an item's seeds that are left out as stock phrases, and their greatest number.
+STOCK, MOST_STOCK = 0.1, 10
 MIN_SCORE = 0.5
 #: An alignment must be worth so many matched words, or the whole item.
 MIN_WORDS = 8
@@ -44,6 +49,17 @@ def alignment(passage: np.ndarray, item: np.ndarray) -> tuple[float, int]:
     return best / len(item), end
 
 
+def seeds(words: np.ndarray) -> list[np.ndarray]:
+    """For each shape, the hash of the seed at every place where it fits."""
+    found = []
+    for number, shape in enumerate(SHAPES):
+        size, code = max(0, len(words) - shape[-1]), np.uint64(number)
+        for place in shape:
+            code = code * MULTIPLIER + words[place : place + size]
+        found.append(mixed(code))
+    return found
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, excerpt: int = EXCERPT) -> DataFrame:
     """One row per document and item found in it: doc_id, text_key, item_id, score, last_word.
 
@@ -57,11 +73,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_
     """
     checkpoint_root(docs.sparkSession)
     tests = items.select("item_id", "text").mapInPandas(_item_words, "item_id long, grams array<long>, item binary").checkpoint()
-    seeds = tests.select("item_id", F.explode("grams").alias("gram")).distinct()
+    every = tests.select("item_id", F.explode("grams").alias("gram")).distinct()
     longest = tests.agg(F.max(F.octet_length("item"))).first()[0] or 0
     slot = F.shiftrightunsigned("gram", 64 - MAP_BITS)
     bits = (
-        seeds.select(F.shiftright(slot, 6).cast("int").alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - MAP_BITS}) & 63 as int))").alias("bit"))
+        every.select(F.shiftright(slot, 6).cast("int").alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - MAP_BITS}) & 63 as int))").alias("bit"))
         .groupBy("at")
         .agg(F.bit_or("bit").alias("bits"))
         .toPandas()  # 2 ** (MAP_BITS - 6) rows at most
@@ -76,7 +92,14 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_
         .checkpoint()
     )
     held = passages.select("passage", F.explode("grams").alias("gram"))
-    pairs = held.join(seeds, "gram").select("passage", "item_id").distinct()
+    common = Window.partitionBy("item_id").orderBy(F.desc("n"), "gram")
+    number = F.count("*").over(Window.partitionBy("item_id"))
+    rare = (
+        every.join(held.groupBy("gram").agg(F.count("*").alias("n")), "gram", "left")
+        .select("item_id", "gram", F.row_number().over(common).alias("rank"), F.least(number * STOCK, F.lit(MOST_STOCK)).alias("stock"))
+        .where("rank > stock")
+    )
+    pairs = held.join(rare, "gram").select("passage", "item_id").distinct()
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,13 +137,18 @@ def _item_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = [word_hashes(text) for text in batch["text"]]
         long = [len(x) >= NGRAM for x in words]
         words = [x for x in words if len(x) >= NGRAM]
-        grams = [np.unique(ngram_hashes(x, NGRAM)).view(np.int64) for x in words]
+        grams = [np.unique(np.concatenate(seeds(x))).view(np.int64) for x in words]
         if words:
             yield batch.loc[long, ["item_id"]].assign(grams=grams, item=[x.tobytes() for x in words])
 
 
+def _on_map(seen: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    slot = (codes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    return (seen[slot >> 6] >> (slot & 63)) & 1
+
+
 def _passages(seen: np.ndarray, margin: int):
-    """Stretches of text around n-grams on the map, with room for the longest item on both sides."""
+    """Stretches of text around seeds on the map, with room for the longest item on both sides."""
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -129,13 +157,15 @@ def _passages(seen: np.ndarray, margin: int):
                 words = word_hashes(text)
                 if len(words) < NGRAM:
                     continue
-                grams = ngram_hashes(words, NGRAM)
-                slot = (grams >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-                at = np.flatnonzero((seen[slot >> 6] >> (slot & 63)) & 1)
-                for part in np.split(at, np.flatnonzero(np.diff(at) > margin) + 1) if len(at) else ():
+                found = [(at, codes[at]) for codes in seeds(words) for at in [np.flatnonzero(_on_map(seen, codes))]]
+                at, codes = map(np.concatenate, zip(*found))
+                order = np.argsort(at, kind="stable")
+                at, codes = at[order], codes[order]
+                cuts = np.flatnonzero(np.diff(at) > margin) + 1
+                for part, own in zip(np.split(at, cuts), np.split(codes, cuts)) if len(at) else ():
                     first = max(0, part[0] - margin)
-                    region = words[first : part[-1] + NGRAM + margin]
-                    rows.append((doc_id, text_key, first, np.unique(grams[part]).view(np.int64), region.tobytes()))
+                    region = words[first : part[-1] + NGRAM + 1 + margin]
+                    rows.append((doc_id, text_key, first, np.unique(own).view(np.int64), region.tobytes()))
             if rows:
                 yield pd.DataFrame(rows, columns=["doc_id", "text_key", "first", "grams", "words"])
 

@@ -66,6 +66,6 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     return source.join(dropped, same, "left").select(
         "doc_id",
         (F.char_length("text") - F.char_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
-        F.coalesce(F.size("positions"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("positions").isNull(), 0).otherwise(F.size("positions")).cast("long").alias("n_dropped"),
         without("text", "positions").alias("text"),
     )

@@ -24,8 +24,8 @@ from clickcredit.llm.text_classifier import MAX_ROWS, scores, train
 from clickcredit.session import checkpoint_root
 
 MAX_RATE = 4.0
-MAX_STEPS = 25
-CLOSE = 1e-4
+#: The fit ends this near to the targets, or where a step brings less than this part of the distance.
+CLOSE, LEAST_GAIN = 1e-4, 1e-3
 #: L1 strength of the classifier: a few words can mark a domain, among many that occur by chance.
 L1 = 8.0
 
@@ -67,29 +67,37 @@ def rate_after(steps: list[np.ndarray], max_rate: float) -> Column:
 
 
 def fit_steps(shares: DataFrame, targets: np.ndarray, max_rate: float = MAX_RATE) -> list[np.ndarray]:
-    """The steps that bring the expected tokens of each domain to the targets' shares of all tokens."""
-    size, steps, nearest = len(targets), [], np.inf
+    """The steps that bring the expected tokens of each domain to the targets' shares of all tokens.
+
+    A step first supposes that no more rates reach their bounds, which mostly leads there at
+    once. Where that brings no gain, the step follows the gradient, so short that it can't miss
+    one. When neither gains, the mix is as near as the rates allow.
+    """
+    size, steps = len(targets), []
     p = [F.get("shares", F.lit(k)) for k in range(size)]
-    while True:
+
+    def measured(steps: list[np.ndarray]) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """The distance, and by domain the missing share; how shares go together, of free rates and of all."""
         rate = F.col("rate")
         free = F.when((rate > 0) & (rate < max_rate), F.col("tokens")).otherwise(0)
-        sums = (
-            shares.withColumn("rate", rate_after(steps, max_rate))
-            .agg(
-                F.sum("tokens"),
-                *(F.sum(F.col("tokens") * rate * x) for x in p),
-                *(F.sum(free * x * y) for x in p for y in p),
-            )
-            .first()
-        )
-        total, got = float(sums[0] or 0), np.array([x or 0.0 for x in sums[1 : size + 1]], float)
-        missing = targets * total - got
-        distance = np.abs(missing).sum() / max(1.0, total)
-        if distance < CLOSE or distance > nearest * 0.999 or len(steps) == MAX_STEPS:
-            return steps if distance < nearest else steps[:-1]
-        nearest = distance
-        metric = np.array([x or 0.0 for x in sums[size + 1 :]], float).reshape(size, size)
-        steps = [*steps, np.linalg.solve(metric + np.eye(size) * max(1e-9, 1e-3 * np.trace(metric) / size), missing)]
+        sums = [F.sum(F.col("tokens") * rate * x) for x in p] + [F.sum(w * x * y) for w in (free, F.col("tokens")) for x in p for y in p]
+        found = shares.withColumn("rate", rate_after(steps, max_rate)).agg(F.sum("tokens"), *sums).first()
+        total, *sums = (float(x or 0) for x in found)
+        sums = np.array(sums) / max(1.0, total)
+        missing = (targets if total else 0 * targets) - sums[:size]
+        return float(np.linalg.norm(missing)), missing, *sums[size:].reshape(2, size, size)
+
+    distance, missing, free, every = measured(steps)
+    while distance >= CLOSE:
+        direct = np.linalg.solve(free + np.eye(size) * max(1e-9, 1e-3 * np.trace(free) / size), missing)
+        for step in (direct, missing / np.linalg.eigvalsh(every)[-1]):
+            found = measured([*steps, step])
+            if found[0] < distance * (1 - LEAST_GAIN):
+                break
+        else:
+            break
+        steps, (distance, missing, free, every) = [*steps, step], found
+    return steps
 
 
 def mixing_rates(

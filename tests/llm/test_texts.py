@@ -10,14 +10,15 @@ import re
 import zlib
 
 import numpy as np
+import regex
 from pyspark.sql import functions as F
 
 from clickcredit.llm.decontaminate import benchmark_matches, drop_contaminated
 from clickcredit.llm.line_dedup import drop_shared_lines
-from clickcredit.llm.mixing import mix, mixing_rates
+from clickcredit.llm.mixing import fit_steps, mix, mixing_rates, rate_after
 from clickcredit.llm.quality import keep_good, score_quality
 from clickcredit.llm.queries import mix_domains, scan_secrets
-from clickcredit.llm.secrets import KINDS, find_secrets, joined_spans
+from clickcredit.llm.secrets import HOLDS, KINDS, find_secrets, joined_spans
 from clickcredit.llm.text_classifier import labelled_texts
 from clickcredit.llm.token_files import pack, read_token_files, unpack, write_token_files
 from clickcredit.llm.url_lists import judge_captures
@@ -65,6 +66,11 @@ def test_shared_lines_go_except_from_the_last_document(spark):
     got = drop_shared_lines(spark.createDataFrame(rows, DOCS)).collect()
     want = {k: (v or "") if k >= 6 else "\n".join([v.split("\n")[0], "short"]) for k, v in texts.items()}
     assert len(got) == len(rows) and all(r.text == want[r.doc_id] for r in got)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert drop_shared_lines(spark.createDataFrame([(1, "alone", "s")], DOCS)).first()["n_dropped"] == 0
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
     assert {r.doc_id: (r.n_lines, r.n_dropped) for r in got} == {k: ((v or "").count("\n") + 1, int(k < 6)) for k, v in texts.items()}
 
 
@@ -101,6 +107,39 @@ def test_base_secrets_equal_plain_search_and_weak_ones_need_company(spark):
     assert linked == {3, 7, 12}
 
 
+def _linked(text: str, reach: int = 300) -> set[tuple[int, int]]:
+    """Weak parts that have company, by comparing all pairs of parts."""
+    parts = []
+    for kind, pattern, group, least, role, weak in KINDS:
+        for m in regex.finditer(pattern, text):
+            if len(m.group(group)) >= least and all(re.search(x, m.group()) for x in HOLDS.get(kind, [])):
+                parts.append((m.start(), m.end(), role, weak))
+    near = lambda a, b: 0 <= b[0] - a[1] <= reach or 0 <= a[0] - b[1] <= reach
+    return {a[:2] for a in parts if a[3] and any(near(a, b) and a[2] != b[2] and "secret" in (a[2], b[2]) for b in parts)}
+
+
+def test_linked_parts_equal_comparing_all_pairs(spark):
+    # Made-up links, names and keys.
+    key = "x" * 50 + "9K" + "d" * 10
+    pieces = ["https://example.org/Blog-Post-About-Cats-2024", f"https://db.example.org/{key}", key, "login: someone", "far " * 70, "and", "AKIA" + "Q7" * 8, "0f" * 9]
+    draw = random.Random(5)
+    texts = [pieces[0], pieces[1], f"{key} login=abc", *(" ".join(draw.choices(pieces, k=draw.randint(2, 9))) for _ in range(60))]
+    got = {r.doc_id: {(s.start, s.end) for s in r.spans if s.weak} for r in find_secrets(spark.createDataFrame([(k, x, "s") for k, x in enumerate(texts)], DOCS)).collect()}
+    assert got == {k: _linked(x) for k, x in enumerate(texts)}
+    assert not got[0] and not got[1] and len(got[2]) == 2
+
+
+def test_long_hosts_are_under_all_domains_above_them(spark):
+    time = lambda hour: dt.datetime(2025, 1, 5, hour)
+    captures = [(k, f"https://{host}/", time(hour)) for k, (host, hour) in enumerate([("x.a.b.c.d.e.f.example.org", 16), ("x.a.b.c.d.e.f.example.org", 14), ("b.c.d.e.f.example.org", 16)])]
+    got = judge_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame([("ads", "a.b.c.d.e.f.example.org", time(15), True)], "list string, domain string, dated timestamp, listed boolean"),
+    )
+    assert sorted(r.page_id for r in got.collect() if r.blocked) == [0]
+    assert judge_captures(spark.createDataFrame([], "page_id long, url string, fetched_at timestamp"), spark.createDataFrame([], "list string, domain string, dated timestamp, listed boolean")).count() == 0
+
+
 def test_lists_hold_from_the_day_they_name_to_the_day_they_drop(spark):
     day = lambda d: dt.datetime(2025, 1, d)
     entries = [("ads", "Bad.example", day(5), True), ("ads", "bad.example", day(10), False), ("spam", ".sub.bad.example", day(1), True), ("spam", None, day(1), True)]
@@ -143,6 +182,14 @@ def test_long_excerpts_of_longer_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 70), (2, 71)]
 
 
+def test_copies_with_every_third_word_changed_are_found(spark):
+    edited = " ".join("other" if k % 3 == 2 else x for k, x in enumerate(_prose(7, 40).split()))
+    stock = " ".join(_prose(11, 4))
+    docs = spark.createDataFrame([(k, f"{_prose(k, 30)} {edited if k < 10 else stock}", "s") for k in range(200)], DOCS)
+    found = benchmark_matches(docs, spark.createDataFrame([(70, f"{_prose(7, 40)}"), (71, f"{_prose(500, 30)} {stock}")], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, 70) for k in range(10)]
+
+
 def _labelled(spark):
     texts = [_prose(k, 40) if k % 3 else " ".join(x + "***" for x in _prose(k, 40).split()) for k in range(300)]
     docs = spark.createDataFrame([(k, x, "s") for k, x in enumerate(texts)] + [(None, None, "s"), (900, "", "s")], DOCS)
@@ -171,6 +218,14 @@ def test_mix_reaches_its_target_shares(spark):
     assert mix(docs.limit(0), labelled, {"plain": 1.0}).count() == 0
 
 
+def test_fit_goes_on_where_the_targets_are_out_of_reach(spark):
+    shares = spark.createDataFrame([(100, [0.6, 0.4]), (100, [0.4, 0.6])], "tokens long, shares array<double>")
+    steps = fit_steps(shares, np.array([0.9, 0.1]))
+    rates = [r[0] for r in shares.select(rate_after(steps, 4.0)).collect()]
+    assert abs(rates[0] - 2.23) < 0.05 and rates[1] < 0.05
+    assert fit_steps(shares.limit(0), np.array([0.9, 0.1])) == []
+
+
 def test_toxic_documents_do_not_pass_as_clean(spark, scratch):
     # Made-up documents: one of ten invented words marks each toxic one.
     toxic = lambda k: k % 10 == 0
