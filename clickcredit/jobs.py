@@ -376,6 +376,27 @@ def range_attribution(
     return marts.range_attribution(spark, notes, start_date, end_date)
 
 
+def attribution_drilldown(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Purchases and revenue from the total down to single campaigns, from the stored attribution
+    table in `out_dir`. Without one it is built first, tied touches ordered by channel."""
+    from clickcredit import marts
+
+    if out_dir is None:
+        out_dir = S.scratch_dir(spark, "marts")
+        journeys = A.journey_rows(_raw(spark, root, schemas.ATTRIBUTION_EVENTS))
+        marts.write_marts(A.finish(A.credit_journeys(journeys, ties=("channel", "source", "medium", "campaign"))), out_dir)
+    return reports.attribution_drilldown(marts.read_table(spark, out_dir, marts.ATTRIBUTION_TABLE))
+
+
+def check_stored_marts(spark: SparkSession, root: str, out_dir: str, stop: bool = False) -> DataFrame:
+    """Whether the marts stored in `out_dir` pass their declared tests and belong together; with
+    `stop`, a failing check raises, so that a scheduler goes no further."""
+    from clickcredit import marts
+
+    S.configure(spark)
+    return marts.check_stored(spark, out_dir, _tests(spark, root), stop)
+
+
 def affected_purchase_dates(spark: SparkSession, root: str) -> DataFrame:
     """Purchase dates whose daily-mart row changes once the late export rows are added."""
     from clickcredit import marts

@@ -16,8 +16,9 @@ lookback after that. Those purchases' dates are the affected dates.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +26,7 @@ from clickcredit import ledger
 from clickcredit import session as S
 from clickcredit.plans import attribution as A
 from clickcredit.plans import events as ev
-from clickcredit.plans import reports
+from clickcredit.plans import quality, reports
 from clickcredit.sources import export, schemas
 
 ATTRIBUTION_TABLE, DAILY_TABLE, CHANNEL_TABLE = "purchase_attribution", "attribution_daily", "channel_summary"
@@ -107,6 +108,38 @@ def build_marts(raw: DataFrame, out_dir: str, lookback_days: float = A.DEFAULT_L
     return write_marts(A.purchase_attribution_from_raw(raw, lookback_days), out_dir)
 
 
+def check_stored(spark: SparkSession, out_dir: str, tests: DataFrame, stop: bool = False) -> DataFrame:
+    """Test the marts as they are stored: check_name, mart, failures, status ('pass' or 'fail').
+
+    The declared tests of the attribution table come with two checks of whether the other
+    marts were built from it: purchase dates on which the daily mart differs, and whether the
+    channel mart holds as many attributed purchases. With `stop`, a failing check raises.
+    """
+    stored, daily, channels = (read_table(spark, out_dir, name) for name in (ATTRIBUTION_TABLE, DAILY_TABLE, CHANNEL_TABLE))
+    own = tests.where(F.col("relation") == F.lit(ATTRIBUTION_TABLE))
+    declared = quality.declared_tests_report({ATTRIBUTION_TABLE: stored}, own)
+
+    def totals(table: DataFrame, purchases: Column, revenue: Column) -> DataFrame:
+        return table.groupBy("purchase_date").agg(purchases.alias("n"), F.round(F.coalesce(revenue, F.lit(0.0)), 2).alias("revenue"))
+
+    credited = totals(stored, F.count("*"), F.sum("purchase_revenue")).withColumn("side", F.lit(1))
+    summed = totals(daily, F.sum("total_purchases"), F.sum("total_revenue")).withColumn("side", F.lit(-1))
+    # A date, count and revenue that both have adds up to nothing.
+    differing = credited.union(summed).groupBy("purchase_date", "n", "revenue").agg(F.sum("side").alias("side")).where("side != 0")
+    days = differing.agg(F.count_distinct(F.coalesce("purchase_date", F.lit(""))).alias("failures"))
+    attributed = stored.agg(F.count_if(F.col("first_click_timestamp").isNotNull()).alias("n"))
+    held = channels.agg(F.coalesce(F.sum("first_click_purchases"), F.lit(0)).alias("n"))
+    uneven = attributed.union(held).agg((F.min("n") != F.max("n")).cast("long").alias("failures"))
+    parts = [declared.select("test_name", F.lit("attribution"), "failures")]
+    for name, mart, failures in (("daily_in_step", "daily", days), ("channels_in_step", "channel", uneven)):
+        parts.append(failures.select(F.lit(name), F.lit(mart), "failures"))
+    report = reduce(DataFrame.union, parts).toDF("check_name", "mart", "failures")
+    report = report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
+    if stop and (failing := [r[0] for r in report.where("status = 'fail'").select("check_name").collect()]):
+        raise ValueError(f"the stored marts fail {', '.join(sorted(failing))}")
+    return report
+
+
 def build_from_ledger(spark: SparkSession, notes: str, out_dir: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Full rebuild of the three marts from the shards noted in a ledger."""
     journeys = ledger.read(spark, notes, "rows").drop("load")

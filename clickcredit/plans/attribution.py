@@ -66,15 +66,16 @@ def _lookback_micros(days: int | float) -> int:
     return int(round(days * E.MICROS_PER_DAY))
 
 
-def _touch_struct(t: str, seq: str, date: str, session: str) -> Column:
+#: What decides between touches of one time and sequence, NULL first.
+TIES = ("source", "medium", "campaign", "channel")
+
+
+def _touch_struct(t: str, seq: str, date: str, session: str, ties: Sequence[str] = TIES) -> Column:
     """A touchpoint as a struct ordered by time, sequence (NULL first), then payload."""
     return F.struct(
         F.col(t).alias("t"),
         F.col(seq).alias("seq"),
-        F.col("source").alias("source"),
-        F.col("medium").alias("medium"),
-        F.col("campaign").alias("campaign"),
-        F.col("channel").alias("channel"),
+        *[F.col(c).alias(c) for c in ties],
         F.col(date).alias("date"),
         F.col(session).alias("session"),
     )
@@ -194,6 +195,7 @@ def credit_journeys(
     rules=E.CHANNEL_RULES,
     count_pairs: bool = False,
     within: Sequence[str] = (),
+    ties: Sequence[str] = TIES,
 ) -> DataFrame:
     """The purchases among `journey_rows` with first/last click structs for each lookback.
 
@@ -219,10 +221,10 @@ def credit_journeys(
     ).drop("_probe")
     rows = timeline.shuffled_once(rows, "_uk", "_b")
 
-    marked = _mark_touch_runs(rows)
+    marked = _mark_touch_runs(rows, ties)
 
     is_touch = (F.col("_kind") == F.lit(_KIND_TOUCH)) & F.col("_start")
-    tp = _touch_struct("_ts", "event_bundle_sequence_id", "event_date", "ga_session_id")
+    tp = _touch_struct("_ts", "event_bundle_sequence_id", "event_date", "ga_session_id", ties)
     x = marked.select(
         "_uk",
         "_b",
@@ -245,13 +247,13 @@ def _user_key(user: str, time: str) -> Column:
     return F.coalesce(F.concat(F.lit("u"), user), F.xxhash64(time).cast("string"))
 
 
-def _mark_touch_runs(rows: DataFrame) -> DataFrame:
+def _mark_touch_runs(rows: DataFrame, ties: Sequence[str]) -> DataFrame:
     rows = rows.withColumn("_session", F.coalesce("ga_session_id", F.lit(0)))  # touches always have one
     return timeline.mark_run_starts(
         rows.withColumn("_is_touch", F.col("_kind") == F.lit(_KIND_TOUCH)),
         keys=["_uk", "_session"],
         bucket="_b",
-        order=["_ts", "event_bundle_sequence_id", "source", "medium", "campaign", "event_date"],
+        order=["_ts", "event_bundle_sequence_id", *ties, "event_date"],
         value="channel",
         flag="_start",
         active="_is_touch",

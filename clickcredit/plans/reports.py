@@ -351,3 +351,37 @@ def attribution_by_purchase_number(attribution: DataFrame) -> DataFrame:
 
     first, last = (["first_click_purchases", "first_click_revenue"], ["last_click_purchases", "last_click_revenue"])
     return mix.select("purchase_kind", "channel", *first, share("first_click"), *last, share("last_click"))
+
+
+#: The columns that each level of the drill-down adds.
+DRILL_LEVELS = [[], ["month"], ["channel"], ["source", "medium"], ["campaign"]]
+
+
+def attribution_drilldown(attribution: DataFrame) -> DataFrame:
+    """Both models' purchases and revenue from all purchases down to single campaigns.
+
+    `level` counts from 0, everything, over month, channel, source with medium, to campaign;
+    columns finer than a row's level are NULL. Unattributed purchases are a channel of their
+    own. One pass adds up all levels; an empty table gives no rows.
+    """
+    fields = ["channel", "source", "medium", "campaign"]
+
+    def credit(model: str) -> Column:
+        return F.struct(F.lit(model).alias("model"), *[F.col(f"{model}_{c}").alias(c) for c in fields])
+
+    rows = attribution.select(
+        F.substring("purchase_date", 1, 6).alias("month"),
+        F.coalesce("purchase_revenue", F.lit(0.0)).alias("revenue"),
+        F.explode(F.array(credit("first_click"), credit("last_click"))).alias("credit"),
+    ).select("month", "revenue", "credit.*")
+    sets = [[F.col(c) for names in DRILL_LEVELS[: k + 1] for c in names] for k in range(len(DRILL_LEVELS))]
+    measures = []
+    for model in ("first_click", "last_click"):
+        own = F.col("model") == F.lit(model)
+        measures.append(F.count_if(own).alias(f"{model}_purchases"))
+        measures.append(F.sum(F.when(own, F.col("revenue")).otherwise(0.0)).alias(f"{model}_revenue"))
+    summed = rows.groupingSets(sets, *sets[-1]).agg(F.grouping_id().alias("finer"), *measures)
+    level = F.lit(None).cast("int")
+    for k, columns in enumerate(sets):
+        level = F.when(F.col("finer") == F.lit((1 << len(sets[-1]) - len(columns)) - 1), k).otherwise(level)
+    return summed.select(level.alias("level"), "month", *fields, *[f"{m}_{x}" for m in ("first_click", "last_click") for x in ("purchases", "revenue")])
