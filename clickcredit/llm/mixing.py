@@ -24,8 +24,8 @@ from clickcredit.llm.text_classifier import MAX_ROWS, scores, train
 from clickcredit.session import checkpoint_root
 
 MAX_RATE = 4.0
-#: The fit ends this near to the targets, or where a step brings less than this part of the distance.
-CLOSE, LEAST_GAIN = 1e-4, 1e-3
+#: The fit ends this near to the targets, or where a step along the gradient brings less than this part of the distance.
+CLOSE, LEAST_GAIN = 1e-4, 0.02
 #: L1 strength of the classifier: a few words can mark a domain, among many that occur by chance.
 L1 = 8.0
 
@@ -59,25 +59,31 @@ def domain_shares(
 
 def rate_after(steps: list[np.ndarray], max_rate: float) -> Column:
     """A document's rate after these steps."""
-    rate = F.lit(1.0)
-    for step in steps:
-        move = sum((F.get("shares", F.lit(k)) * float(x) for k, x in enumerate(step)), F.lit(0.0))
-        rate = F.least(F.lit(max_rate), F.greatest(F.lit(0.0), rate + move))
-    return rate
+
+    @F.pandas_udf("double")
+    def rate(shares: pd.Series) -> pd.Series:
+        each, rates = np.stack(shares.to_list()) if len(shares) else np.zeros((0, 1)), np.ones(len(shares))
+        for step in steps:
+            rates = np.clip(rates + (each * step).sum(axis=1), 0, max_rate)
+        return pd.Series(rates)
+
+    return rate("shares")
 
 
 def fit_steps(shares: DataFrame, targets: np.ndarray, max_rate: float = MAX_RATE) -> list[np.ndarray]:
     """The steps that bring the expected tokens of each domain to the targets' shares of all tokens.
 
-    A step first supposes that no more rates reach their bounds, which mostly leads there at
-    once. Where that brings no gain, the step follows the gradient, so short that it can't miss
-    one. When neither gains, the mix is as near as the rates allow.
+    The squares of what domains miss count in proportion to the domains' own tokens, so that small
+    domains are fitted as fast as large ones. A step first supposes that no more rates reach
+    their bounds, which mostly leads there at once. Where that brings no gain, the step follows
+    the gradient, first a long way and then so short that it can't miss a gain. When that gains
+    less than LEAST_GAIN of the distance, the mix is about as near as the rates allow.
     """
     size, steps = len(targets), []
     p = [F.get("shares", F.lit(k)) for k in range(size)]
 
-    def measured(steps: list[np.ndarray]) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """The distance, and by domain the missing share; how shares go together, of free rates and of all."""
+    def measured(steps: list[np.ndarray]) -> tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distance, and by domain the missing share; how shares go together, of free rates and of all; the domains' scales."""
         rate = F.col("rate")
         free = F.when((rate > 0) & (rate < max_rate), F.col("tokens")).otherwise(0)
         sums = [F.sum(F.col("tokens") * rate * x) for x in p] + [F.sum(w * x * y) for w in (free, F.col("tokens")) for x in p for y in p]
@@ -85,18 +91,21 @@ def fit_steps(shares: DataFrame, targets: np.ndarray, max_rate: float = MAX_RATE
         total, *sums = (float(x or 0) for x in found)
         sums = np.array(sums) / max(1.0, total)
         missing = (targets if total else 0 * targets) - sums[:size]
-        return float(np.linalg.norm(missing)), missing, *sums[size:].reshape(2, size, size)
+        free, every = sums[size:].reshape(2, size, size)
+        scale = 1 / np.sqrt(np.maximum(every.sum(axis=1), 1e-6))
+        return float(np.linalg.norm(missing * scale)), missing, free, every, scale
 
-    distance, missing, free, every = measured(steps)
+    distance, missing, free, every, scale = measured(steps)
     while distance >= CLOSE:
         direct = np.linalg.solve(free + np.eye(size) * max(1e-9, 1e-3 * np.trace(free) / size), missing)
-        for step in (direct, missing / np.linalg.eigvalsh(every)[-1]):
+        short = missing * scale**2 / np.linalg.eigvalsh(every * np.outer(scale, scale))[-1]
+        for step, gain in ((direct, CLOSE), (8 * short, LEAST_GAIN), (short, LEAST_GAIN)):
             found = measured([*steps, step])
-            if found[0] < distance * (1 - LEAST_GAIN):
+            if found[0] < distance * (1 - gain):
                 break
         else:
             break
-        steps, (distance, missing, free, every) = [*steps, step], found
+        steps, (distance, missing, free, every, scale) = [*steps, step], found
     return steps
 
 
