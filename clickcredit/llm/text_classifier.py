@@ -13,6 +13,7 @@ only their slot numbers; scoring reads every text whole.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ PASSES = 4
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.3, 0.1
 CAPITALS, AGAIN, ALWAYS = 1, 2, 3
 _PARTS = re.compile(r"\w+|[^\w\s]+")
+_packed = struct.Struct("=Q").pack
 
 
 class _PieceCodes(WordHashes):
@@ -38,12 +40,12 @@ class _PieceCodes(WordHashes):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        codes = []
-        for part in _PARTS.findall(piece):
+        packed = b""
+        for part in (piece,) if piece.isalnum() else _PARTS.findall(piece):
             if len(part) > 1 and part.isupper():
-                codes.append(CAPITALS)
-            codes.append(xxhash.xxh64_intdigest(part.lower()))
-        self[piece] = packed = np.array(codes, np.uint64).tobytes()
+                packed += _packed(CAPITALS)
+            packed += _packed(xxhash.xxh64_intdigest(part.lower()))
+        self[piece] = packed
         return packed
 
 
