@@ -59,15 +59,11 @@ def domain_shares(
 
 def rate_after(steps: list[np.ndarray], max_rate: float) -> Column:
     """A document's rate after these steps."""
-
-    @F.pandas_udf("double")
-    def rate(shares: pd.Series) -> pd.Series:
-        each, rates = np.stack(shares.to_list()) if len(shares) else np.zeros((0, 1)), np.ones(len(shares))
-        for step in steps:
-            rates = np.clip(rates + (each * step).sum(axis=1), 0, max_rate)
-        return pd.Series(rates)
-
-    return rate("shares")
+    rate = F.lit(1.0)
+    for step in steps:
+        change = sum((F.get("shares", F.lit(k)) * float(x) for k, x in enumerate(step)), F.lit(0.0))
+        rate = F.least(F.greatest(rate + change, F.lit(0.0)), F.lit(float(max_rate)))
+    return rate
 
 
 def fit_steps(shares: DataFrame, targets: np.ndarray, max_rate: float = MAX_RATE) -> list[np.ndarray]:
