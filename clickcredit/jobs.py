@@ -172,6 +172,11 @@ def channel_removal_effect(spark: SparkSession, root: str, lookback_days: float
     return journeys.channel_removal_effect(*ev.purchases_and_candidates(_raw(spark, root)), lookback_days)
 
 
+def journey_paths(spark: SparkSession, root: str, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Channel paths of users across sessions, and what they lead to."""
+    return journeys.journey_paths(*ev.purchases_and_candidates(_raw(spark, root)), lookback_days)
+
+
 # --- reports -----------------------------------------------------------------------
 
 
@@ -616,3 +621,25 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 def time_to_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Hours from the credited click to the purchase, per model and channel."""
     return reports.time_to_purchase(_attribution(spark, root))
+
+
+def checkout_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, the sessions that get from viewing an item to cart, checkout and purchase."""
+    return audits.checkout_funnel(_raw(spark, root))
+
+
+def unattributed_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase date, why purchases stay unattributed."""
+    return audits.unattributed_causes(_raw(spark, root))
+
+
+def active_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Users active in the 1, 7 and 28 days up to each date, from stored summaries per shard.
+
+    With the `out_dir` of an earlier run, only shards that are new since then are read.
+    """
+    from clickcredit import audience
+
+    raw, folder = _raw(spark, root), f"{_out(spark, out_dir, 'audience')}/active_users"
+    audience.add_shards(raw, folder)
+    return audience.active_users(audience.read(spark, folder))

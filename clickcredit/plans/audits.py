@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.functions import expressions as E
+from clickcredit.operators import timeline
+from clickcredit.plans import attribution as A
 from clickcredit.plans import events as ev
 
 
@@ -194,6 +196,87 @@ def session_channel_paths(raw: DataFrame) -> DataFrame:
     return sessions.withColumn("converted", F.col("purchases") > F.lit(0))
 
 
+FUNNEL = {"view_item": "viewed", "add_to_cart": "added", "begin_checkout": "checked_out", "purchase": "purchased"}
+
+
+def checkout_funnel(raw: DataFrame) -> DataFrame:
+    """Per channel of a session's first tagged page view: sessions, and how many reach each
+    step of FUNNEL after all earlier ones.
+
+    What an hour of a session does is noted as the step it leads to from each earlier one.
+    These notes are then followed through the session, so no task holds all events of a
+    long session.
+    """
+    tags, t, steps = E.traffic_tags(), F.col("event_timestamp"), list(FUNNEL)
+    tagged = F.coalesce(*tags.values()).isNotNull() & (F.col("event_name") == F.lit(ev.PAGE_VIEW_EVENT))
+    step = F.array_position(F.array(*map(F.lit, steps)), F.col("event_name")).cast("int")
+    events = raw.select(
+        "user_pseudo_id",
+        E.session_id().alias("ga_session_id"),
+        E.time_bucket(t, ev.DEFAULT_BUCKET_SECONDS * 1_000_000).alias("hour"),
+        F.when(tagged, E.sort_struct(t, "event_bundle_sequence_id", E.channel(tags["source"], tags["medium"]).alias("channel"))).alias("touch"),
+        F.when(step > 0, F.struct(t.alias("t"), step.alias("step"))).alias("event"),
+    ).where(F.col("ga_session_id").isNotNull())
+
+    def led_to(start: int) -> Column:
+        return F.aggregate("events", F.lit(start), lambda at, event: F.when(event["step"] == at + 1, event["step"]).otherwise(at))
+
+    session = ["user_pseudo_id", "ga_session_id"]
+    hours = events.groupBy(*session, "hour").agg(F.min("touch").alias("touch"), F.sort_array(F.collect_set("event")).alias("events"))
+    hours = hours.select(*session, "touch", F.when(F.size("events") > 0, F.struct("hour", F.array(*map(led_to, range(len(steps) + 1))).alias("to"))).alias("moves"))
+    sessions = hours.groupBy(*session).agg(F.min("touch").alias("touch"), F.sort_array(F.collect_list("moves")).alias("moves"))
+    sessions = sessions.select(
+        F.coalesce("touch.channel", F.lit(E.UNATTRIBUTED_CHANNEL)).alias("channel"),
+        F.aggregate("moves", F.lit(0), lambda at, move: F.get(move["to"], at)).alias("reached"),
+    )
+    counts = [F.count_if(F.col("reached") > F.lit(k)).alias(name) for k, name in enumerate(FUNNEL.values())]
+    return sessions.groupBy("channel").agg(F.count(F.lit(1)).alias("sessions"), *counts)
+
+
+def unattributed_causes(raw: DataFrame, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Per purchase date, why purchases have no touchpoint in the lookback: the first of these.
+
+    no_user: the purchase has no user. run_began_earlier: tagged page views in the lookback
+    only continue runs of their channel. no_session: a tagged page view lacks its session.
+    other_event_tagged: only events of other names have tags. touch_too_old: all
+    touches came before the lookback. never_tagged: there were none.
+
+    The latest event of each kind before a purchase decides, so no pairs are formed.
+    """
+    tags, t = E.traffic_tags(), F.col("event_timestamp")
+    bought, viewed = (F.col("event_name") == F.lit(name) for name in (ev.PURCHASE_EVENT, ev.PAGE_VIEW_EVENT))
+    rows = raw.select(
+        F.col("event_date").alias("purchase_date"),
+        t.alias("t"),
+        F.col("event_bundle_sequence_id").alias("seq"),
+        F.col("user_pseudo_id").alias("user"),
+        E.session_id().alias("session"),
+        bought.alias("bought"),
+        viewed.alias("viewed"),
+        F.coalesce(*tags.values()).isNotNull().alias("tagged"),
+        E.channel(tags["source"], tags["medium"]).alias("channel"),
+        F.col("ecommerce.purchase_revenue").alias("revenue"),
+        E.time_bucket(t, ev.DEFAULT_BUCKET_SECONDS * 1_000_000).alias("hour"),
+    ).where(F.col("bought") | (F.col("tagged") & F.col("user").isNotNull()))
+    rows = rows.withColumn("candidate", F.col("tagged") & F.col("viewed") & F.col("session").isNotNull())
+    rows = timeline.shuffled_once(rows, "user", "hour")
+    rows = timeline.mark_run_starts(rows, ["user", "session"], "hour", ["t", "seq", "channel"], "channel", "starts", active="candidate", shuffle=False)
+    kinds = {
+        "touchpoint": F.col("starts"),
+        "run_began_earlier": F.col("candidate"),
+        "no_session": F.col("tagged") & F.col("viewed") & F.col("session").isNull(),
+        "other_event_tagged": F.col("tagged") & ~F.col("viewed"),
+    }
+    latest = {kind: F.when(holds, F.col("t")) for kind, holds in kinds.items()}
+    rows = timeline.asof_extremes(rows, ["user"], "hour", "t", latest, {}, shuffle=False).where("bought")
+    cause = F.when(F.col("user").isNull(), "no_user")
+    for kind in kinds:
+        cause = cause.when(F.col(kind) >= F.col("t") - F.lit(round(lookback_days * E.MICROS_PER_DAY)), kind)
+    cause = cause.when(F.col("run_began_earlier").isNotNull(), "touch_too_old").otherwise("never_tagged")
+    causes = rows.withColumn("cause", cause).where("cause != 'touchpoint'").groupBy("purchase_date", "cause")
+    return causes.agg(F.count(F.lit(1)).alias("purchases"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+
+
 def source_freshness(raw: DataFrame, as_of: dt.datetime, max_lag_hours: float = 24) -> DataFrame:
     """Age of the newest raw event at `as_of` (UTC) and a stale flag."""
     newest = raw.agg(F.max("event_timestamp").alias("us"), F.max("event_date").alias("newest_event_date"))

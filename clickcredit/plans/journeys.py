@@ -133,3 +133,62 @@ def channel_removal_effect(purchases: DataFrame, candidates: DataFrame, lookback
     effects = [1 - conversions(np.delete(everyone, k)) / conversions(everyone) if converted else 0.0 for k in everyone]
     rows = [(c, effect, converted * effect / sum(effects) if converted else 0.0) for c, effect in zip(channels, effects)]
     return purchases.sparkSession.createDataFrame(rows, "channel string, removal_effect double, credited_purchases double")
+
+
+def journeys_taken(purchases: DataFrame, candidates: DataFrame, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """One row per journey (as in `journey_steps`): user_pseudo_id, number, channels, first, bought, revenue.
+
+    `channels` has each run of equal channels once, so it is as long as the journey's channel
+    changes. `first` and `bought` are epoch microseconds; a lost journey has no `bought`.
+    """
+    touches = candidates.select(
+        "user_pseudo_id", E.micros("event_timestamp").alias("t"), F.struct(F.col("event_bundle_sequence_id").alias("seq"), "channel").alias("touch")
+    )
+    bought = purchases.select(
+        "user_pseudo_id", E.micros("event_timestamp").alias("t"), F.lit(True).alias("buys"), E.coalesce_zero("purchase_revenue").alias("revenue")
+    )
+    rows = touches.unionByName(bought, allowMissingColumns=True).where(F.col("user_pseudo_id").isNotNull())
+    instants = rows.groupBy("user_pseudo_id", "t").agg(
+        F.transform(F.sort_array(F.collect_set("touch")), lambda touch: touch["channel"]).alias("all"),
+        F.coalesce(F.max("buys"), F.lit(False)).alias("buys"),
+        F.max("revenue").alias("revenue"),
+    )
+    changes = F.filter("all", lambda channel, k: (k == 0) | (channel != F.get("all", k - 1)))
+    instants = instants.withColumn("channels", changes).drop("all").withColumn("_b", E.time_bucket("t", BUCKET_MICROS))
+    instants = timeline.previous_row(instants, ["user_pseudo_id"], "_b", ["t", "channels"], "before")
+
+    # A purchase ends the journey before it, and touches of its instant begin the next one.
+    touched = F.size("channels") > 0
+    in_time = F.coalesce((F.size("before.channels") > 0) & (F.col("t") - F.col("before.t") <= F.lit(round(lookback_days * E.MICROS_PER_DAY))), F.lit(False))
+    goes_on = in_time & ~F.col("buys")
+    instants = instants.withColumn("begins", (touched & ~goes_on).cast("long")).withColumn("ends", F.col("buys") & in_time)
+    repeats = goes_on & (F.get("channels", F.lit(0)) == F.element_at("before.channels", -1))
+    instants = instants.withColumn("added", F.when(repeats, F.slice("channels", 2, F.greatest(F.size("channels"), F.lit(1)))).otherwise(F.col("channels")))
+    instants = timeline.asof_extremes(instants, ["user_pseudo_id"], "_b", "t", {}, {}, shuffle=False, sum_before={"begun": "begins"})
+
+    def part(number, first, step, bought, revenue):
+        return F.struct(
+            number.alias("number"), first.cast("long").alias("first"), step.alias("step"), bought.cast("long").alias("bought"), revenue.cast("double").alias("revenue")
+        )
+
+    nothing, step = F.lit(None), F.when(F.size("added") > 0, F.struct("t", "added"))
+    touch = F.when(touched, part(F.col("begun") + F.col("begins"), F.col("t"), step, nothing, nothing))
+    purchase = F.when(F.col("ends"), part(F.col("begun"), nothing, F.when(F.lit(False), F.struct("t", "added")), F.col("t"), F.col("revenue")))
+    parts = instants.select("user_pseudo_id", F.inline(F.array_compact(F.array(touch, purchase))))
+    return parts.groupBy("user_pseudo_id", "number").agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list("step")), lambda step: step["added"])).alias("channels"),
+        *[F.max(c).alias(c) if c != "first" else F.min(c).alias(c) for c in ("first", "bought", "revenue")],
+    )
+
+
+def journey_paths(purchases: DataFrame, candidates: DataFrame, lookback_days: float = A.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Per channel path: how many journeys took it, how many of them led to a purchase, what
+    these earned and how many days they took on average (NULL without any)."""
+    journeys = journeys_taken(purchases, candidates, lookback_days).withColumn("path", F.array_join("channels", " > "))
+    paths = journeys.groupBy("path").agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.count("bought").alias("converted"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        F.avg((F.col("bought") - F.col("first")) / F.lit(E.MICROS_PER_DAY)).alias("average_days"),
+    )
+    return paths.select("path", "journeys", "converted", (F.col("converted") / F.col("journeys")).alias("conversion_rate"), "revenue", "average_days")
