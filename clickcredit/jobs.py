@@ -9,6 +9,7 @@ folder unless given `out_dir`.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -506,6 +507,22 @@ def live_recent_events(spark: SparkSession, root: str, n: int = 20, out_dir: str
     return ingest.recent_events(ingest.latest_events(_sink(spark, root, sink)), n)
 
 
+def run_live_ingestion(
+    spark: SparkSession, root: str, out_dir: str | None = None, keep_running: Callable[[], bool] | None = None
+) -> DataFrame:
+    """Load deliveries as they arrive and keep hourly figures current; returns these figures.
+
+    Runs while `keep_running()` holds. Without it, the job ends when all waiting deliveries are loaded.
+    """
+    from clickcredit.streaming import hourly
+
+    S.configure(spark)
+    work = _out(spark, out_dir, "live")
+    inbox = ingest.read_inbox_stream(spark, table_path(root, "stream_inbox"))
+    hourly.run(hourly.start(spark, inbox, work, table_path(root, "stream_store")), keep_running)
+    return hourly.read_figures(spark, work)
+
+
 def upsert_latest_events(spark: SparkSession, root: str, out_dir: str | None = None, id_buckets: int = 64) -> DataFrame:
     """Keep a stored deduplicated stream table current by upserting each load's rows."""
     from clickcredit.streaming import upsert

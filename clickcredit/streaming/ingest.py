@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +30,16 @@ from clickcredit.sources import export, schemas
 METRICS_SCHEMA = "arrived_at timestamp, batch_rows bigint, loaded_rows bigint, skipped_rows bigint, load_latency_ms double"
 
 
-def latest_events(stream: DataFrame) -> DataFrame:
+def latest_events(stream: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """One row per event id (all NULL ids as one): the row with the greatest `ingested_at`.
 
     A grouped `max` over a struct led by `ingested_at` replaces a window, so a hot id is
-    pre-aggregated before the shuffle. Ties on `ingested_at` resolve by the other columns.
+    pre-aggregated before the shuffle. Ties on `ingested_at` resolve by
+    the columns `ties`, then by the others.
     """
     rest = [c for c in schemas.STREAM_COLUMNS if c not in ("event_id", "ingested_at")]
-    row = F.struct(F.col("ingested_at").alias("ingested_at"), *[F.col(c).alias(c) for c in rest])
+    order = [*ties, *(c for c in rest if c not in ties)]
+    row = F.struct(F.col("ingested_at").alias("ingested_at"), *[F.col(c).alias(c) for c in order])
     latest = stream.groupBy("event_id").agg(F.max(row).alias("r"))
     return latest.select("event_id", *[F.col(f"r.{c}").alias(c) for c in rest], F.col("r.ingested_at").alias("ingested_at"))
 
