@@ -256,11 +256,13 @@ def unattributed_causes(raw: DataFrame, lookback_days: float = A.DEFAULT_LOOKBAC
         F.coalesce(*tags.values()).isNotNull().alias("tagged"),
         E.channel(tags["source"], tags["medium"]).alias("channel"),
         F.col("ecommerce.purchase_revenue").alias("revenue"),
-        E.time_bucket(t, ev.DEFAULT_BUCKET_SECONDS * 1_000_000).alias("hour"),
+        # Keys that are never NULL, so that joins on them filter no rows before the shuffle.
+        F.coalesce(F.concat(F.lit("u"), "user_pseudo_id"), F.lit("")).alias("user_key"),
+        F.coalesce(E.time_bucket(t, ev.DEFAULT_BUCKET_SECONDS * 1_000_000), F.lit(0)).alias("hour"),
     ).where(F.col("bought") | (F.col("tagged") & F.col("user").isNotNull()))
     rows = rows.withColumn("candidate", F.col("tagged") & F.col("viewed") & F.col("session").isNotNull())
-    rows = timeline.shuffled_once(rows, "user", "hour")
-    rows = timeline.mark_run_starts(rows, ["user", "session"], "hour", ["t", "seq", "channel"], "channel", "starts", active="candidate", shuffle=False)
+    rows = timeline.shuffled_once(rows, "user_key", "hour").withColumn("session_key", F.coalesce("session", F.lit(0)))
+    rows = timeline.mark_run_starts(rows, ["user_key", "session_key"], "hour", ["t", "seq", "channel"], "channel", "starts", active="candidate", shuffle=False)
     kinds = {
         "touchpoint": F.col("starts"),
         "run_began_earlier": F.col("candidate"),
@@ -268,7 +270,7 @@ def unattributed_causes(raw: DataFrame, lookback_days: float = A.DEFAULT_LOOKBAC
         "other_event_tagged": F.col("tagged") & ~F.col("viewed"),
     }
     latest = {kind: F.when(holds, F.col("t")) for kind, holds in kinds.items()}
-    rows = timeline.asof_extremes(rows, ["user"], "hour", "t", latest, {}, shuffle=False).where("bought")
+    rows = timeline.asof_extremes(rows, ["user_key"], "hour", "t", latest, {}, shuffle=False).where("bought")
     cause = F.when(F.col("user").isNull(), "no_user")
     for kind in kinds:
         cause = cause.when(F.col(kind) >= F.col("t") - F.lit(round(lookback_days * E.MICROS_PER_DAY)), kind)
