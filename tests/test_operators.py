@@ -49,6 +49,16 @@ def test_bucketed_row_number_matches_row_number(spark):
     assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", F.col("rn").cast("long")).collect())
 
 
+def test_running_sums_match_one_window(spark):
+    df = spark.createDataFrame(_rows(5), SCHEMA).withColumn("b", F.floor(F.col("t") / 53).cast("long"))
+    order = [F.col("t"), F.col("seq").asc_nulls_first(), F.col("id")]
+    sums = {"ids": F.col("id"), "points": F.col("point").cast("long")}
+    got = timeline.running_sums(df, ["key"], "b", order, sums)
+    w = Window.partitionBy("key").orderBy(*order)
+    want = df.select("id", *[F.sum(c).over(w).alias(n) for n, c in sums.items()])
+    assert sorted(got.select("id", *sums).collect()) == sorted(want.collect())
+
+
 def test_asof_extremes_match_brute_force(spark):
     rows = _rows(3)
     df = spark.createDataFrame(rows, SCHEMA).withColumn("b", F.floor(F.col("t") / 71).cast("long"))

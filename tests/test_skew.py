@@ -11,6 +11,7 @@ import random
 
 import duckdb
 
+from clickcredit import jobs
 from clickcredit.plans import attribution as A
 from clickcredit.plans import sql
 from compare import assert_same_rows, duck_rows, spark_rows
@@ -48,3 +49,20 @@ def test_skewed_export_matches_reference_sql(spark, scratch):
     got = A.purchase_attribution_from_raw(spark.read.parquet(path))
     assert names == got.columns
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_skewed_pairs_are_ranked_as_in_reference_sql_without_moving_them(spark, scratch):
+    rows = _skewed_rows(12)
+    copies = [(*r[:7], ("again", 7.0, 2), r[8]) for r in rows if r[2] == "purchase"][::3]
+    path = f"{scratch}/web_events.parquet"
+    raw_frame(spark, rows + copies).coalesce(1).write.parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW web_events AS SELECT * FROM '{path}/*.parquet'")
+    names, expected = duck_rows(con, sql.RANKED_TOUCHPOINTS_SQL)
+    got = jobs.ranked_touchpoints(spark, scratch)
+    assert len(expected) > 10 * len(rows)  # a user with many purchases has more pairs than events
+    above_pairing = got._jdf.queryExecution().executedPlan().toString().split("_pair_bucket")[0]
+    assert "Exchange" not in above_pairing
+    assert sorted(names) == sorted(got.columns)
+    assert_same_rows(spark_rows(got.select(names)), expected)
