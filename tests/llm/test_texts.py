@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from clickcredit.llm.quality import keep_good, score_quality
 from clickcredit.llm.queries import mix_domains, scan_secrets
 from clickcredit.llm.secrets import HOLDS, KINDS, find_secrets, joined_spans
 from clickcredit.llm.text_classifier import labelled_texts
-from clickcredit.llm.token_files import pack, read_token_files, unpack, write_token_files
+from clickcredit.llm.token_files import PieceIds, pack, read_token_files, unpack, write_token_files
 from clickcredit.llm.url_lists import judge_captures
 
 DOCS = "doc_id long, text string, source string"
@@ -58,6 +59,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
     assert got == want
 
 
+def test_full_memory_of_pieces_keeps_those_at_hand(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known, learnt = PieceIds(path, limit=12), []
+    learn = known._learn
+    monkeypatch.setattr(known, "_learn", lambda new: (learnt.append(sorted(new)), learn(new)))
+    for text in ("one two three*** four", "one Two three*** five, six", "one Two seven'! It's", "one\nseven'!"):
+        ids, sizes = known.encode(pa.array([text, None, text], pa.large_string()))
+        want = known.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == want * 2 and sizes.tolist() == [len(want), 0, len(want)]
+    assert learnt == [["", "four", "one", "three***", "two"], ["Two", "five,", "six"], ["It's", "seven'!"]]
+
+
 def test_shared_lines_go_except_from_the_last_document(spark):
     notice = "All rights reserved by the makers of this page"
     texts = {k: f"{_prose(k, 12)}\n {notice.upper() if k % 2 else notice}\t\nshort" for k in range(6)}
