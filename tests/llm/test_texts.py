@@ -14,6 +14,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
+from clickcredit.llm import text_classifier, words
 from clickcredit.llm.decontaminate import benchmark_matches, drop_contaminated
 from clickcredit.llm.line_dedup import drop_shared_lines
 from clickcredit.llm.mixing import fit_steps, mix, mixing_rates, rate_after
@@ -21,7 +22,7 @@ from clickcredit.llm.quality import keep_good, score_quality
 from clickcredit.llm.queries import mix_domains, scan_secrets
 from clickcredit.llm.secrets import HOLDS, KINDS, find_secrets, joined_spans
 from clickcredit.llm.text_classifier import labelled_texts
-from clickcredit.llm.token_files import PieceIds, pack, read_token_files, unpack, write_token_files
+from clickcredit.llm.token_files import PieceIds, pack, piece_ids, read_token_files, unpack, write_token_files
 from clickcredit.llm.url_lists import judge_captures
 
 DOCS = "doc_id long, text string, source string"
@@ -71,6 +72,22 @@ def test_full_memory_of_pieces_keeps_those_at_hand(monkeypatch):
     assert learnt == [["", "four", "one", "three***", "two"], ["Two", "five,", "six"], ["It's", "seven'!"]]
 
 
+def test_a_process_remembers_pieces_for_one_purpose_at_a_time():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = piece_ids(path)
+    uses = [
+        (words._known, lambda text: words.word_hashes(text).tolist()),
+        (text_classifier._known, lambda text: text_classifier.slots(text).tolist()),
+        (ids, lambda text: ids.encode(pa.array([text], pa.large_string()))[0].tolist()),
+    ]
+    found = [[], []]
+    for results in found:
+        for memory, use in uses:
+            results.append(use(_prose(1, 40)))
+            assert memory and not any(other for other, _ in uses if other is not memory)
+    assert found[0] == found[1] and all(found[0])
+
+
 def test_shared_lines_go_except_from_the_last_document(spark):
     notice = "All rights reserved by the makers of this page"
     texts = {k: f"{_prose(k, 12)}\n {notice.upper() if k % 2 else notice}\t\nshort" for k in range(6)}
